@@ -157,3 +157,17 @@ def moderation_backfill_job(spark: SparkSession, root: str, topics: str = "s3-so
             spark.read.parquet(f"{out}/{sub}").limit(0).write.mode("overwrite").parquet(f"{out}/{sub}")
     MOD.write_outputs(spark, scored, out, 0)
     return MOD.current_predictions(spark, out).select(*MOD.PREDICTION_COLUMNS)
+
+
+def learned_toxicity_scoring_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fits the learned scorer on labelled documents whose doc_id % 5 != 0 (the rest are held
+    out), saves it, and scores every document with the saved model."""
+    from pyspark.ml import PipelineModel
+
+    from moderata.operators.model import fit_toxicity_model, score_texts
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    train = docs.join(labels, "doc_id").filter(F.col("doc_id") % 5 != 0)
+    path = model_path or work_dir(spark, "toxicity_model")
+    fit_toxicity_model(train).write().overwrite().save(path)
+    return score_texts(PipelineModel.load(path), docs)

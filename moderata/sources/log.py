@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moderata.operators.ordered import running_sum
 from moderata.session import path_exists
 from moderata.sources.schemas import LOG_RECORD
+from moderata.sources.tables import stream_parquet
 
 LOG_COLUMNS = [f.name for f in LOG_RECORD.fields]
 
@@ -37,10 +38,7 @@ def read_log(spark: SparkSession, path: str, topics: str | Iterable[str]) -> Dat
 def file_log_stream(spark: SparkSession, path: str, topics: str | Iterable[str],
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of a file-backed log with the fixed record schema; offsets may have gaps."""
-    reader = spark.readStream.schema(LOG_RECORD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return log_scan(reader.parquet(path), topics)
+    return log_scan(stream_parquet(spark, path, LOG_RECORD, max_files_per_trigger), topics)
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topics: str | Iterable[str],

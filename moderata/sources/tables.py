@@ -19,10 +19,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the same table (a folder of Parquet files or one file)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """File stream of a Parquet table: a folder of files, or a single file (streamed as its
+    folder, filtered to that file name)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the same table with its explicit schema."""
+    return stream_parquet(spark, table_path(root, name), SCHEMAS[name], max_files_per_trigger)
