@@ -73,3 +73,38 @@ def frequent_texts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_texts_job(spark: SparkSession, root: str) -> DataFrame:
     return M.approx_distinct_texts(decoded_distinct(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above
+# whose results plain SQL states exactly.
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM message_log GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+TOPIC_PARTITIONS_SQL = """
+SELECT topic, list_sort(list(DISTINCT "partition")) AS partitions FROM message_log GROUP BY topic
+"""
+
+LOG_OFFSET_AUDIT_SQL = """
+WITH per AS (
+  SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS landed
+  FROM message_log GROUP BY topic, "partition"),
+d AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log),
+l AS (SELECT topic, "partition", "offset" - lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS step
+      FROM d),
+r AS (SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE step > 1) AS gaps FROM l
+      GROUP BY topic, "partition")
+SELECT per.topic, per."partition", first_offset, last_offset, records, landed - records AS repeats,
+       last_offset - first_offset + 1 - records AS missing, gaps
+FROM per JOIN r ON per.topic = r.topic AND per."partition" = r."partition"
+"""
+
+LOG_VOLUME_BY_MINUTE_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+           FROM message_log)
+SELECT topic, "partition", date_trunc('minute', "timestamp") AS minute, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes
+FROM d GROUP BY topic, "partition", date_trunc('minute', "timestamp")
+"""

@@ -108,3 +108,69 @@ def dashboard_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     end = last_ts_us(s)
     at = end // 60_000_000 * 60_000_000
     return MT.dashboard_snapshot(s, at, end)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_FORWARD_REQUESTS = "SELECT DISTINCT ON (request_id) * FROM http_requests WHERE handler = '/forward'"
+
+ERROR_RATE_BY_INSTANCE_SQL = f"""
+WITH r AS ({_FORWARD_REQUESTS})
+SELECT instance, date_trunc('hour', ts) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(status, '5')) AS server_errors,
+       count(*) FILTER (WHERE starts_with(status, '4')) AS client_errors,
+       count(*) FILTER (WHERE status = '504') AS timeouts,
+       CAST(count(*) FILTER (WHERE starts_with(status, '5') OR starts_with(status, '4')) AS DOUBLE) / count(*)
+         AS error_share
+FROM r GROUP BY instance, date_trunc('hour', ts)
+"""
+
+REQUEST_LOG_QUANTILES_SQL = f"""
+WITH r AS ({_FORWARD_REQUESTS}),
+w AS (SELECT *, make_timestamp(CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000) AS window_start FROM r),
+c AS (SELECT instance, window_start, count(*) AS requests FROM w GROUP BY instance, window_start),
+k AS (SELECT instance, window_start, duration_ms,
+             count(*) OVER (PARTITION BY instance, window_start ORDER BY duration_ms
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_or_below,
+             count(*) OVER (PARTITION BY instance, window_start) AS n
+      FROM w WHERE duration_ms IS NOT NULL),
+q AS (SELECT instance, window_start,
+             min(duration_ms) FILTER (WHERE at_or_below >= 0.5 * n) AS p50_ms,
+             min(duration_ms) FILTER (WHERE at_or_below >= 0.95 * n) AS p95_ms,
+             min(duration_ms) FILTER (WHERE at_or_below >= 0.99 * n) AS p99_ms
+      FROM k GROUP BY instance, window_start)
+SELECT c.instance, c.window_start, c.requests, q.p50_ms, q.p95_ms, q.p99_ms
+FROM c LEFT JOIN q ON c.instance = q.instance AND c.window_start = q.window_start
+"""
+
+_SERIES = "metric, instance, handler, method, status, le"
+
+COUNTER_RESETS_SQL = f"""
+WITH d AS (SELECT {_SERIES}, ts, max(value) AS value FROM metric_samples GROUP BY {_SERIES}, ts),
+l AS (SELECT *, lag(value) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS before FROM d)
+SELECT {_SERIES}, ts, before, value AS after FROM l WHERE value < before
+"""
+
+SCRAPE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_SERIES}, ts FROM metric_samples),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS prev FROM d)
+SELECT {_SERIES}, prev AS gap_start, ts AS gap_end,
+       CAST(round((epoch_us(ts) - epoch_us(prev)) / 15000000.0) - 1 AS BIGINT) AS missed
+FROM l WHERE (epoch_us(ts) - epoch_us(prev)) / 1000000.0 > 22.5
+"""
+
+TOTAL_PREDICTIONS_SQL = """
+SELECT instance, handler, method, status, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY instance, handler, method, status ORDER BY ts DESC, value DESC) AS rn
+  FROM metric_samples WHERE metric = 'http_requests_total' AND handler = '/forward' AND method = 'POST')
+WHERE rn = 1
+"""
+
+LATEST_VALUES_SQL = f"""
+WITH b AS (SELECT max(ts) AS now FROM metric_samples),
+d AS (SELECT s.* FROM metric_samples s, b
+      WHERE s.ts <= b.now AND s.ts > b.now - INTERVAL 1 HOUR AND s.value IS NOT NULL AND NOT isnan(s.value))
+SELECT {_SERIES}, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_SERIES} ORDER BY ts DESC, value DESC) AS rn FROM d)
+WHERE rn = 1
+"""

@@ -73,3 +73,82 @@ def consumer_lag_job(spark: SparkSession, root: str) -> DataFrame:
 
 def end_to_end_delay_job(spark: SparkSession, root: str) -> DataFrame:
     return R.end_to_end_delay(_hist(spark, root), read_table(spark, root, "message_log"), _map(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+_UPSERT = """
+SELECT topic, "partition", "offset", id, "timestamp", source, text, prediction, prediction_label,
+       processing_time_ms, text_length, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset"
+                                   ORDER BY "timestamp" DESC, id DESC) AS rn
+      FROM prediction_history) WHERE rn = 1
+"""
+
+_MAPPED = 'SELECT DISTINCT topic, "partition", source AS mapped FROM source_map'
+
+PREDICTION_UPSERT_SQL = _UPSERT
+
+RECENT_PREDICTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM prediction_history)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS rank, id, "timestamp", topic,
+         "partition", "offset", source, text, prediction, prediction_label, processing_time_ms, text_length, batch_id
+  FROM d) WHERE rank <= 200
+"""
+
+RECENT_BY_SOURCE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM prediction_history),
+m AS ({_MAPPED}),
+s AS (SELECT d.id, d."timestamp", d.text, d.prediction_label, d.processing_time_ms,
+             coalesce(d.source, m.mapped, d.topic) AS rsource
+      FROM d LEFT JOIN m ON d.topic = m.topic AND d."partition" = m."partition")
+SELECT rsource AS source, rank, id, "timestamp", text, prediction_label, processing_time_ms FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY rsource ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS rank
+  FROM s) WHERE rank <= 50
+"""
+
+REVIEW_TABLE_TOXIC_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM prediction_history),
+m AS ({_MAPPED})
+SELECT d.id, d."timestamp", coalesce(d.source, m.mapped, d.topic) AS source, d."partition", d.text,
+       CASE d.prediction_label WHEN 'toxic' THEN 'TOXIC' WHEN 'non_toxic' THEN 'OK' END AS prediction,
+       round(d.processing_time_ms, 1) AS processing_time_ms, d.text_length, d.batch_id
+FROM d LEFT JOIN m ON d.topic = m.topic AND d."partition" = m."partition"
+WHERE d.prediction_label = 'toxic'
+"""
+
+RECENT_TOXIC_MESSAGES_SQL = f"""
+WITH u AS ({_UPSERT})
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, topic, "partition", "offset") AS INTEGER) AS rank,
+         topic, "partition", "offset", "timestamp", source, text, processing_time_ms
+  FROM u WHERE prediction_label = 'toxic') WHERE rank <= 100
+"""
+
+SOURCE_TOXICITY_HOURLY_SQL = f"""
+WITH u AS ({_UPSERT}),
+m AS ({_MAPPED}),
+s AS (SELECT u.*, coalesce(u.source, m.mapped, u.topic) AS rsource
+      FROM u LEFT JOIN m ON u.topic = m.topic AND u."partition" = m."partition")
+SELECT rsource AS source, date_trunc('hour', "timestamp") AS hour, count(*) AS predictions,
+       count(*) FILTER (WHERE prediction_label = 'toxic') AS toxic,
+       count(*) FILTER (WHERE prediction IS NULL) AS null_predictions,
+       CAST(count(*) FILTER (WHERE prediction_label = 'toxic') AS DOUBLE) / count(*) AS toxic_share,
+       avg(processing_time_ms) AS mean_processing_ms, max(processing_time_ms) AS max_processing_ms
+FROM s GROUP BY rsource, date_trunc('hour', "timestamp")
+"""
+
+CONSUMER_LAG_SQL = """
+WITH l AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log
+           WHERE topic IN ('s3-source', 'internet-sources')),
+e AS (SELECT topic, "partition", max("offset") AS log_end FROM l GROUP BY topic, "partition"),
+s AS (SELECT topic, "partition", max("offset") AS last_scored FROM prediction_history GROUP BY topic, "partition"),
+u AS (SELECT l.topic, l."partition", count(*) AS unscored
+      FROM l LEFT JOIN s ON l.topic = s.topic AND l."partition" = s."partition"
+      WHERE s.last_scored IS NULL OR l."offset" > s.last_scored GROUP BY l.topic, l."partition")
+SELECT e.topic, e."partition", e.log_end, s.last_scored, e.log_end - s.last_scored AS lag,
+       coalesce(u.unscored, 0) AS unscored
+FROM e LEFT JOIN s ON e.topic = s.topic AND e."partition" = s."partition"
+       LEFT JOIN u ON e.topic = u.topic AND e."partition" = u."partition"
+"""
