@@ -9,7 +9,7 @@ job can load it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,22 +25,29 @@ def with_style(df: DataFrame) -> DataFrame:
               .withColumn("excl_density", F.regexp_count("text", F.lit("!")) / n * 10))
 
 
-def toxicity_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 50) -> Pipeline:
-    return Pipeline(stages=[
+def featurizer(num_features: int = 1 << 16) -> PipelineModel:
+    """Text to feature vector; stateless, so it needs no fitting."""
+    return PipelineModel(stages=[
         RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features, binary=True),
         VectorAssembler(inputCols=["_tf", "upper_share", "excl_density"], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_weight",
-                           regParam=reg, standardization=False, maxIter=max_iter),
     ])
 
 
-def fit_toxicity_model(labelled: DataFrame, label: str = "toxic") -> PipelineModel:
-    """Fits on ``text`` and a 0/1 ``label`` column; both classes get equal total weight."""
-    d = with_style(labelled.select("text", F.col(label).cast("double").alias("label")))
+def fit_toxicity_model(labelled: DataFrame, label: str = "toxic", reg: float = 0.01,
+                       max_iter: int = 50) -> PipelineModel:
+    """Fits on ``text`` and a 0/1 ``label`` column; both classes get equal total weight.
+    Features are computed once and cached for the optimiser's passes."""
+    feats = featurizer()
+    d = feats.transform(with_style(labelled.select("text", F.col(label).cast("double").alias("label"))))
+    d = d.select("_features", "label").persist()
     share = d.agg(F.avg("label")).first()[0] or 0.5
     w = F.when(F.col("label") == 1, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1 - share, 1e-9)))
-    return toxicity_pipeline().fit(d.withColumn("_weight", w))
+    lr = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_weight",
+                            regParam=reg, standardization=False, maxIter=max_iter)
+    model = lr.fit(d.withColumn("_weight", w))
+    d.unpersist()
+    return PipelineModel(stages=[*feats.stages, model])
 
 
 def score_texts(model: PipelineModel, docs: DataFrame, key: str = "doc_id", threshold: float = 0.5) -> DataFrame:
