@@ -45,7 +45,7 @@ def test_csv_text_source_matches_python_csv(spark, tmp_dir):
     got = sorted(tuple(r) for r in CSV.csv_text_source(CSV.csv_rows(spark, tmp_dir))
                  .select("object_key", "row_number", "text_raw").collect())
     want = sorted(x for k, b in FILES.items() for x in _python_rows(k, b))
-    # The reader normalises a line break inside quotes to LF.
+    # The reader turns the file's own line separator (CRLF here) inside quotes into LF.
     assert got == [(k, n, t.replace("\r\n", "\n") if t else t) for k, n, t in want]
 
 
