@@ -59,11 +59,16 @@ def current_predictions(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def recent_moderation(records: DataFrame, source_map: DataFrame, scorer, n: int = 200) -> DataFrame:
-    """The ``n`` newest non-blank messages by log time (ties by key) with source and label."""
-    flagged = flagged_messages(records).filter(~F.col("is_blank"))
-    scored = M.attribute_source(scorer.score(flagged), source_map)
-    ranked = top_n(scored, n, [F.col("kafka_timestamp").desc(), F.col("topic"), F.col("partition"),
-                               F.col("offset")])
-    return ranked.select("topic", "partition", "offset", F.col("kafka_timestamp").alias("timestamp"),
+    """The ``n`` newest non-blank messages by log time (ties by key) with source and label.
+
+    The newest rows are chosen first, with per-task limits before any shuffle, and only
+    those ``n`` rows are scored: the score does not decide which rows are newest. Landed
+    copies share a rank and collapse after the limit.
+    """
+    flagged = M.flag_blank(M.decode_messages(records)).filter(~F.col("is_blank"))
+    newest = top_n(flagged, n, [F.col("kafka_timestamp").desc(), F.col("topic"), F.col("partition"),
+                                F.col("offset")], dedupe=KEY)
+    scored = M.attribute_source(scorer.score(newest), source_map)
+    return scored.select("topic", "partition", "offset", F.col("kafka_timestamp").alias("timestamp"),
                          "source", cut("text", 200).alias("text"),
                          S.prediction_label(F.col("prediction")).alias("prediction_label"))
