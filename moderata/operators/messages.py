@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moderata.functions.jsontext import decode_failure_reason, message_text, value_string
 from moderata.functions.text import cut, is_blank
-from moderata.operators.ordered import with_previous
+from moderata.operators.ordered import bounded_broadcast, with_previous
 from moderata.sources.schemas import KEY
 
 # Topics that carry chat messages; other topics (heartbeats) are not decoded.
@@ -54,7 +54,7 @@ def attribute_source(decoded: DataFrame, source_map: DataFrame) -> DataFrame:
     """Adds source: the mapped name of (topic, partition), else the topic name."""
     names = source_map.select("topic", "partition", F.col("source").alias("_mapped")) \
                       .dropDuplicates(["topic", "partition"])
-    return (decoded.join(F.broadcast(names), ["topic", "partition"], "left")
+    return (decoded.join(bounded_broadcast(names), ["topic", "partition"], "left")
             .withColumn("source", F.coalesce("_mapped", "topic")).drop("_mapped"))
 
 
