@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 
 def with_style(df: DataFrame) -> DataFrame:
-    """Adds upper_share (upper-case letters / letters) and excl_density (10 x '!' per character)."""
+    """Adds upper_share (upper-case letters / letters) and excl_density (10 x '!' per character);
+    a missing text counts as empty."""
+    df = df.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
     n = F.greatest(F.length("text"), F.lit(1))
     letters = F.greatest(F.regexp_count("text", F.lit(r"\p{L}")), F.lit(1))
     return (df.withColumn("upper_share", F.regexp_count("text", F.lit(r"\p{Lu}")) / letters)
@@ -35,11 +37,13 @@ def featurizer(num_features: int = 1 << 16) -> PipelineModel:
 
 
 def fit_toxicity_model(labelled: DataFrame, label: str = "toxic", reg: float = 0.01,
-                       max_iter: int = 50) -> PipelineModel:
-    """Fits on ``text`` and a 0/1 ``label`` column; both classes get equal total weight.
+                       max_iter: int = 25) -> PipelineModel:
+    """Fits on ``text`` and a 0/1 ``label`` column (rows without a label are left out); both
+    classes get equal total weight.
     Features are computed once and cached for the optimiser's passes."""
     feats = featurizer()
-    d = feats.transform(with_style(labelled.select("text", F.col(label).cast("double").alias("label"))))
+    rows = labelled.filter(F.col(label).isNotNull()).select("text", F.col(label).cast("double").alias("label"))
+    d = feats.transform(with_style(rows))
     d = d.select("_features", "label").persist()
     share = d.agg(F.avg("label")).first()[0] or 0.5
     w = F.when(F.col("label") == 1, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1 - share, 1e-9)))

@@ -104,3 +104,20 @@ def test_top_n_collapses_copies(spark):
     df = spark.createDataFrame(rows, "id long, ts long")
     got = top_n(df, 5, [F.col("ts").desc(), F.col("id").desc()], dedupe=["id"]).orderBy("rank").collect()
     assert [(r.rank, r.id) for r in got] == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]
+
+
+def test_snapshot_panels_equal_full_series_at_that_instant(spark, sf001):
+    from moderata.plans import metric_jobs as MJ
+    s = spark.read.parquet(f"{sf001}/metric_samples.parquet")
+    end = MJ.last_ts_us(s)
+    # An instant inside the data where several series have samples.
+    at = (end - 3 * 3600 * 1_000_000) // 60_000_000 * 60_000_000
+    for t_us in (at, end // 60_000_000 * 60_000_000):
+        t = dt.datetime.fromtimestamp(t_us / 1e6, dt.timezone.utc).replace(tzinfo=None)
+        full = {(r.instance, r.status): round(r.rate, 9) for r in MT.request_rate(s, end).filter(F.col("t") == t).collect()}
+        one = {(r.instance, r.status): round(r.rate, 9) for r in MT.request_rate(s, end, only_t_us=t_us).collect()}
+        assert full == one
+        fq = sorted((r.instance, r.p50, r.p99) for r in MT.latency_quantiles(s, end).filter(F.col("t") == t).collect())
+        oq = sorted((r.instance, r.p50, r.p99) for r in MT.latency_quantiles(s, end, only_t_us=t_us).collect())
+        assert [(i, round(a or 0, 9), round(b or 0, 9)) for i, a, b in fq] == \
+               [(i, round(a or 0, 9), round(b or 0, 9)) for i, a, b in oq]
