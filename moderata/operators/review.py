@@ -114,8 +114,8 @@ def consumer_lag(records: DataFrame, history: DataFrame) -> DataFrame:
     """Per chat topic partition: log end, last scored offset, lag and unscored records."""
     log = records.filter(F.col("topic").isin(*CHAT_TOPICS)).select("topic", "partition", "offset")
     ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("log_end"))
-    scored = bounded_broadcast(
-        history.groupBy("topic", "partition").agg(F.max("offset").alias("last_scored")))
+    # One row per topic partition; AQE broadcasts it from its measured size.
+    scored = history.groupBy("topic", "partition").agg(F.max("offset").alias("last_scored"))
     pending = (log.join(scored, ["topic", "partition"], "left")
                .filter(F.col("last_scored").isNull() | (F.col("offset") > F.col("last_scored")))
                .groupBy("topic", "partition").agg(F.count_distinct("offset").alias("unscored")))
