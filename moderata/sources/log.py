@@ -91,9 +91,15 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
                 .filter(F.col("batch_id") == batch_id).select("topic", "partition"))
         msgs = msgs.join(done, ["topic", "partition"], "left_anti")
     if exists:
-        ends = (spark.read.schema(LOG_RECORD).parquet(log_path)
+        # Only the folders of the partitions being published are read (at most one row
+        # per topic partition comes back to the driver to name them).
+        targets = [(r.topic, r.partition) for r in msgs.select("topic", "partition").distinct().collect()]
+        wanted = F.lit(False)
+        for topic, part in targets:
+            wanted = wanted | ((F.col("topic") == topic) & (F.col("partition") == part))
+        ends = (spark.read.parquet(log_path).filter(wanted)
                 .groupBy("topic", "partition").agg(F.max("offset").alias("_end")))
-        msgs = msgs.join(ends, ["topic", "partition"], "left")
+        msgs = msgs.join(F.broadcast(ends), ["topic", "partition"], "left")
     else:
         msgs = msgs.withColumn("_end", F.lit(None).cast("long"))
     bucket = bucket if bucket is not None else F.date_trunc("day", F.col(order[0]))
