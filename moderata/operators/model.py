@@ -59,3 +59,30 @@ def score_texts(model: PipelineModel, docs: DataFrame, key: str = "doc_id", thre
     out = model.transform(with_style(docs.select(key, "text")))
     score = vector_to_array("probability")[1]
     return out.select(key, score.alias("score"), (score >= threshold).cast("int").alias("prediction"))
+
+
+class ModelScorer:
+    """The fitted pipeline as a scorer for the moderation jobs: one local evaluation per
+    message (no retries are needed), ``processing_time_ms`` left null."""
+
+    def __init__(self, model: PipelineModel | str, threshold: float = 0.5):
+        self.model = PipelineModel.load(model) if isinstance(model, str) else model
+        self.threshold = threshold
+
+    def _predict(self, df: DataFrame) -> DataFrame:
+        keyed = df.withColumn("_row", F.monotonically_increasing_id())
+        scores = score_texts(self.model, keyed.select("_row", "text"), key="_row", threshold=self.threshold)
+        return keyed.join(scores.select("_row", "prediction"), "_row").drop("_row")
+
+    def score(self, flagged: DataFrame, max_attempts: int = 3, first_reply: int = 1) -> DataFrame:
+        blank = F.col("is_blank")
+        d = self._predict(flagged.drop("prediction") if "prediction" in flagged.columns else flagged)
+        return (d.withColumn("status", F.when(blank, F.lit("blank")).otherwise(F.lit("ok")))
+                 .withColumn("attempts", F.when(blank, F.lit(0)).otherwise(F.lit(1)))
+                 .withColumn("prediction", F.when(~blank, F.col("prediction")))
+                 .withColumn("processing_time_ms", F.lit(None).cast("double"))
+                 .withColumn("error", F.lit(None).cast("string")))
+
+    def call_once(self, df: DataFrame) -> DataFrame:
+        return (self._predict(df).withColumn("code", F.lit(200))
+                .withColumn("processing_time_ms", F.lit(None).cast("double")))

@@ -122,3 +122,24 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
     (staged.select("topic", "partition").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("append").parquet(_commits_path(log_path)))
     return staged
+
+
+def kafka_publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> None:
+    """Writes ``messages`` (``topic``, ``value`` and optionally ``partition``, ``key``,
+    ``headers``) to Kafka; each row goes to its own topic and, when given, partition.
+    Needs the Kafka connector on the classpath."""
+    cols = [c for c in ("key", "value", "topic", "partition", "headers") if c in messages.columns]
+    w = messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    w.save()
+
+
+def kafka_publish_stream(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
+                         trigger: dict | None = None):
+    """Streaming form of ``kafka_publish`` with a checkpoint (at-least-once delivery)."""
+    cols = [c for c in ("key", "value", "topic", "partition", "headers") if c in messages.columns]
+    return (messages.select(*cols).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

@@ -116,3 +116,14 @@ def test_prediction_records_shape(spark):
                                "prediction int, processing_time_ms double")
     r = S.prediction_records(df, batch_id=4).first()
     assert len(r.text) == 200 and r.text_length == 201 and r.prediction_label == "non_toxic" and r.batch_id == 4
+
+
+def test_model_scorer_plugs_into_retry_contract(spark, sf001):
+    from moderata.operators.model import ModelScorer, fit_toxicity_model
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    model = fit_toxicity_model(docs.join(labels, "doc_id"))
+    flagged = spark.createDataFrame([("s3-source", 0, 1, "you are an idiot", False), ("s3-source", 0, 2, " ", True)],
+                                    "topic string, partition int, offset long, text string, is_blank boolean")
+    got = {r.offset: (r.status, r.attempts) for r in ModelScorer(model).score(flagged).collect()}
+    assert got == {1: ("ok", 1), 2: ("blank", 0)}
