@@ -22,12 +22,15 @@ def with_style(df: DataFrame) -> DataFrame:
     a missing text counts as empty."""
     df = df.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
     n = F.greatest(F.length("text"), F.lit(1))
-    letters = F.greatest(F.regexp_count("text", F.lit(r"\p{L}")), F.lit(1))
-    return (df.withColumn("upper_share", F.regexp_count("text", F.lit(r"\p{Lu}")) / letters)
-              .withColumn("excl_density", F.regexp_count("text", F.lit("!")) / n * 10))
+    # Removing runs of other characters is far cheaper than counting single matches.
+    letters = F.greatest(F.length(F.regexp_replace("text", r"[^\p{L}]+", "")), F.lit(1))
+    upper = F.length(F.regexp_replace("text", r"[^\p{Lu}]+", ""))
+    bangs = F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))
+    return (df.withColumn("upper_share", upper / letters)
+              .withColumn("excl_density", bangs / n * 10))
 
 
-def featurizer(num_features: int = 1 << 16) -> PipelineModel:
+def featurizer(num_features: int = 1 << 15) -> PipelineModel:
     """Text to feature vector; stateless, so it needs no fitting."""
     return PipelineModel(stages=[
         RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
@@ -36,27 +39,42 @@ def featurizer(num_features: int = 1 << 16) -> PipelineModel:
     ])
 
 
-def fit_toxicity_model(labelled: DataFrame, label: str = "toxic", reg: float = 0.01,
-                       max_iter: int = 25) -> PipelineModel:
-    """Fits on ``text`` and a 0/1 ``label`` column (rows without a label are left out); both
-    classes get equal total weight.
-    Features are computed once and cached for the optimiser's passes."""
-    feats = featurizer()
-    rows = labelled.filter(F.col(label).isNotNull()).select("text", F.col(label).cast("double").alias("label"))
-    d = feats.transform(with_style(rows))
-    d = d.select("_features", "label").persist()
+def featurize(df: DataFrame) -> DataFrame:
+    """Adds ``_features`` to rows with a ``text`` column."""
+    return featurizer().transform(with_style(df))
+
+
+def fit_on_features(d: DataFrame, label: str = "label", reg: float = 0.01, max_iter: int = 20) -> PipelineModel:
+    """Fits the classifier on ``_features`` and a 0/1 ``label`` column (rows without a label
+    are left out); both classes get equal total weight. Returns the full text pipeline."""
+    d = d.filter(F.col(label).isNotNull()).select("_features", F.col(label).cast("double").alias("label")).persist()
     share = d.agg(F.avg("label")).first()[0] or 0.5
     w = F.when(F.col("label") == 1, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1 - share, 1e-9)))
     lr = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_weight",
                             regParam=reg, standardization=False, maxIter=max_iter)
     model = lr.fit(d.withColumn("_weight", w))
     d.unpersist()
-    return PipelineModel(stages=[*feats.stages, model])
+    return PipelineModel(stages=[*featurizer().stages, model])
+
+
+def fit_toxicity_model(labelled: DataFrame, label: str = "toxic", reg: float = 0.01,
+                       max_iter: int = 25) -> PipelineModel:
+    """Fits on ``text`` and a 0/1 ``label`` column."""
+    return fit_on_features(featurize(labelled), label, reg, max_iter)
 
 
 def score_texts(model: PipelineModel, docs: DataFrame, key: str = "doc_id", threshold: float = 0.5) -> DataFrame:
     """key, score (probability of toxic) and prediction for every row of ``docs``."""
     out = model.transform(with_style(docs.select(key, "text")))
+    return _scores(out, key, threshold)
+
+
+def score_features(model: PipelineModel, feats: DataFrame, key: str = "doc_id", threshold: float = 0.5) -> DataFrame:
+    """The same for rows already carrying ``_features`` (only the classifier stage runs)."""
+    return _scores(model.stages[-1].transform(feats), key, threshold)
+
+
+def _scores(out: DataFrame, key: str, threshold: float) -> DataFrame:
     score = vector_to_array("probability")[1]
     return out.select(key, score.alias("score"), (score >= threshold).cast("int").alias("prediction"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moderata.functions.text import is_blank
 from moderata.operators import scoring as S
 from moderata.operators.messages import decode_messages, distinct_records
-from moderata.operators.model import fit_toxicity_model, score_texts
+from moderata.operators.model import featurize, fit_on_features, score_features
 from moderata.plans import moderation as MOD
 from moderata.plans.log_jobs import chat_records
 from moderata.session import path_exists, work_dir
@@ -163,10 +163,15 @@ def moderation_backfill_job(spark: SparkSession, root: str, topics: str = "s3-so
 
 def learned_toxicity_scoring_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fits the learned scorer on labelled documents whose doc_id % 5 != 0 (the rest are held
-    out), saves it, and scores every document with the saved model."""
+    out), saves it for the scoring job, and scores every document. Features are computed
+    once for all documents and shared by fitting and scoring."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    train = docs.join(labels, "doc_id").filter(F.col("doc_id") % 5 != 0)
+    feats = featurize(docs).select("doc_id", "_features").persist()
+    train = feats.join(labels, "doc_id").filter(F.col("doc_id") % 5 != 0)
     path = model_path or work_dir(spark, "toxicity_model")
-    fit_toxicity_model(train).write().overwrite().save(path)
-    return score_texts(PipelineModel.load(path), docs)
+    fit_on_features(train, "toxic").write().overwrite().save(path)
+    out = score_features(PipelineModel.load(path), feats)
+    out.write.mode("overwrite").parquet(path + "_scores")
+    feats.unpersist()
+    return spark.read.parquet(path + "_scores")
