@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moderata.operators.messages import CHAT_TOPICS, distinct_records
@@ -141,3 +141,45 @@ def end_to_end_delay(history: DataFrame, records: DataFrame, source_map: DataFra
                      F.floor(F.col("delay_s") / 60))
     return (stats.join(q, ["source", "hour"], "left")
             .select("source", "hour", "scored", "p50_s", "p95_s", "max_s"))
+
+
+def toxicity_drift(history: DataFrame, source_map: DataFrame, trailing_days: int = 7) -> DataFrame:
+    """Per resolved source and scoring day over current predictions: toxic share, the share
+    over the previous ``trailing_days`` days (null without history) and their difference,
+    to flag a source whose mix changes suddenly. The trailing window runs over one row per
+    source and day, so its size is bounded by time."""
+    cur = resolve_source(prediction_upsert(history), source_map)
+    daily = cur.groupBy("source", F.date_trunc("day", "timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.count_if(F.col("prediction_label") == "toxic").alias("toxic"))
+    day_no = F.floor(F.unix_seconds("day") / 86400)
+    w = Window.partitionBy("source").orderBy(day_no).rangeBetween(-trailing_days, -1)
+    trailing = F.sum("toxic").over(w) / F.sum("predictions").over(w)
+    return (daily.withColumn("toxic_share", F.col("toxic") / F.col("predictions"))
+            .withColumn("trailing_share", trailing)
+            .withColumn("drift", F.col("toxic_share") - F.col("trailing_share")))
+
+
+# Text-length bands for latency reports: (label, lower bound inclusive), ascending.
+LENGTH_BANDS = (("<100", 0), ("100-499", 100), ("500-1999", 500), ("2000-9999", 2000), ("10000+", 10000))
+
+
+def length_band(length: F.Column) -> F.Column:
+    out = F.when(length.isNull(), F.lit(None).cast("string"))
+    for label, low in reversed(LENGTH_BANDS):
+        out = out.when(length >= F.lit(low), F.lit(label))
+    return out
+
+
+def scorer_latency_by_length(history: DataFrame) -> DataFrame:
+    """Classifier processing time of current predictions by text-length band: count, mean,
+    nearest-rank p50 and p95, and maximum, in milliseconds."""
+    cur = prediction_upsert(history).withColumn("length_band", length_band(F.col("text_length")))
+    stats = cur.groupBy("length_band").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.mean("processing_time_ms").alias("mean_ms"),
+        F.max("processing_time_ms").alias("max_ms"))
+    q = nearest_rank(cur, ["length_band"], "processing_time_ms", {"p50_ms": 0.5, "p95_ms": 0.95},
+                     F.floor(F.col("processing_time_ms") / 10))
+    return stats.join(q, "length_band", "left").select(
+        "length_band", "predictions", "mean_ms", "p50_ms", "p95_ms", "max_ms")

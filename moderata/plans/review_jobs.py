@@ -152,3 +152,11 @@ SELECT e.topic, e."partition", e.log_end, s.last_scored, e.log_end - s.last_scor
 FROM e LEFT JOIN s ON e.topic = s.topic AND e."partition" = s."partition"
        LEFT JOIN u ON e.topic = u.topic AND e."partition" = u."partition"
 """
+
+
+def toxicity_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.toxicity_drift(_hist(spark, root), _map(spark, root))
+
+
+def scorer_latency_by_length_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.scorer_latency_by_length(_hist(spark, root))

@@ -173,3 +173,43 @@ def test_metric_series_sampled(spark, sf001):
         else:
             want = sum(1 for q in mine if q[5] is not None and q[5] / 1000 <= r.le)
         assert math.isclose(r.value, want, abs_tol=1e-6), r
+
+
+def _current(root):
+    sql = RJ.PREDICTION_UPSERT_SQL.replace("prediction_history", f"'{root}/prediction_history.parquet'")
+    return _con().execute(f"SELECT topic, \"partition\", epoch_us(\"timestamp\"), source, prediction_label, "
+                          f"processing_time_ms, text_length FROM ({sql})").fetchall()
+
+
+def test_toxicity_drift(spark, sf001):
+    smap = dict(((t, p), s) for t, p, s in _con().execute(
+        f"SELECT topic, \"partition\", source FROM '{sf001}/source_map.parquet'").fetchall())
+    daily = {}
+    for t, p, us, src, label, _, _ in _current(sf001):
+        k = (src or smap.get((t, p)) or t, us // 86_400_000_000)
+        n, x = daily.get(k, (0, 0))
+        daily[k] = (n + 1, x + (label == "toxic"))
+    got = {(r.source, _us(r.day) // 86_400_000_000): r for r in RJ.toxicity_drift_job(spark, sf001).collect()}
+    assert set(got) == set(daily)
+    for (src, day), (n, x) in daily.items():
+        prev = [daily[(src, d)] for d in range(day - 7, day) if (src, d) in daily]
+        trail = sum(b for _, b in prev) / sum(a for a, _ in prev) if prev else None
+        r = got[(src, day)]
+        assert (r.predictions, r.toxic) == (n, x)
+        assert (r.trailing_share is None and trail is None) or math.isclose(r.trailing_share, trail, abs_tol=1e-12)
+
+
+def test_scorer_latency_by_length(spark, sf001):
+    bands = {}
+    for *_, ms, length in _current(sf001):
+        label = None if length is None else next(b for b, lo in reversed(RJ.R.LENGTH_BANDS) if length >= lo)
+        bands.setdefault(label, []).append(ms)
+    got = {r.length_band: r for r in RJ.scorer_latency_by_length_job(spark, sf001).collect()}
+    assert set(got) == set(bands)
+    for band, vals in bands.items():
+        known = sorted(v for v in vals if v is not None)
+        r = got[band]
+        assert r.predictions == len(vals)
+        if known:
+            nr = lambda q: known[max(math.ceil(q * len(known) - 1e-9), 1) - 1]
+            assert (r.p50_ms, r.p95_ms, r.max_ms) == (nr(0.5), nr(0.95), known[-1])
