@@ -1,21 +1,25 @@
 """A learned toxicity scorer: a Spark ML pipeline fitted on labelled texts.
 
-Features are the presence of hashed word tokens (runs of letters and digits, lower-cased)
-plus two style signals of shouting: the share of upper-case letters and the density of
-exclamation marks. A class-weighted logistic regression turns them into a score. Fitting
-and scoring are distributed Spark ML stages; the fitted pipeline is saved so a scoring
-job can load it.
+Features are the presence of vocabulary words (runs of letters and digits, lower-cased,
+kept only when they occur in at least ``min_df`` training documents, so one-off words
+cannot carry the model) plus two style signals of shouting: the share of upper-case
+letters and the density of exclamation marks. A class-weighted logistic regression turns
+them into a score. The vocabulary is counted in one distributed pass and capped at
+``vocab_size`` words; fitting and scoring are Spark ML stages, and the fitted pipeline is
+saved so a scoring job can load it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STYLE = ["upper_share", "excl_density"]
+
 
 def with_style(df: DataFrame) -> DataFrame:
     """Adds upper_share (upper-case letters / letters) and excl_density (10 x '!' per character);
@@ -30,23 +34,32 @@ def with_style(df: DataFrame) -> DataFrame:
               .withColumn("excl_density", bangs / n * 10))
 
 
-def featurizer(num_features: int = 1 << 15) -> PipelineModel:
-    """Text to feature vector; stateless, so it needs no fitting."""
-    return PipelineModel(stages=[
-        RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features, binary=True),
-        VectorAssembler(inputCols=["_tf", "upper_share", "excl_density"], outputCol="_features"),
-    ])
+def tokenizer() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True)
+
+
+def assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=["_tf", *STYLE], outputCol="_features")
+
+
+def with_tokens(df: DataFrame) -> DataFrame:
+    """Adds the style columns and ``_tokens``."""
+    return tokenizer().transform(with_style(df))
 
 
-def featurize(df: DataFrame) -> DataFrame:
-    """Adds ``_features`` to rows with a ``text`` column."""
-    return featurizer().transform(with_style(df))
+def fit_vocabulary(tokens: DataFrame, min_df: int = 8, vocab_size: int = 1 << 16) -> CountVectorizerModel:
+    return CountVectorizer(inputCol="_tokens", outputCol="_tf", minDF=min_df, vocabSize=vocab_size,
+                           binary=True).fit(tokens)
 
 
-def fit_on_features(d: DataFrame, label: str = "label", reg: float = 0.01, max_iter: int = 20) -> PipelineModel:
-    """Fits the classifier on ``_features`` and a 0/1 ``label`` column (rows without a label
-    are left out); both classes get equal total weight. Returns the full text pipeline."""
+def features(vocab: CountVectorizerModel, tokens: DataFrame) -> DataFrame:
+    """Adds ``_features`` to rows carrying ``_tokens`` and the style columns."""
+    return assembler().transform(vocab.transform(tokens))
+
+
+def fit_classifier(d: DataFrame, label: str = "label", reg: float = 0.01, max_iter: int = 20) -> LogisticRegressionModel:
+    """Fits on ``_features`` and a 0/1 ``label`` (rows without a label are left out); both
+    classes get equal total weight."""
     d = d.filter(F.col(label).isNotNull()).select("_features", F.col(label).cast("double").alias("label")).persist()
     share = d.agg(F.avg("label")).first()[0] or 0.5
     w = F.when(F.col("label") == 1, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1 - share, 1e-9)))
@@ -54,24 +67,32 @@ def fit_on_features(d: DataFrame, label: str = "label", reg: float = 0.01, max_i
                             regParam=reg, standardization=False, maxIter=max_iter)
     model = lr.fit(d.withColumn("_weight", w))
     d.unpersist()
-    return PipelineModel(stages=[*featurizer().stages, model])
+    return model
+
+
+def pipeline(vocab: CountVectorizerModel, classifier: LogisticRegressionModel) -> PipelineModel:
+    """The whole text-to-score pipeline (apply ``with_style`` before it)."""
+    return PipelineModel(stages=[tokenizer(), vocab, assembler(), classifier])
 
 
-def fit_toxicity_model(labelled: DataFrame, label: str = "toxic", reg: float = 0.01,
-                       max_iter: int = 25) -> PipelineModel:
-    """Fits on ``text`` and a 0/1 ``label`` column."""
-    return fit_on_features(featurize(labelled), label, reg, max_iter)
+def fit_toxicity_model(labelled: DataFrame, label: str = "toxic") -> PipelineModel:
+    """Fits vocabulary and classifier on ``text`` and a 0/1 ``label`` column."""
+    toks = with_tokens(labelled.filter(F.col(label).isNotNull())).persist()
+    vocab = fit_vocabulary(toks)
+    model = pipeline(vocab, fit_classifier(features(vocab, toks), label))
+    toks.unpersist()
+    return model
 
 
 def score_texts(model: PipelineModel, docs: DataFrame, key: str = "doc_id", threshold: float = 0.5) -> DataFrame:
     """key, score (probability of toxic) and prediction for every row of ``docs``."""
-    out = model.transform(with_style(docs.select(key, "text")))
-    return _scores(out, key, threshold)
+    return _scores(model.transform(with_style(docs.select(key, "text"))), key, threshold)
 
 
-def score_features(model: PipelineModel, feats: DataFrame, key: str = "doc_id", threshold: float = 0.5) -> DataFrame:
-    """The same for rows already carrying ``_features`` (only the classifier stage runs)."""
-    return _scores(model.stages[-1].transform(feats), key, threshold)
+def score_features(classifier: LogisticRegressionModel, feats: DataFrame, key: str = "doc_id",
+                   threshold: float = 0.5) -> DataFrame:
+    """The same for rows already carrying ``_features``."""
+    return _scores(classifier.transform(feats), key, threshold)
 
 
 def _scores(out: DataFrame, key: str, threshold: float) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from moderata.functions.text import is_blank
 from moderata.operators import scoring as S
 from moderata.operators.messages import decode_messages, distinct_records
-from moderata.operators.model import featurize, fit_on_features, score_features
+from moderata.operators.model import (STYLE, features, fit_classifier, fit_vocabulary, pipeline,
+                                      score_features, with_tokens)
 from moderata.plans import moderation as MOD
 from moderata.plans.log_jobs import chat_records
 from moderata.session import path_exists, work_dir
@@ -163,15 +164,19 @@ def moderation_backfill_job(spark: SparkSession, root: str, topics: str = "s3-so
 
 def learned_toxicity_scoring_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fits the learned scorer on labelled documents whose doc_id % 5 != 0 (the rest are held
-    out), saves it for the scoring job, and scores every document. Features are computed
-    once for all documents and shared by fitting and scoring."""
+    out), saves it for the scoring job, and scores every document. Tokens are computed once
+    for all documents and shared by fitting and scoring."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    feats = featurize(docs).select("doc_id", "_features").persist()
-    train = feats.join(labels, "doc_id").filter(F.col("doc_id") % 5 != 0)
+    toks = with_tokens(docs).select("doc_id", "_tokens", *STYLE).persist()
+    train = toks.join(labels, "doc_id").filter((F.col("doc_id") % 5 != 0) & F.col("toxic").isNotNull())
+    vocab = fit_vocabulary(train)
+    feats = features(vocab, toks).select("doc_id", "_features").persist()
+    classifier = fit_classifier(feats.join(train.select("doc_id", "toxic"), "doc_id"), "toxic")
     path = model_path or work_dir(spark, "toxicity_model")
-    fit_on_features(train, "toxic").write().overwrite().save(path)
-    out = score_features(PipelineModel.load(path), feats)
+    pipeline(vocab, classifier).write().overwrite().save(path)
+    out = score_features(PipelineModel.load(path).stages[-1], feats)
     out.write.mode("overwrite").parquet(path + "_scores")
+    toks.unpersist()
     feats.unpersist()
     return spark.read.parquet(path + "_scores")
