@@ -73,8 +73,13 @@ def comment_ingest_job(spark: SparkSession, root: str, log_path: str | None = No
 
 # ---------------------------------------------------------------- CSV exports (a folder of files)
 
+def parsed_exports(spark: SparkSession, csv_root: str) -> DataFrame:
+    """The CSV exports under ``csv_root``, parsed once into a staged table."""
+    return CSV.csv_rows(spark, csv_root, stage=work_dir(spark, "csv_rows"))
+
+
 def csv_text_source_job(spark: SparkSession, csv_root: str) -> DataFrame:
-    return CSV.csv_text_source(CSV.csv_rows(spark, csv_root)).select("object_key", "row_number", "text_raw")
+    return CSV.csv_text_source(parsed_exports(spark, csv_root)).select("object_key", "row_number", "text_raw")
 
 
 def drop_empty_job(spark: SparkSession, csv_root: str) -> DataFrame:
@@ -90,7 +95,7 @@ def assign_batches_job(spark: SparkSession, csv_root: str) -> DataFrame:
 
 
 def csv_schema_check_job(spark: SparkSession, csv_root: str, quarantine: str | None = None) -> DataFrame:
-    d = CSV.csv_schema_check(CSV.csv_rows(spark, csv_root))
+    d = CSV.csv_schema_check(parsed_exports(spark, csv_root))
     d.filter(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine or work_dir(spark, "csv_quarantine"))
     return d
 
@@ -125,5 +130,5 @@ def csv_ingest(spark: SparkSession, rows: DataFrame, log_path: str, batch_id: in
 
 def csv_ingest_job(spark: SparkSession, csv_root: str, log_path: str | None = None) -> DataFrame:
     work = work_dir(spark, "csv_ingest")
-    out = csv_ingest(spark, CSV.csv_rows(spark, csv_root), log_path or f"{work}/log", 0, work)
+    out = csv_ingest(spark, parsed_exports(spark, csv_root), log_path or f"{work}/log", 0, work)
     return out.select("topic", "partition", "offset", "object_key", "row_number", "batch_num", "text", "value")
