@@ -5,10 +5,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderata.operators.ordered import running_sums
 from moderata.operators.quantiles import nearest_rank
 
 CLASSIFY_HANDLER = "/forward"
@@ -65,12 +64,22 @@ def _instant(ts_col: str, step_s: int) -> F.Column:
     return (F.ceil(F.unix_micros(ts_col) / F.lit(step)) * F.lit(step)).cast("long")
 
 
-def _grid(per_instant: DataFrame, series: Sequence[str], end_us: int, step_s: int) -> DataFrame:
-    """Every instant from a series' first through ``end_us``, joined to its per-instant counts."""
+def _fill_forward(per_instant: DataFrame, series: Sequence[str], values: Sequence[str], end_us: int,
+                  step_s: int) -> DataFrame:
+    """Cumulative ``values`` at every instant from a series' first through ``end_us``.
+
+    Running totals are taken on the sparse table of instants that have requests, and each
+    row is then repeated forward until the series' next such instant, so the dense grid is
+    generated without a join or a shuffle. A series has at most one sparse row per
+    instant, so its window is bounded by its lifetime, not by request volume.
+    """
     step = step_s * 1_000_000
-    starts = per_instant.groupBy(*series).agg(F.min("_i").alias("_first"))
-    grid = starts.select(*series, F.explode(F.sequence("_first", F.lit(end_us), F.lit(step))).alias("_i"))
-    return grid.join(per_instant, [*series, "_i"], "left")
+    w = Window.partitionBy(*series).orderBy("_i")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = per_instant.select(*series, "_i", *[F.sum(c).over(run).alias(c) for c in values],
+                           F.lead("_i").over(w).alias("_next"))
+    last = F.coalesce(F.col("_next") - F.lit(step), F.lit(end_us))
+    return d.withColumn("_i", F.explode(F.sequence("_i", last, F.lit(step)))).drop("_next")
 
 
 def metric_series(requests: DataFrame, end_ts_us: int, buckets_s: Sequence[float] = LATENCY_BUCKETS_S,
@@ -83,12 +92,10 @@ def metric_series(requests: DataFrame, end_ts_us: int, buckets_s: Sequence[float
     step = step_s * 1_000_000
     end_us = -(-end_ts_us // step) * step
     reqs = distinct_requests(requests).withColumn("_i", _instant("ts", step_s))
-    day = F.floor(F.col("_i") / F.lit(86_400_000_000))
 
     tot_series = ["instance", "handler", "method", "status"]
-    tot = reqs.groupBy(*tot_series, "_i").agg(F.count(F.lit(1)).alias("_n"))
-    tot = _grid(tot, tot_series, end_us, step_s)
-    tot = running_sums(tot, tot_series, ["_i"], {"value": F.coalesce("_n", F.lit(0))}, day)
+    tot = reqs.groupBy(*tot_series, "_i").agg(F.count(F.lit(1)).alias("value"))
+    tot = _fill_forward(tot, tot_series, ["value"], end_us, step_s)
     totals = tot.select(F.lit("http_requests_total").alias("metric"), *tot_series,
                         F.lit(None).cast("double").alias("le"), "_i", F.col("value").cast("double"))
 
@@ -97,11 +104,10 @@ def metric_series(requests: DataFrame, end_ts_us: int, buckets_s: Sequence[float
     known = F.col("duration_ms").isNotNull()
     aggs = [F.count_if(known).alias("_count"), F.sum(dur_s).alias("_sum")]
     aggs += [F.count_if(known & (dur_s <= F.lit(le))).alias(f"_b{i}") for i, le in enumerate(buckets_s)]
-    hist = reqs.groupBy(*h_series, "_i").agg(*aggs)
-    hist = _grid(hist, h_series, end_us, step_s)
     cols = ["_count", "_sum"] + [f"_b{i}" for i in range(len(buckets_s))]
-    hist = running_sums(hist, h_series, ["_i"],
-                        {f"c{c}": F.coalesce(F.col(c), F.lit(0)).cast("double") for c in cols}, day)
+    hist = reqs.groupBy(*h_series, "_i").agg(*aggs).select(
+        *h_series, "_i", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(f"c{c}") for c in cols])
+    hist = _fill_forward(hist, h_series, [f"c{c}" for c in cols], end_us, step_s)
     parts = [F.struct(F.lit("http_request_duration_seconds_count").alias("metric"),
                       F.lit(None).cast("double").alias("le"), F.col("c_count").alias("value")),
              F.struct(F.lit("http_request_duration_seconds_sum").alias("metric"),
