@@ -105,3 +105,30 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         d = d.withColumn(n, F.col(f"_w_{tmp[n]}") + F.col(f"_b_{tmp[n]}"))
     drop = [_SK, _BK] + [x for n in values for x in (tmp[n], f"_w_{tmp[n]}", f"_b_{tmp[n]}")]
     return d.drop(*drop)
+
+
+def reset_corrected(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column,
+                    out: str = "corrected") -> DataFrame:
+    """Adds ``prev_<value>`` (the preceding row's value in the group) and ``out``: the value
+    plus every earlier value at which the series fell (a counter reset), so differences of
+    ``out`` are reset-corrected increases. One sort per (group, bucket) and one small
+    per-bucket table carry both the previous value and the adjustments across buckets."""
+    d = df.withColumn(_SK, _group_key(keys)).withColumn(_BK, bucket)
+    w = Window.partitionBy(_SK, _BK).orderBy(order)
+    d = (d.withColumn("_rn", F.row_number().over(w))
+          .withColumn("_lag", F.lag(value).over(w)))
+    d = d.withColumn("_adj_in", F.when(F.col(value) < F.col("_lag"), F.col("_lag")).otherwise(F.lit(0.0)))
+    d = d.withColumn("_run_in", F.sum("_adj_in").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    b = d.groupBy(_SK, _BK).agg(
+        F.min(F.struct(order, value)).alias("_f"), F.max(F.struct(order, value)).alias("_l"),
+        F.sum("_adj_in").alias("_tot_in"))
+    wb = Window.partitionBy(_SK).orderBy(_BK)
+    b = b.withColumn("_carry", F.lag(F.col("_l")[value]).over(wb))
+    b = b.withColumn("_adj_first", F.when(F.col("_f")[value] < F.col("_carry"), F.col("_carry")).otherwise(F.lit(0.0)))
+    b = b.withColumn("_before", F.coalesce(
+        F.sum(F.col("_tot_in") + F.col("_adj_first")).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0.0)))
+    d = d.join(b.select(_SK, _BK, "_carry", "_adj_first", "_before"), [_SK, _BK], "left")
+    return (d.withColumn(f"prev_{value}", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag")))
+             .withColumn(out, F.col(value) + F.col("_before") + F.col("_adj_first") + F.col("_run_in"))
+             .drop(_SK, _BK, "_rn", "_lag", "_adj_in", "_run_in", "_carry", "_adj_first", "_before"))

@@ -121,3 +121,25 @@ def test_snapshot_panels_equal_full_series_at_that_instant(spark, sf001):
         oq = sorted((r.instance, r.p50, r.p99) for r in MT.latency_quantiles(s, end, only_t_us=t_us).collect())
         assert [(i, round(a or 0, 9), round(b or 0, 9)) for i, a, b in fq] == \
                [(i, round(a or 0, 9), round(b or 0, 9)) for i, a, b in oq]
+
+
+def test_reset_corrected_matches_python(spark):
+    from moderata.operators.ordered import reset_corrected
+    rng = random.Random(9)
+    rows, state = [], {}
+    for k in sorted(rng.sample(range(20_000), 900)):
+        g = rng.choice(["a", "b", None])
+        v = 0.0 if rng.random() < 0.05 else state.get(g, 0.0) + rng.randint(0, 5)
+        state[g] = v
+        rows.append((g, k, v))
+    df = spark.createDataFrame(rows, "g string, o long, value double")
+    got = {(r.g, r.o): (r.prev_value, r.corrected) for r in
+           reset_corrected(df, ["g"], "o", "value", F.floor(F.col("o") / 701)).collect()}
+    for g in ["a", "b", None]:
+        pts = [(o, v) for gg, o, v in rows if gg == g]
+        total, prev = 0.0, None
+        for o, v in pts:
+            if prev is not None and v < prev:
+                total += prev
+            assert got[(g, o)] == (prev, v + total)
+            prev = v
