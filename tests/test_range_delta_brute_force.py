@@ -11,7 +11,7 @@ from moderata.operators import metrics as MT
 from moderata.plans import metric_jobs as MJ
 
 
-def _python_deltas(root, window_s):
+def _python_deltas(root, window_s, metric="http_requests_total"):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     rows = con.execute(f"SELECT metric, instance, handler, method, status, le, epoch_us(ts), value "
@@ -20,7 +20,7 @@ def _python_deltas(root, window_s):
     t_last = max(r[6] for r in rows)
     series = {}
     for m, i, h, me, st, le, us, v in rows:
-        if m == "http_requests_total" and h == "/forward":
+        if m == metric and h == "/forward":
             d = series.setdefault((i, h, me, st), {})
             d[us] = max(v, d.get(us, v))
     step = 60_000_000
@@ -68,3 +68,12 @@ def test_status_breakdown_increase_matches_python(spark, sf001):
     assert all(_close(got[k], want[k]) for k in want)
     shares = MT.status_breakdown(s, MJ.last_ts_us(s)).groupBy("t").agg(F.sum("share").alias("x")).collect()
     assert all(r.x is None or _close(r.x, 1.0) for r in shares)
+
+
+def test_avg_latency_matches_python(spark, sf001):
+    sums = _python_deltas(sf001, 300, "http_request_duration_seconds_sum")
+    counts = _python_deltas(sf001, 300, "http_request_duration_seconds_count")
+    want = {k[:4]: (sums[k] / counts[k] if counts[k] != 0 else None) for k in sums if k in counts}
+    got = {(r.t, r.instance, r.handler, r.method): r.avg_latency_s for r in MJ.avg_latency_job(spark, sf001).collect()}
+    assert set(got) == set(want)
+    assert all((got[k] is None and want[k] is None) or _close(got[k], want[k]) for k in want)
