@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moderata.functions.timefn import utc_trunc
 from moderata.functions.jsontext import encode_text
 from moderata.functions.text import DELETION_MARKERS, has_text, strip_ws
 from moderata.operators.ordered import bounded_broadcast, running_sum
@@ -55,7 +56,7 @@ def ingest_progress(winners: DataFrame) -> DataFrame:
     in (fetched_at, feed) order."""
     per = winners.groupBy("feed", "fetched_at").agg(F.count(F.lit(1)).alias("sent"))
     out = running_sum(per, [], ["fetched_at", "feed"], F.col("sent"),
-                      F.date_trunc("day", "fetched_at"), "total_sent")
+                      utc_trunc("day", "fetched_at"), "total_sent")
     return out.select("feed", "fetched_at", "sent", F.col("total_sent").cast("long"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moderata.functions.timefn import utc_trunc
 from moderata.functions.jsontext import decode_failure_reason, message_text, value_string
 from moderata.functions.text import cut, is_blank
 from moderata.operators.ordered import bounded_broadcast, with_previous
@@ -87,7 +88,7 @@ def log_offset_audit(records: DataFrame, bucket_size: int = 1 << 20) -> DataFram
 def log_volume_by_minute(records: DataFrame) -> DataFrame:
     """Distinct records and value bytes per topic partition and minute."""
     return (distinct_records(records.select(*KEY, "timestamp", "value"))
-            .groupBy("topic", "partition", F.date_trunc("minute", "timestamp").alias("minute"))
+            .groupBy("topic", "partition", utc_trunc("minute", "timestamp").alias("minute"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes")))
 
@@ -119,7 +120,7 @@ def frequent_texts(decoded_distinct: DataFrame, support: float = 0.01) -> DataFr
 def approx_distinct_texts(decoded_distinct: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic and hour: exact record count and a HyperLogLog++ estimate of distinct texts,
     never above the record count."""
-    g = decoded_distinct.groupBy("topic", F.date_trunc("hour", "kafka_timestamp").alias("hour")).agg(
+    g = decoded_distinct.groupBy("topic", utc_trunc("hour", "kafka_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("text", rsd).alias("_est"))
     return g.select("topic", "hour", "records",

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moderata.functions.timefn import utc_trunc
 from moderata.operators.quantiles import nearest_rank
 
 CLASSIFY_HANDLER = "/forward"
@@ -28,7 +29,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 def error_rate_by_instance(requests: DataFrame) -> DataFrame:
     """Per instance and hour of classify requests: server and client errors, timeouts, share."""
     return (classify_requests(requests)
-            .groupBy("instance", F.date_trunc("hour", "ts").alias("hour")).agg(
+            .groupBy("instance", utc_trunc("hour", "ts").alias("hour")).agg(
                 F.count(F.lit(1)).alias("requests"),
                 F.count_if(F.col("status").startswith("5")).alias("server_errors"),
                 F.count_if(F.col("status").startswith("4")).alias("client_errors"),
@@ -52,7 +53,7 @@ def approx_latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> Dat
     """Per instance and hour: exact count and approximate p50/p95/p99 (rank error about
     1/accuracy of the group), computed with mergeable sketches."""
     d = classify_requests(requests).filter(F.col("duration_ms").isNotNull())
-    g = d.groupBy("instance", F.date_trunc("hour", "ts").alias("hour")).agg(
+    g = d.groupBy("instance", utc_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy).alias("_q"))
     return g.select("instance", "hour", "n", F.col("_q")[0].alias("p50_ms"),

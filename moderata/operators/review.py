@@ -7,13 +7,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moderata.functions.timefn import iso_utc, utc_trunc
 from moderata.operators.messages import CHAT_TOPICS, distinct_records
 from moderata.operators.ordered import bounded_broadcast, top_n
 from moderata.operators.quantiles import nearest_rank
 from moderata.sources.schemas import KEY, PREDICTION
 
 PREDICTION_COLUMNS = [f.name for f in PREDICTION.fields]
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def prediction_upsert(history: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def source_toxicity_hourly(history: DataFrame, source_map: DataFrame) -> DataFra
     """Per resolved source and scoring hour over current predictions: volume, toxic share,
     missing predictions and classifier latency."""
     cur = resolve_source(prediction_upsert(history), source_map)
-    return (cur.groupBy("source", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return (cur.groupBy("source", utc_trunc("hour", "timestamp").alias("hour")).agg(
                 F.count(F.lit(1)).alias("predictions"),
                 F.count_if(F.col("prediction_label") == "toxic").alias("toxic"),
                 F.count_if(F.col("prediction").isNull()).alias("null_predictions"),
@@ -99,14 +99,14 @@ def predictions_json(history: DataFrame) -> DataFrame:
     """id and one JSON object per stored prediction; nulls kept, non-ASCII unescaped."""
     return history.select("id", _json(
         "text", "partition", "topic", "prediction", "prediction_label", "processing_time_ms",
-        F.date_format("timestamp", ISO_UTC).alias("timestamp"), "batch_id").alias("json"))
+        iso_utc("timestamp").alias("timestamp"), "batch_id").alias("json"))
 
 
 def review_export(history: DataFrame, source_map: DataFrame, n: int = 200) -> DataFrame:
     """id and one JSON line in review form for each of the newest ``n`` predictions."""
     rows = review_rows(resolve_source(recent_predictions(history, n), source_map))
     return rows.select("id", _json(
-        F.date_format("timestamp", ISO_UTC).alias("timestamp"), "source", "partition", "text",
+        iso_utc("timestamp").alias("timestamp"), "source", "partition", "text",
         "prediction", "processing_time_ms", "batch_id").alias("line"))
 
 
@@ -133,7 +133,7 @@ def end_to_end_delay(history: DataFrame, records: DataFrame, source_map: DataFra
     logged = distinct_records(records.select(*KEY, F.col("timestamp").alias("_logged")))
     d = (cur.join(logged, KEY)
          .withColumn("delay_s", (F.unix_micros("timestamp") - F.unix_micros("_logged")) / F.lit(1e6))
-         .withColumn("hour", F.date_trunc("hour", "_logged")))
+         .withColumn("hour", utc_trunc("hour", "_logged")))
     d = resolve_source(d, source_map)
     stats = d.groupBy("source", "hour").agg(F.count(F.lit(1)).alias("scored"),
                                             F.max("delay_s").alias("max_s"))
@@ -149,7 +149,7 @@ def toxicity_drift(history: DataFrame, source_map: DataFrame, trailing_days: int
     to flag a source whose mix changes suddenly. The trailing window runs over one row per
     source and day, so its size is bounded by time."""
     cur = resolve_source(prediction_upsert(history), source_map)
-    daily = cur.groupBy("source", F.date_trunc("day", "timestamp").alias("day")).agg(
+    daily = cur.groupBy("source", utc_trunc("day", "timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(F.col("prediction_label") == "toxic").alias("toxic"))
     day_no = F.floor(F.unix_seconds("day") / 86400)

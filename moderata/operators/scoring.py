@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moderata.functions.text import cut
+from moderata.functions.timefn import utc_micros
 from moderata.sources.schemas import KEY
 
 OK, BLANK, EXHAUSTED, ERROR = "ok", "blank", "exhausted", "error"
@@ -342,6 +343,7 @@ def batch_outcomes(scored: DataFrame, batch_col: str = "batch_id") -> DataFrame:
 
 
 def batch_by_time(ts: Column, origin: str, width_s: int = 10) -> Column:
-    """Stand-in micro-batch number: whole ``width_s`` periods since ``origin`` (UTC)."""
-    micros = F.unix_micros(ts) - F.unix_micros(F.to_timestamp(F.lit(origin)))
+    """Stand-in micro-batch number: whole ``width_s`` periods since ``origin``, a UTC wall-clock
+    time such as '2025-06-02 00:00:00'."""
+    micros = F.unix_micros(ts) - F.lit(utc_micros(origin))
     return F.floor(micros / F.lit(width_s * 1_000_000)).cast("long")

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderata.functions.timefn import utc_trunc
 from moderata.functions.text import is_blank
 from moderata.operators import scoring as S
 from moderata.operators.messages import decode_messages, distinct_records
@@ -90,7 +91,7 @@ def moderation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     scored = S.classify_with_retry(decoded.withColumn("is_blank", is_blank("text")), script_scorer(spark, root))
     d = recs.select(*KEY, "timestamp").join(scored.select(*KEY, "status", "prediction"), KEY, "left")
     st = F.col("status")
-    return (d.groupBy("topic", "partition", F.date_trunc("day", "timestamp").alias("day")).agg(
+    return (d.groupBy("topic", "partition", utc_trunc("day", "timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("landed"),
         F.count_if(st.isNotNull()).alias("decoded"),
         F.count_if(st == S.BLANK).alias("blank"),
@@ -103,7 +104,7 @@ def moderation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
 def scorer_attempt_stats_job(spark: SparkSession, root: str) -> DataFrame:
     d = scored_messages(spark, root).filter(F.col("status") != S.BLANK)
     st, att = F.col("status"), F.col("attempts")
-    return d.groupBy("topic", "partition", F.date_trunc("hour", "kafka_timestamp").alias("hour")).agg(
+    return d.groupBy("topic", "partition", utc_trunc("hour", "kafka_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if((st == S.OK) & (att == 1)).alias("first_try"),
         F.count_if((st == S.OK) & (att > 1)).alias("retried"),

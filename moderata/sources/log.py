@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderata.functions.timefn import utc_trunc
 from moderata.operators.ordered import running_sum
 from moderata.session import path_exists
 from moderata.sources.schemas import LOG_RECORD
@@ -102,7 +103,7 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
         msgs = msgs.join(F.broadcast(ends), ["topic", "partition"], "left")
     else:
         msgs = msgs.withColumn("_end", F.lit(None).cast("long"))
-    bucket = bucket if bucket is not None else F.date_trunc("day", F.col(order[0]))
+    bucket = bucket if bucket is not None else utc_trunc("day", F.col(order[0]))
     ranked = running_sum(msgs, ["topic", "partition"], list(order), F.lit(1).cast("long"),
                          bucket, "_rank")
     staged = (ranked.withColumn("offset", F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_rank"))
