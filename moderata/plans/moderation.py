@@ -36,18 +36,20 @@ def stored_predictions(scored: DataFrame, batch_id: Column | int | None,
 
 
 def write_outputs(spark: SparkSession, scored: DataFrame, out_root: str, batch_id: Column | int,
-                  scored_at: Column | None = None) -> None:
-    """Writes predictions, dead letters and tallies, each partitioned by batch_id with
-    dynamic overwrite, so writing a batch again replaces it instead of adding rows."""
+                  scored_at: Column | None = None, replace_all: bool = False) -> None:
+    """Writes predictions, dead letters and tallies, each partitioned by batch_id. By default
+    only the written batch's partition is replaced, so writing a batch again replaces it
+    instead of adding rows; ``replace_all`` replaces the whole tables (a full rebuild)."""
     bid = batch_id if isinstance(batch_id, Column) else F.lit(batch_id).cast("long")
     staged = scored.withColumn("batch_id", bid)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (stored_predictions(staged, None, scored_at).write.mode("overwrite")
-     .partitionBy("batch_id").parquet(f"{out_root}/predictions"))
-    (S.failed_messages(staged).withColumn("batch_id", bid).write.mode("overwrite")
-     .partitionBy("batch_id").parquet(f"{out_root}/dead_letters"))
-    (S.batch_outcomes(staged).write.mode("overwrite")
-     .partitionBy("batch_id").parquet(f"{out_root}/batch_outcomes"))
+    mode = "static" if replace_all else "dynamic"
+
+    def write(df: DataFrame, name: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy("batch_id").parquet(f"{out_root}/{name}"))
+    write(stored_predictions(staged, None, scored_at), "predictions")
+    write(S.failed_messages(staged).withColumn("batch_id", bid), "dead_letters")
+    write(S.batch_outcomes(staged), "batch_outcomes")
 
 
 def current_predictions(spark: SparkSession, out_root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from moderata.operators.model import (STYLE, features, fit_classifier, fit_vocab
                                       score_features, with_tokens)
 from moderata.plans import moderation as MOD
 from moderata.plans.log_jobs import chat_records
-from moderata.session import path_exists, work_dir
+from moderata.session import work_dir
 from moderata.sources.log import log_scan
 from moderata.sources.schemas import KEY
 from moderata.sources.tables import read_table
@@ -72,9 +72,9 @@ def prediction_sink_job(spark: SparkSession, root: str, batch_origin: str, batch
     preds = S.prediction_records(scored).select(*RECORD_COLUMNS)
     staged = work_dir(spark, "prediction_sink_staged")
     preds.write.parquet(staged)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for _ in range(2):
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("batch_id").parquet(out)
+        (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out))
     return spark.read.parquet(out)
 
 
@@ -87,7 +87,7 @@ def lexicon_scoring_job(spark: SparkSession, root: str, words=S.TEST_LEXICON) ->
 def moderation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     """Per chat topic partition and day: landed, decoded, blank, ok, exhausted, errors, toxic."""
     recs = distinct_records(chat_records(spark, root).select(*KEY, "timestamp", "value"))
-    decoded = decode_messages(recs.withColumn("key", F.lit(None).cast("binary"))).select(*KEY, "text")
+    decoded = decode_messages(recs).select(*KEY, "text")
     scored = S.classify_with_retry(decoded.withColumn("is_blank", is_blank("text")), script_scorer(spark, root))
     d = recs.select(*KEY, "timestamp").join(scored.select(*KEY, "status", "prediction"), KEY, "left")
     st = F.col("status")
@@ -156,10 +156,7 @@ def moderation_backfill_job(spark: SparkSession, root: str, topics: str = "s3-so
     staged = f"{out}/_scored"
     scored.write.mode("overwrite").parquet(staged)
     scored = spark.read.parquet(staged)
-    for sub in ("predictions", "dead_letters", "batch_outcomes"):
-        if path_exists(spark, f"{out}/{sub}"):
-            spark.read.parquet(f"{out}/{sub}").limit(0).write.mode("overwrite").parquet(f"{out}/{sub}")
-    MOD.write_outputs(spark, scored, out, 0)
+    MOD.write_outputs(spark, scored, out, 0, replace_all=True)
     return MOD.current_predictions(spark, out).select(*MOD.PREDICTION_COLUMNS)
 
 
