@@ -229,19 +229,19 @@ class HttpScorer:
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             call = factory()
-            names = [f.name for f in fields]
             for pdf in batches:
                 blanks = pdf["is_blank"] if has_blank else [False] * len(pdf)
-                rows = [{"status": BLANK, "attempts": 0, "code": None} if blank
+                rows = [{"status": BLANK, "attempts": 0} if blank
                         else call_with_retry(call, text, max_attempts, sleep)
                         for text, blank in zip(pdf["text"], blanks)]
-                res = pd.DataFrame(rows).reindex(columns=names)
-                out = pd.concat([pdf.drop(columns=[c for c in names if c in pdf.columns])
-                                 .reset_index(drop=True), res], axis=1)
-                for c in ("attempts", "prediction", "code"):
-                    if c in out.columns:
-                        out[c] = out[c].astype("Int32")
-                out["processing_time_ms"] = out["processing_time_ms"].astype("float64")
+                out = pdf.drop(columns=[f.name for f in fields if f.name in pdf.columns]).reset_index(drop=True)
+                for f in fields:
+                    values = [r.get(f.name) for r in rows]
+                    if isinstance(f.dataType, T.StringType):
+                        out[f.name] = pd.Series(values, dtype=object)
+                    else:
+                        # Nullable numbers travel as float64; missing values become nulls.
+                        out[f.name] = pd.Series([float("nan") if v is None else v for v in values], dtype="float64")
                 yield out[[f.name for f in schema.fields]]
 
         src = df.repartition(self.partitions) if self.partitions else df

@@ -81,3 +81,32 @@ def test_log_volume_stream_bounds(spark, sf001, tmp_dir):
     exact = {(r.topic, r.partition, r.minute): r.records
              for r in log_volume_by_minute(read_table(spark, sf001, "message_log")).collect()}
     assert all(v <= exact[k] for k, v in got.items())
+
+
+def _fake_service():
+    """A made-up classifier for the test: texts whose length is a multiple of 3 fail their
+    first call with HTTP 500; the reply flags texts containing 'stupid'."""
+    calls = {}
+
+    def call(text):
+        n = calls.get(text, 0)
+        calls[text] = n + 1
+        if len(text) % 3 == 0 and n == 0:
+            return S.Reply(500)
+        return S.Reply(200, int("stupid" in text.lower()), float(len(text) % 97))
+    return call
+
+
+def test_moderation_stream_with_service_scorer_equals_batch(spark, data_dir, tmp_dir):
+    root = f"{data_dir}/sf0.001"
+    smap = read_table(spark, root, "source_map")
+    waits = []
+    scorer = S.HttpScorer(transport_factory=_fake_service, sleep=waits.append)
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    run_to_end(moderation_stream(spark, file_log_stream(spark, f"{root}/message_log.parquet", CHAT), scorer,
+                                 smap, out, ck, DRAIN))
+    got = MOD.current_predictions(spark, out).select(*KEY, "prediction", "processing_time_ms")
+    batch = MOD.score_records(log_scan(read_table(spark, root, "message_log"), CHAT), scorer, smap)
+    want = S.prediction_records(batch, 0).select(*KEY, "prediction", "processing_time_ms")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.filter(F.col("prediction") == 1).count() > 0
