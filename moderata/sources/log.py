@@ -70,6 +70,9 @@ def kafka_log_scan(spark: SparkSession, bootstrap_servers: str,
             .load().select(*LOG_COLUMNS))
 
 
+_COMMITS = "topic string, partition int, batch_id long"
+
+
 def _commits_path(log_path: str) -> str:
     return f"{log_path.rstrip('/')}/_publish_batches"
 
@@ -88,7 +91,7 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
     exists = path_exists(spark, log_path)
     msgs = messages
     if exists and path_exists(spark, _commits_path(log_path)):
-        done = (spark.read.parquet(_commits_path(log_path))
+        done = (spark.read.schema(_COMMITS).parquet(_commits_path(log_path))
                 .filter(F.col("batch_id") == batch_id).select("topic", "partition"))
         msgs = msgs.join(done, ["topic", "partition"], "left_anti")
     if exists:
@@ -98,7 +101,7 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
         wanted = F.lit(False)
         for topic, part in targets:
             wanted = wanted | ((F.col("topic") == topic) & (F.col("partition") == part))
-        ends = (spark.read.parquet(log_path).filter(wanted)
+        ends = (spark.read.schema(LOG_RECORD).parquet(log_path).filter(wanted)
                 .groupBy("topic", "partition").agg(F.max("offset").alias("_end")))
         msgs = msgs.join(F.broadcast(ends), ["topic", "partition"], "left")
     else:

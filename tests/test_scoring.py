@@ -127,3 +127,38 @@ def test_model_scorer_plugs_into_retry_contract(spark, sf001):
                                     "topic string, partition int, offset long, text string, is_blank boolean")
     got = {r.offset: (r.status, r.attempts) for r in ModelScorer(model).score(flagged).collect()}
     assert got == {1: ("ok", 1), 2: ("blank", 0)}
+
+
+def test_http_transport_request_and_errors(monkeypatch):
+    import io
+    import json as _json
+    import socket
+    import urllib.error
+    import urllib.request
+    seen = {}
+
+    class FakeResponse(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *a):
+            return False
+
+    def fake_urlopen(req, timeout=None):
+        seen.update(url=req.full_url, body=_json.loads(req.data), auth=req.get_header("Authorization"),
+                    timeout=timeout, method=req.get_method())
+        text = seen["body"]["text_raw"]
+        if text == "boom":
+            raise urllib.error.HTTPError(req.full_url, 503, "unavailable", {}, None)
+        if text == "slow":
+            raise socket.timeout("made-up timeout for the test")
+        if text == "down":
+            raise urllib.error.URLError(ConnectionRefusedError("made-up refusal for the test"))
+        return FakeResponse(b'{"prediction": 1, "processing_time_ms": 12.5}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    t = S.HttpTransport("http://scorer.example:8000/", token="secret-made-up-token")
+    assert t("  keep  spaces ") == S.Reply(200, 1, 12.5)
+    assert seen == {"url": "http://scorer.example:8000/forward", "body": {"text_raw": "  keep  spaces "},
+                    "auth": "Bearer secret-made-up-token", "timeout": 30.0, "method": "POST"}
+    assert t("boom").code == 503 and t("slow").code == S.CODE_TIMEOUT and t("down").code == S.CODE_CONNECTION

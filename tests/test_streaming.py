@@ -110,3 +110,30 @@ def test_moderation_stream_with_service_scorer_equals_batch(spark, data_dir, tmp
     want = S.prediction_records(batch, 0).select(*KEY, "prediction", "processing_time_ms")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.filter(F.col("prediction") == 1).count() > 0
+
+
+def test_paced_ingest_restart_publishes_each_file_once(spark, tmp_dir):
+    from moderata.plans.ingest_jobs import csv_ingest
+    from moderata.sources.csv_exports import csv_rows
+    from moderata.streaming.ingest import paced_ingest_stream
+    from tests.test_ingest import FILES
+
+    def land(root, keys):
+        for key in keys:
+            path = os.path.join(root, key)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write(FILES[key])
+    csv_root, work = f"{tmp_dir}/csv", f"{tmp_dir}/work"
+    land(csv_root, ["a/one.csv", "b/wrong.csv"])
+    run_to_end(paced_ingest_stream(spark, csv_root, f"{work}/log", work, f"{work}/ck", 1, DRAIN))
+    first = spark.read.parquet(f"{work}/published").count()
+    land(csv_root, ["a/two.csv", "b/empty.csv"])
+    run_to_end(paced_ingest_stream(spark, csv_root, f"{work}/log", work, f"{work}/ck", 1, DRAIN))
+    got = spark.read.parquet(f"{work}/published").select("offset", "object_key", "row_number", "text")
+    want = csv_ingest(spark, csv_rows(spark, csv_root), f"{tmp_dir}/batch_log", 0, f"{tmp_dir}/batch_work") \
+        .select("offset", "object_key", "row_number", "text")
+    assert 0 < first < got.count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    log = spark.read.parquet(f"{work}/log")
+    assert log.count() == log.select("offset").distinct().count() == got.count()
