@@ -15,6 +15,10 @@ from moderata.sources.schemas import KEY
 
 PREDICTION_COLUMNS = ["topic", "partition", "offset", "source", "text", "text_length", "prediction",
                       "prediction_label", "processing_time_ms", "timestamp", "batch_id"]
+# Schema of the stored prediction table (batch_id is its partition column).
+PREDICTION_TABLE = ("topic string, partition int, offset bigint, source string, text string, text_length int, "
+                    "prediction int, prediction_label string, processing_time_ms double, timestamp timestamp, "
+                    "batch_id bigint")
 
 
 def flagged_messages(records: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_root: str, batch_i
 
 def current_predictions(spark: SparkSession, out_root: str) -> DataFrame:
     """Stored predictions, one per record: the earliest batch that stored it."""
-    d = spark.read.parquet(f"{out_root}/predictions")
+    d = spark.read.schema(PREDICTION_TABLE).parquet(f"{out_root}/predictions")
     best = d.groupBy(*KEY).agg(F.min(F.struct("batch_id", *[c for c in PREDICTION_COLUMNS
                                                               if c not in (*KEY, "batch_id")])).alias("_b"))
     return best.select(*KEY, *[F.col(f"_b.{c}").alias(c) for c in PREDICTION_COLUMNS if c not in KEY])

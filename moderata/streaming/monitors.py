@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moderata.operators.ordered import top_n
@@ -72,7 +73,8 @@ def recent_stream(spark: SparkSession, predictions: DataFrame, out: str, checkpo
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch
         if path_exists(spark, out):
-            prev = spark.read.parquet(out).filter(F.col("version") < batch_id)
+            stored = T.StructType([*batch.schema.fields, T.StructField("version", T.LongType())])
+            prev = spark.read.schema(stored).parquet(out).filter(F.col("version") < batch_id)
             last = prev.agg(F.max("version")).first()[0]
             if last is not None:
                 rows = rows.unionByName(prev.filter(F.col("version") == last).drop("version"))

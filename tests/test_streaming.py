@@ -137,3 +137,23 @@ def test_paced_ingest_restart_publishes_each_file_once(spark, tmp_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     log = spark.read.parquet(f"{work}/log")
     assert log.count() == log.select("offset").distinct().count() == got.count()
+
+
+def test_streams_tolerate_batches_without_results(spark, sf001, tmp_dir):
+    """A log slice with no chat records, then the real log: the stores stay readable."""
+    logdir = f"{tmp_dir}/log"
+    beats = read_table(spark, sf001, "message_log").filter(F.col("topic") == "ops-heartbeat")
+    beats.coalesce(1).write.parquet(f"{logdir}/tmp0")
+    os.rename(f"{logdir}/tmp0", f"{logdir}/p0")
+    scorer = S.ReplyScriptScorer(read_table(spark, sf001, "reply_scripts"))
+    smap = read_table(spark, sf001, "source_map")
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+
+    def run():
+        s = spark.readStream.schema(LOG_RECORD).option("recursiveFileLookup", "true").parquet(logdir)
+        run_to_end(moderation_stream(spark, log_scan(s, CHAT), scorer, smap, out, ck, DRAIN))
+    run()
+    assert MOD.current_predictions(spark, out).count() == 0
+    _land_part(spark, sf001, logdir, 1)
+    run()
+    assert MOD.current_predictions(spark, out).count() > 0
