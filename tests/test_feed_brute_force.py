@@ -73,3 +73,26 @@ def test_dedup_and_ingest_match_python(spark, data_dir, scale):
         order = [(_us(r.fetched_at), r.feed, r.pos) for r in rows]
         assert order == sorted(order)
         assert all(json.loads(bytes(r.value).decode("utf-8")) == {"text": r.text} for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_payload_check_matches_python(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    want = {}
+    for feed, us, payload in _polls(root):
+        if payload is None:
+            status, n = "null", None
+        else:
+            try:
+                obj, _ = json.JSONDecoder().raw_decode(payload.lstrip(" \t\r\n"))
+            except ValueError:
+                obj = ValueError
+            if obj is ValueError:
+                status, n = "invalid_json", None
+            else:
+                data = obj.get("data") if isinstance(obj, dict) else None
+                kids = data.get("children") if isinstance(data, dict) else None
+                status, n = ("ok", len(kids)) if isinstance(kids, list) else ("no_children", None)
+        want[(feed, us)] = (status, n)
+    got = {(r.feed, _us(r.fetched_at)): (r.status, r.children) for r in IJ.listing_payload_check_job(spark, root).collect()}
+    assert got == want

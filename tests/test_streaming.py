@@ -157,3 +157,12 @@ def test_streams_tolerate_batches_without_results(spark, sf001, tmp_dir):
     _land_part(spark, sf001, logdir, 1)
     run()
     assert MOD.current_predictions(spark, out).count() > 0
+
+
+def test_log_stream_delivers_each_landed_row_once(spark, sf001):
+    from moderata.plans import log_jobs as LJ
+    from moderata.plans import stream_jobs as STJ
+    cols = ["topic", "partition", "offset", "timestamp", "timestampType"]
+    got = sorted(map(tuple, STJ.log_stream_job(spark, sf001).select(*cols).collect()))
+    want = sorted(map(tuple, LJ.log_scan_job(spark, sf001).select(*cols).collect()))
+    assert got == want
