@@ -174,3 +174,20 @@ SELECT {_SERIES}, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY {_SERIES} ORDER BY ts DESC, value DESC) AS rn FROM d)
 WHERE rn = 1
 """
+
+INSTANCE_LIFETIMES_SQL = """
+WITH span AS (SELECT instance, min(ts) AS first_ts, max(ts) AS last_ts FROM metric_samples GROUP BY instance),
+s AS (SELECT instance, ts, max(value) AS value FROM metric_samples
+      WHERE metric = 'http_requests_total' AND handler = '/forward' AND method = 'POST' AND status = '2xx'
+      GROUP BY instance, ts),
+l AS (SELECT *, lag(value) OVER (PARTITION BY instance ORDER BY ts) AS prev,
+             lag(ts) OVER (PARTITION BY instance ORDER BY ts) AS prev_ts FROM s),
+g AS (SELECT instance,
+             count(*) FILTER (WHERE value < prev) AS restarts,
+             coalesce(sum(CASE WHEN (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 > 22.5
+                               THEN round((epoch_us(ts) - epoch_us(prev_ts)) / 15000000.0) - 1 END), 0) AS missed,
+             arg_max(value, ts) - arg_min(value, ts) + coalesce(sum(prev) FILTER (WHERE value < prev), 0) AS requests
+      FROM l GROUP BY instance)
+SELECT span.instance, first_ts, last_ts, restarts, CAST(missed AS BIGINT) AS missed_scrapes, requests
+FROM span LEFT JOIN g ON span.instance = g.instance
+"""

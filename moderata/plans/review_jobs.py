@@ -160,3 +160,58 @@ def toxicity_drift_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scorer_latency_by_length_job(spark: SparkSession, root: str) -> DataFrame:
     return R.scorer_latency_by_length(_hist(spark, root))
+
+END_TO_END_DELAY_SQL = f"""
+WITH u AS ({_UPSERT}),
+m AS ({_MAPPED}),
+l AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS logged FROM message_log),
+d AS (SELECT coalesce(u.source, m.mapped, u.topic) AS source,
+             make_timestamp(CAST(floor(epoch_us(l.logged) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+             (epoch_us(u."timestamp") - epoch_us(l.logged)) / 1000000.0 AS delay_s
+      FROM u JOIN l ON u.topic = l.topic AND u."partition" = l."partition" AND u."offset" = l."offset"
+      LEFT JOIN m ON u.topic = m.topic AND u."partition" = m."partition"),
+k AS (SELECT *, count(*) OVER (PARTITION BY source, hour ORDER BY delay_s
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_or_below,
+             count(*) OVER (PARTITION BY source, hour) AS n
+      FROM d)
+SELECT source, hour, count(*) AS scored,
+       min(delay_s) FILTER (WHERE at_or_below >= 0.5 * n) AS p50_s,
+       min(delay_s) FILTER (WHERE at_or_below >= 0.95 * n) AS p95_s,
+       max(delay_s) AS max_s
+FROM k GROUP BY source, hour
+"""
+
+SCORER_LATENCY_BY_LENGTH_SQL = f"""
+WITH u AS ({_UPSERT}),
+b AS (SELECT CASE WHEN text_length IS NULL THEN NULL
+                  WHEN text_length >= 10000 THEN '10000+' WHEN text_length >= 2000 THEN '2000-9999'
+                  WHEN text_length >= 500 THEN '500-1999' WHEN text_length >= 100 THEN '100-499'
+                  ELSE '<100' END AS length_band, processing_time_ms FROM u),
+k AS (SELECT *, count(processing_time_ms) OVER (PARTITION BY length_band ORDER BY processing_time_ms
+                                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_or_below,
+             count(processing_time_ms) OVER (PARTITION BY length_band) AS n
+      FROM b)
+SELECT length_band, count(*) AS predictions, avg(processing_time_ms) AS mean_ms,
+       min(processing_time_ms) FILTER (WHERE at_or_below >= 0.5 * n) AS p50_ms,
+       min(processing_time_ms) FILTER (WHERE at_or_below >= 0.95 * n) AS p95_ms,
+       max(processing_time_ms) AS max_ms
+FROM k GROUP BY length_band
+"""
+
+TOXICITY_DRIFT_SQL = f"""
+WITH u AS ({_UPSERT}),
+m AS ({_MAPPED}),
+s AS (SELECT coalesce(u.source, m.mapped, u.topic) AS source,
+             CAST(floor(epoch_us(u."timestamp") / 86400000000) AS BIGINT) AS day_no, u.prediction_label
+      FROM u LEFT JOIN m ON u.topic = m.topic AND u."partition" = m."partition"),
+d AS (SELECT source, day_no, count(*) AS predictions, count(*) FILTER (WHERE prediction_label = 'toxic') AS toxic
+      FROM s GROUP BY source, day_no),
+w AS (SELECT *, sum(toxic) OVER (PARTITION BY source ORDER BY day_no RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING) AS t7,
+             sum(predictions) OVER (PARTITION BY source ORDER BY day_no RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING) AS n7
+      FROM d)
+SELECT source, make_timestamp(day_no * 86400000000) AS day, predictions, toxic,
+       CAST(toxic AS DOUBLE) / predictions AS toxic_share,
+       CAST(t7 AS DOUBLE) / n7 AS trailing_share,
+       CAST(toxic AS DOUBLE) / predictions - CAST(t7 AS DOUBLE) / n7 AS drift
+FROM w
+"""
