@@ -191,3 +191,56 @@ g AS (SELECT instance,
 SELECT span.instance, first_ts, last_ts, restarts, CAST(missed AS BIGINT) AS missed_scrapes, requests
 FROM span LEFT JOIN g ON span.instance = g.instance
 """
+
+
+def _range_delta_sql(metric: str, window_s: int) -> str:
+    """Reference SQL for the extrapolated, reset-corrected increase of every classify series of
+    ``metric`` over (t - window, t] at each whole minute t of the table's time span."""
+    w = window_s * 1_000_000
+    keys = "instance, handler, method, status, le"
+    return f"""
+WITH s AS (SELECT {keys}, epoch_us(ts) AS us, max(value) AS v FROM metric_samples
+           WHERE metric = '{metric}' AND handler = '/forward' GROUP BY {keys}, epoch_us(ts)),
+p AS (SELECT *, lag(v) OVER (PARTITION BY {keys} ORDER BY us) AS pv FROM s),
+c AS (SELECT *, v + sum(CASE WHEN v < pv THEN pv ELSE 0 END) OVER (PARTITION BY {keys} ORDER BY us
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS corr FROM p),
+b AS (SELECT min(epoch_us(ts)) AS lo, max(epoch_us(ts)) AS hi FROM metric_samples),
+t AS (SELECT unnest(generate_series(CAST(ceil(lo / 60000000.0) AS BIGINT) * 60000000, hi, 60000000)) AS t FROM b),
+g AS (SELECT t.t, {keys}, count(*) AS n, arg_min(c.corr, c.us) AS c0, arg_max(c.corr, c.us) AS c1,
+             arg_min(c.v, c.us) AS v0, min(c.us) AS u0, max(c.us) AS u1
+      FROM t JOIN c ON c.us > t.t - {w} AND c.us <= t.t
+      GROUP BY t.t, {keys} HAVING count(*) >= 2),
+x AS (SELECT *, c1 - c0 AS raw, (u1 - u0) / 1e6 AS sp, (u1 - u0) / 1e6 / (n - 1) AS a,
+             (u0 - (t - {w})) / 1e6 AS ds0, (t - u1) / 1e6 AS de FROM g),
+y AS (SELECT *, CASE WHEN raw > 0 AND v0 >= 0 THEN least(ds0, sp * v0 / raw) ELSE ds0 END AS ds FROM x)
+SELECT make_timestamp(t) AS t, {keys},
+       raw * (sp + CASE WHEN ds < 1.1 * a THEN ds ELSE a / 2 END + CASE WHEN de < 1.1 * a THEN de ELSE a / 2 END) / sp
+         AS delta
+FROM y"""
+
+
+REQUEST_RATE_SQL = f"""
+SELECT t, instance, handler, method, status, delta / 60 AS rate
+FROM ({_range_delta_sql("http_requests_total", 60)})
+"""
+
+STATUS_BREAKDOWN_SQL = f"""
+WITH d AS ({_range_delta_sql("http_requests_total", 3600)})
+SELECT t, instance, method, status, delta AS increase,
+       CASE WHEN sum(delta) OVER (PARTITION BY t) != 0 THEN delta / sum(delta) OVER (PARTITION BY t) END AS share
+FROM d
+"""
+
+AVG_LATENCY_SQL = f"""
+WITH s AS ({_range_delta_sql("http_request_duration_seconds_sum", 300)}),
+c AS ({_range_delta_sql("http_request_duration_seconds_count", 300)})
+SELECT s.t, s.instance, s.handler, s.method, CASE WHEN c.delta != 0 THEN s.delta / c.delta END AS avg_latency_s
+FROM s JOIN c ON s.t = c.t AND s.instance = c.instance AND s.handler = c.handler AND s.method = c.method
+              AND s.status IS NOT DISTINCT FROM c.status AND s.le IS NOT DISTINCT FROM c.le
+"""
+
+LATENCY_BAND_SQL = f"""
+SELECT *, CASE WHEN avg_latency_s IS NULL THEN NULL WHEN avg_latency_s >= 1 THEN 'red'
+               WHEN avg_latency_s >= 0.5 THEN 'yellow' ELSE 'green' END AS band
+FROM ({AVG_LATENCY_SQL})
+"""
