@@ -193,14 +193,14 @@ FROM span LEFT JOIN g ON span.instance = g.instance
 """
 
 
-def _range_delta_sql(metric: str, window_s: int) -> str:
+def _range_delta_sql(metric: str, window_s: int, where: str = "TRUE") -> str:
     """Reference SQL for the extrapolated, reset-corrected increase of every classify series of
     ``metric`` over (t - window, t] at each whole minute t of the table's time span."""
     w = window_s * 1_000_000
     keys = "instance, handler, method, status, le"
     return f"""
 WITH s AS (SELECT {keys}, epoch_us(ts) AS us, max(value) AS v FROM metric_samples
-           WHERE metric = '{metric}' AND handler = '/forward' GROUP BY {keys}, epoch_us(ts)),
+           WHERE metric = '{metric}' AND handler = '/forward' AND {where} GROUP BY {keys}, epoch_us(ts)),
 p AS (SELECT *, lag(v) OVER (PARTITION BY {keys} ORDER BY us) AS pv FROM s),
 c AS (SELECT *, v + sum(CASE WHEN v < pv THEN pv ELSE 0 END) OVER (PARTITION BY {keys} ORDER BY us
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS corr FROM p),
@@ -244,3 +244,37 @@ SELECT *, CASE WHEN avg_latency_s IS NULL THEN NULL WHEN avg_latency_s >= 1 THEN
                WHEN avg_latency_s >= 0.5 THEN 'yellow' ELSE 'green' END AS band
 FROM ({AVG_LATENCY_SQL})
 """
+
+_BUCKET_KEY = "t, instance, handler, method"
+
+LATENCY_HEATMAP_SQL = f"""
+WITH d AS ({_range_delta_sql("http_request_duration_seconds_bucket", 300, "le IS NOT NULL")})
+SELECT t, instance, handler, method, le,
+       delta / 300 - coalesce(lag(delta / 300) OVER (PARTITION BY {_BUCKET_KEY} ORDER BY le, status NULLS FIRST), 0)
+         AS rate
+FROM d
+"""
+
+
+def _quantile_sql(q: float) -> str:
+    rank = f"({q} * total)"
+    value = (f"CASE WHEN le = 'Infinity'::DOUBLE THEN lower_le "
+             f"ELSE coalesce(lower_le, 0) + (le - coalesce(lower_le, 0)) * ({rank} - coalesce(below, 0)) "
+             f"/ (cm - coalesce(below, 0)) END")
+    return (f"CASE WHEN max(total) IS NULL OR max(total) = 0 THEN NULL "
+            f"ELSE arg_min({value}, rn) FILTER (WHERE cm >= {rank}) END")
+
+
+LATENCY_QUANTILES_SQL = f"""
+WITH d AS ({_range_delta_sql("http_request_duration_seconds_bucket", 300, "le IS NOT NULL")}),
+r AS (SELECT *, max(delta) OVER (PARTITION BY {_BUCKET_KEY} ORDER BY le, status NULLS FIRST, delta
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cm,
+             row_number() OVER (PARTITION BY {_BUCKET_KEY} ORDER BY le, status NULLS FIRST, delta) AS rn FROM d),
+r2 AS (SELECT *, lag(le) OVER (PARTITION BY {_BUCKET_KEY} ORDER BY rn) AS lower_le,
+              lag(cm) OVER (PARTITION BY {_BUCKET_KEY} ORDER BY rn) AS below,
+              CASE WHEN max(le) OVER (PARTITION BY {_BUCKET_KEY}) = 'Infinity'::DOUBLE
+                   THEN max(cm) OVER (PARTITION BY {_BUCKET_KEY}) END AS total
+       FROM r)
+SELECT {_BUCKET_KEY}, {_quantile_sql(0.5)} AS p50, {_quantile_sql(0.95)} AS p95, {_quantile_sql(0.99)} AS p99
+FROM r2 GROUP BY {_BUCKET_KEY}
+"""

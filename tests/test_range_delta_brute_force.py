@@ -83,6 +83,8 @@ def _bucket_deltas(root):
     """{(t, instance, handler, method): [(le, delta)]} of the classify latency buckets (w = 300 s)."""
     out = {}
     for (t, i, h, me, le), v in _python_deltas(root, 300, "http_request_duration_seconds_bucket").items():
+        if le is None:
+            continue
         out.setdefault((t, i, h, me), []).append((le, v))
     return {k: sorted(v) for k, v in out.items()}
 

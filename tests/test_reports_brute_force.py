@@ -120,7 +120,7 @@ def test_histogram_consistency(spark, sf001):
            for r in MJ.histogram_consistency_job(spark, sf001).collect()}
     assert set(got) == set(g)
     for k, v in g.items():
-        b = sorted((le, val) for m, le, val in v if m.endswith("_bucket"))
+        b = sorted((le, val) for m, le, val in v if m.endswith("_bucket") and le is not None)
         inf = [val for le, val in b if le == float("inf")]
         cnt = [val for m, le, val in v if m.endswith("_count")]
         mono = all(b2[1] >= b1[1] for b1, b2 in zip(b, b[1:]))
