@@ -278,3 +278,25 @@ r2 AS (SELECT *, lag(le) OVER (PARTITION BY {_BUCKET_KEY} ORDER BY rn) AS lower_
 SELECT {_BUCKET_KEY}, {_quantile_sql(0.5)} AS p50, {_quantile_sql(0.95)} AS p95, {_quantile_sql(0.99)} AS p99
 FROM r2 GROUP BY {_BUCKET_KEY}
 """
+
+HISTOGRAM_CONSISTENCY_SQL = """
+WITH h AS (SELECT DISTINCT metric, instance, handler, method, status, le, ts, value FROM metric_samples
+           WHERE starts_with(metric, 'http_request_duration_seconds')),
+k AS (SELECT DISTINCT instance, handler, method, ts FROM h),
+b AS (SELECT instance, handler, method, ts, le, value,
+             lag(value) OVER (PARTITION BY instance, handler, method, ts ORDER BY le, value) AS pv
+      FROM h WHERE metric = 'http_request_duration_seconds_bucket' AND le IS NOT NULL),
+bs AS (SELECT instance, handler, method, ts, count(DISTINCT le) AS buckets,
+              bool_and(pv IS NULL OR value >= pv) AS monotone,
+              max(value) FILTER (WHERE le = 'Infinity'::DOUBLE) AS inf
+       FROM b GROUP BY instance, handler, method, ts),
+o AS (SELECT instance, handler, method, ts,
+             max(value) FILTER (WHERE metric = 'http_request_duration_seconds_count') AS cnt,
+             bool_or(metric = 'http_request_duration_seconds_sum') AS has_sum
+      FROM h GROUP BY instance, handler, method, ts)
+SELECT k.instance, k.handler, k.method, k.ts, CAST(coalesce(bs.buckets, 0) AS INTEGER) AS buckets,
+       coalesce(bs.monotone, true) AS monotone, bs.inf = o.cnt AS inf_equals_count, o.has_sum
+FROM k
+LEFT JOIN bs ON k.instance = bs.instance AND k.handler = bs.handler AND k.method = bs.method AND k.ts = bs.ts
+JOIN o ON k.instance = o.instance AND k.handler = o.handler AND k.method = o.method AND k.ts = o.ts
+"""
