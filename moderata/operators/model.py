@@ -3,16 +3,16 @@
 Features are the presence of vocabulary words (runs of letters and digits, lower-cased,
 kept only when they occur in at least ``min_df`` training documents, so one-off words
 cannot carry the model) plus two style signals of shouting: the share of upper-case
-letters and the density of exclamation marks. A class-weighted logistic regression turns
-them into a score. The vocabulary is counted in one distributed pass and capped at
-``vocab_size`` words; fitting and scoring are Spark ML stages, and the fitted pipeline is
-saved so a scoring job can load it.
+letters and the density of exclamation marks. A multinomial naive Bayes model turns them
+into a score; it is fitted in one aggregation pass. The vocabulary is counted in one
+distributed pass and capped at ``vocab_size`` words; fitting and scoring are Spark ML
+stages, and the fitted pipeline is saved so a scoring job can load it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -57,20 +57,14 @@ def features(vocab: CountVectorizerModel, tokens: DataFrame) -> DataFrame:
     return assembler().transform(vocab.transform(tokens))
 
 
-def fit_classifier(d: DataFrame, label: str = "label", reg: float = 0.01, max_iter: int = 20) -> LogisticRegressionModel:
-    """Fits on ``_features`` and a 0/1 ``label`` (rows without a label are left out); both
-    classes get equal total weight."""
-    d = d.filter(F.col(label).isNotNull()).select("_features", F.col(label).cast("double").alias("label")).persist()
-    share = d.agg(F.avg("label")).first()[0] or 0.5
-    w = F.when(F.col("label") == 1, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1 - share, 1e-9)))
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_weight",
-                            regParam=reg, standardization=False, maxIter=max_iter)
-    model = lr.fit(d.withColumn("_weight", w))
-    d.unpersist()
-    return model
+def fit_classifier(d: DataFrame, label: str = "label", smoothing: float = 1.0) -> NaiveBayesModel:
+    """Fits on ``_features`` (non-negative) and a 0/1 ``label``; rows without a label are left out."""
+    d = d.filter(F.col(label).isNotNull()).select("_features", F.col(label).cast("double").alias("label"))
+    return NaiveBayes(featuresCol="_features", labelCol="label", modelType="multinomial",
+                      smoothing=smoothing).fit(d)
 
 
-def pipeline(vocab: CountVectorizerModel, classifier: LogisticRegressionModel) -> PipelineModel:
+def pipeline(vocab: CountVectorizerModel, classifier: NaiveBayesModel) -> PipelineModel:
     """The whole text-to-score pipeline (apply ``with_style`` before it)."""
     return PipelineModel(stages=[tokenizer(), vocab, assembler(), classifier])
 
@@ -89,7 +83,7 @@ def score_texts(model: PipelineModel, docs: DataFrame, key: str = "doc_id", thre
     return _scores(model.transform(with_style(docs.select(key, "text"))), key, threshold)
 
 
-def score_features(classifier: LogisticRegressionModel, feats: DataFrame, key: str = "doc_id",
+def score_features(classifier: NaiveBayesModel, feats: DataFrame, key: str = "doc_id",
                    threshold: float = 0.5) -> DataFrame:
     """The same for rows already carrying ``_features``."""
     return _scores(classifier.transform(feats), key, threshold)
