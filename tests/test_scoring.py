@@ -162,3 +162,20 @@ def test_http_transport_request_and_errors(monkeypatch):
     assert seen == {"url": "http://scorer.example:8000/forward", "body": {"text_raw": "  keep  spaces "},
                     "auth": "Bearer secret-made-up-token", "timeout": 30.0, "method": "POST"}
     assert t("boom").code == 503 and t("slow").code == S.CODE_TIMEOUT and t("down").code == S.CODE_CONNECTION
+
+
+def test_learned_scorer_held_out_accuracy(spark, sf001, tmp_dir):
+    from pyspark.ml import PipelineModel
+
+    from moderata.plans import scoring_jobs as SJ
+    out = SJ.learned_toxicity_scoring_job(spark, sf001, model_path=f"{tmp_dir}/model")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    assert out.count() == docs.count() == out.select("doc_id").distinct().count()
+    assert out.filter((F.col("score") < 0) | (F.col("score") > 1) | ~F.col("prediction").isin(0, 1)).count() == 0
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    held = out.join(labels, "doc_id").filter(F.col("doc_id") % 5 == 0).collect()
+    accuracy = sum(r.prediction == r.toxic for r in held) / len(held)
+    toxic = [r for r in held if r.toxic == 1]
+    recall = sum(r.prediction == 1 for r in toxic) / len(toxic)
+    assert accuracy >= 0.92 and recall >= 0.5
+    assert PipelineModel.load(f"{tmp_dir}/model")
