@@ -132,3 +132,11 @@ def reset_corrected(df: DataFrame, keys: Sequence[str], order: str, value: str,
     return (d.withColumn(f"prev_{value}", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag")))
              .withColumn(out, F.col(value) + F.col("_before") + F.col("_adj_first") + F.col("_run_in"))
              .drop(_SK, _BK, "_rn", "_lag", "_adj_in", "_run_in", "_carry", "_adj_first", "_before"))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Before CPU-heavy per-row work (tokenising, JSON parsing, regular expressions): an input
+    read as fewer partitions than the cluster has task slots is spread over all of them.
+    Inputs that are already wide enough are returned as they are, with no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

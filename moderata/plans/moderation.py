@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moderata.functions.text import cut
 from moderata.operators import messages as M
 from moderata.operators import scoring as S
-from moderata.operators.ordered import top_n
+from moderata.operators.ordered import spread_for_cpu, top_n
 from moderata.sources.schemas import KEY
 
 PREDICTION_COLUMNS = ["topic", "partition", "offset", "source", "text", "text_length", "prediction",
@@ -71,7 +71,7 @@ def recent_moderation(records: DataFrame, source_map: DataFrame, scorer, n: int
     those ``n`` rows are scored: the score does not decide which rows are newest. Landed
     copies share a rank and collapse after the limit.
     """
-    flagged = M.flag_blank(M.decode_messages(records)).filter(~F.col("is_blank"))
+    flagged = M.flag_blank(M.decode_messages(spread_for_cpu(records))).filter(~F.col("is_blank"))
     newest = top_n(flagged, n, [F.col("kafka_timestamp").desc(), F.col("topic"), F.col("partition"),
                                 F.col("offset")], dedupe=KEY)
     scored = M.attribute_source(scorer.score(newest), source_map)

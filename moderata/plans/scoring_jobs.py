@@ -12,6 +12,7 @@ from moderata.operators import scoring as S
 from moderata.operators.messages import decode_messages, distinct_records
 from moderata.operators.model import (STYLE, features, fit_classifier, fit_vocabulary, pipeline,
                                       score_features, with_tokens)
+from moderata.operators.ordered import spread_for_cpu
 from moderata.plans import moderation as MOD
 from moderata.plans.log_jobs import chat_records
 from moderata.session import work_dir
@@ -164,7 +165,7 @@ def learned_toxicity_scoring_job(spark: SparkSession, root: str, model_path: str
     """Fits the learned scorer on labelled documents whose doc_id % 5 != 0 (the rest are held
     out), saves it for the scoring job, and scores every document. Tokens are computed once
     for all documents and shared by fitting and scoring."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = spread_for_cpu(read_table(spark, root, "documents").select("doc_id", "text"))
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
     toks = with_tokens(docs).select("doc_id", "_tokens", *STYLE).persist()
     train = toks.join(labels, "doc_id").filter((F.col("doc_id") % 5 != 0) & F.col("toxic").isNotNull())
