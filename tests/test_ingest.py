@@ -78,6 +78,7 @@ def _listing(children):
 
 
 def test_listing_comments_and_payload_check(spark):
+    # Made-up poll replies: a listing, an error reply, a null and a truncated payload.
     kids = [{"kind": "t1", "data": {"id": "a", "body": " hi "}}, {"kind": "more", "data": {"id": "m"}},
             {"kind": "t1", "data": {"id": "n", "body": 5}}]
     rows = [("f", 1, _listing(kids)), ("f", 2, '{"error": 500}'), ("f", 3, None), ("f", 4, '{"data": {"child'),

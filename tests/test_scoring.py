@@ -157,6 +157,7 @@ def test_http_transport_request_and_errors(monkeypatch):
         return FakeResponse(b'{"prediction": 1, "processing_time_ms": 12.5}')
 
     monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # The address and token are made up for the test; no request leaves the process.
     t = S.HttpTransport("http://scorer.example:8000/", token="secret-made-up-token")
     assert t("  keep  spaces ") == S.Reply(200, 1, 12.5)
     assert seen == {"url": "http://scorer.example:8000/forward", "body": {"text_raw": "  keep  spaces "},

@@ -36,6 +36,7 @@ def _log(spark, values):
 
 
 def test_decode_rules(spark):
+    # Made-up log values, several deliberately malformed.
     values = ['{"text":"привет"}', '{"text":""}', '{"text":12}', '{"text":{"a": 1}}', '{"text":"a","text":"b"}',
               '{"text":null}', '{"Text":"x"}', '{"text":"a"', '[{"text":"a"}]', None, '{"text":"x"} tail',
               '{"text":" \\u043f "}']
@@ -44,6 +45,7 @@ def test_decode_rules(spark):
 
 
 def test_failure_reasons(spark):
+    # Made-up log values, deliberately broken in each way a value can fail.
     values = [None, "garbage", '{"text":"a"', "[1]", '"s"', '{"Text":"x"}', '{"text":null}', '{"text":"ok"}']
     got = {r.offset: r.reason for r in decode_failures(_log(spark, values)).collect()}
     assert got == {0: "null_value", 1: "invalid_json", 2: "invalid_json", 3: "not_object", 4: "not_object",
