@@ -138,5 +138,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Before CPU-heavy per-row work (tokenising, JSON parsing, regular expressions): an input
     read as fewer partitions than the cluster has task slots is spread over all of them.
     Inputs that are already wide enough are returned as they are, with no shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the input's layout.
+        return df
+    return df.repartition(slots) if parts < slots else df
