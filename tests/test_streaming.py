@@ -166,3 +166,15 @@ def test_log_stream_delivers_each_landed_row_once(spark, sf001):
     got = sorted(map(tuple, STJ.log_stream_job(spark, sf001).select(*cols).collect()))
     want = sorted(map(tuple, LJ.log_scan_job(spark, sf001).select(*cols).collect()))
     assert got == want
+
+
+def test_comment_dedup_within_window_forwards_a_text_at_most_once_per_hour(spark, sf001):
+    from moderata.plans import ingest_jobs as IJ
+    from moderata.plans import stream_jobs as STJ
+    rows = STJ.comment_dedup_within_window_job(spark, sf001).collect()
+    seen = {}
+    for r in sorted(rows, key=lambda r: r.fetched_at):
+        last = seen.get(r.text)
+        assert last is None or (r.fetched_at - last).total_seconds() >= 3600
+        seen[r.text] = r.fetched_at
+    assert set(seen) <= {r.text for r in IJ.dedup_messages_job(spark, sf001).collect()}
