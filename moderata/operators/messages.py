@@ -9,6 +9,7 @@ from moderata.functions.timefn import utc_trunc
 from moderata.functions.jsontext import decode_failure_reason, message_text, value_string
 from moderata.functions.text import cut, is_blank
 from moderata.operators.ordered import bounded_broadcast, with_previous
+from moderata.session import shared_root
 from moderata.sources.schemas import KEY
 
 # Topics that carry chat messages; other topics (heartbeats) are not decoded.
@@ -111,9 +112,14 @@ def text_counts(decoded_distinct: DataFrame) -> DataFrame:
 
 
 def frequent_texts(decoded_distinct: DataFrame, support: float = 0.01) -> DataFrame:
-    """Texts held by at least ``support`` of the distinct records, with their counts."""
-    counts = text_counts(decoded_distinct)
-    total = decoded_distinct.count()
+    """Texts held by at least ``support`` of the distinct records, with their counts.
+
+    The records are read once: the per-text counts are checkpointed to the shared folder
+    (cutting the lineage, so a lost executor does not recompute the decode), and the total
+    is summed from them."""
+    shared_root(decoded_distinct.sparkSession)
+    counts = text_counts(decoded_distinct).checkpoint()
+    total = counts.agg(F.sum("est_records")).first()[0] or 0
     return counts.filter(F.col("est_records") >= F.lit(support * total))
 
 
