@@ -68,7 +68,8 @@ def near_pairs(fps: DataFrame, max_bits: int = 2) -> DataFrame:
         "fp", "x.bit", "x.segment",
         F.col("fp").bitwiseAND(F.col("x.segment")).bitwiseAND(F.bitwise_not("x.bit")).alias("masked"))
     a = variants.select(F.col("fp").alias("a"), "bit", "masked", "segment")
-    b = variants.select(F.col("fp").alias("b"), "bit", "masked")
+    # Spark sizes the variants by the table before they were made, which is 64 times too small to broadcast.
+    b = variants.select(F.col("fp").alias("b"), "bit", "masked").hint("merge")
     differ = F.col("a").bitwiseXOR(F.col("b"))
     inside = differ.bitwiseAND(F.col("segment"))
     # Equal segments share all masked forms; only the segment's lowest bit reports them.
