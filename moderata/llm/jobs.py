@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderata.llm import byte_bpe, exact, html_text, language, mixing, simhash, token_counts, vectors, warc
+from moderata.llm import byte_bpe, exact, html_text, language, mixing, passages, simhash, token_counts, vectors, warc
 from moderata.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def extract_articles_job(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     return pages.select("page_id", "url", html_text.main_text("html", html_text.train(pages)).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that several documents share, and which copy stays."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))

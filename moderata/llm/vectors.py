@@ -75,7 +75,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, tables:
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     slices = distinct.count() * tables // SLICE + 1
     part = [*bucket, "low", "high"]
-    dealt = (placed.join(sizes, bucket).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = (placed.hint("merge").join(sizes, bucket).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(others))
              .select("node", "copies", "v", "codes", *bucket, "own",
                      F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
