@@ -30,5 +30,10 @@ def utc_instant(text: str) -> Column:
 
 def iso_utc(ts: str | Column) -> Column:
     """ISO-8601 text of an instant in UTC, with microseconds and a 'Z' suffix."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    day = F.floor(us / UNIT_MICROS["day"])
+    rest = us - day * UNIT_MICROS["day"]
+    # From the microseconds alone: a session zone with daylight saving has no text for some instants.
+    return F.when(us.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ", F.date_add(F.lit(dt.date(1970, 1, 1)), day.cast("int")).cast("string"),
+        F.floor(rest / 3_600_000_000), F.floor(rest / 60_000_000) % 60, F.floor(rest / 1_000_000) % 60, rest % 1_000_000))

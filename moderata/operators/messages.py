@@ -41,9 +41,9 @@ def flag_blank(decoded: DataFrame) -> DataFrame:
 def decode_failures(records: DataFrame) -> DataFrame:
     """One row per distinct record that yields no message, with the reason and a preview."""
     v = value_string(F.col("value"))
-    return (distinct_records(records.select(*KEY, "value"))
-            .select(*KEY, decode_failure_reason(v).alias("reason"), cut(v, 100).alias("preview"))
-            .filter(F.col("reason").isNotNull()))
+    # Only failures and their short previews are shuffled, not the message bodies.
+    return distinct_records(records.select(*KEY, decode_failure_reason(v).alias("reason"), cut(v, 100).alias("preview"))
+                            .filter(F.col("reason").isNotNull()))
 
 
 def topic_partitions(records: DataFrame) -> DataFrame:
@@ -88,10 +88,10 @@ def log_offset_audit(records: DataFrame, bucket_size: int = 1 << 20) -> DataFram
 
 def log_volume_by_minute(records: DataFrame) -> DataFrame:
     """Distinct records and value bytes per topic partition and minute."""
-    return (distinct_records(records.select(*KEY, "timestamp", "value"))
+    return (distinct_records(records.select(*KEY, "timestamp", F.octet_length("value").alias("_bytes")))
             .groupBy("topic", "partition", utc_trunc("minute", "timestamp").alias("minute"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes")))
+                 F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("value_bytes")))
 
 
 def repeated_texts(decoded_distinct: DataFrame) -> DataFrame:

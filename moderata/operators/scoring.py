@@ -18,6 +18,7 @@ HTTP error including 4xx) is retried until ``max_attempts`` calls were made.
 
 from __future__ import annotations
 
+import http.client
 import json
 import re
 import socket
@@ -173,6 +174,8 @@ class HttpTransport:
         except urllib.error.URLError as e:
             timed_out = isinstance(e.reason, (socket.timeout, TimeoutError))
             return Reply(CODE_TIMEOUT if timed_out else CODE_CONNECTION)
+        except (OSError, http.client.HTTPException):  # the server dropped the connection
+            return Reply(CODE_CONNECTION)
         payload = json.loads(raw) if raw else {}
         return Reply(CODE_OK, payload.get("prediction"), payload.get("processing_time_ms"))
 
@@ -266,7 +269,7 @@ def lexicon_pattern(words: Sequence[str]) -> str:
     """Whole-word, case-insensitive match of any word: not preceded or followed by a letter
     or a decimal digit."""
     alt = "|".join(re.escape(w) for w in words)
-    return rf"(?i)(?<![\p{{L}}\p{{Nd}}])(?:{alt})(?![\p{{L}}\p{{Nd}}])"
+    return rf"(?iu)(?<![\p{{L}}\p{{Nd}}])(?:{alt})(?![\p{{L}}\p{{Nd}}])"
 
 
 def lexicon_hits(text: Column, words: Sequence[str]) -> Column:

@@ -61,7 +61,7 @@ def comment_ingest(spark: SparkSession, listings: DataFrame, source_map: DataFra
             .join(parts, "_src", "left")
             .select(F.lit(COMMENT_TOPIC).alias("topic"), F.coalesce("_p", F.lit(0)).cast("int").alias("partition"),
                     "text", "feed", "fetched_at", "pos", "comment_id", encode_text(F.col("text")).alias("value")))
-    return publish(spark, msgs, log_path, ["fetched_at", "feed", "pos"], batch_id, f"{work}/staged")
+    return publish(spark, msgs, log_path, ["fetched_at", "feed", "pos"], batch_id, f"{work}/staged_{batch_id}")
 
 
 def comment_ingest_job(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
@@ -123,7 +123,8 @@ def csv_ingest(spark: SparkSession, rows: DataFrame, log_path: str, batch_id: in
     without the text column are quarantined. Offsets follow (uploaded_at, object_key,
     row_number)."""
     check = CSV.csv_schema_check(rows)
-    check.filter(F.col("status") == "no_text_column").write.mode("append").parquet(f"{work}/quarantine")
+    check.filter(F.col("status") == "no_text_column").write.mode("overwrite").parquet(
+        f"{work}/quarantine/batch_id={batch_id}")
     return publish(spark, csv_publishable(rows), log_path, ["uploaded_at", "object_key", "row_number"],
                    batch_id, f"{work}/staged_{batch_id}")
 

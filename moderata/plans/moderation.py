@@ -23,7 +23,7 @@ PREDICTION_TABLE = ("topic string, partition int, offset bigint, source string,
 
 def flagged_messages(records: DataFrame) -> DataFrame:
     """Decoded messages of the records, one per key, with is_blank."""
-    return M.flag_blank(M.distinct_records(M.decode_messages(records)))
+    return M.distinct_records(M.flag_blank(M.decode_messages(records)))
 
 
 def score_records(records: DataFrame, scorer, source_map: DataFrame) -> DataFrame:
@@ -49,6 +49,10 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_root: str, batch_i
     mode = "static" if replace_all else "dynamic"
 
     def write(df: DataFrame, name: str) -> None:
+        if not replace_all and not isinstance(batch_id, Column):
+            # The batch's own folder: a replay also clears it where the batch now has no rows.
+            df.drop("batch_id").write.mode("overwrite").parquet(f"{out_root}/{name}/batch_id={batch_id}")
+            return
         (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("batch_id").parquet(f"{out_root}/{name}"))
     write(stored_predictions(staged, None, scored_at), "predictions")

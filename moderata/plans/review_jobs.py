@@ -20,10 +20,11 @@ def _map(spark: SparkSession, root: str) -> DataFrame:
 def merge_predictions(spark: SparkSession, updates: DataFrame, table: str, staging: str) -> DataFrame:
     """Merges ``updates`` into the keyed current table at ``table`` (latest scoring per record
     wins) and returns it. The merge is associative and idempotent."""
-    cur = spark.read.parquet(table).unionByName(updates) if path_exists(spark, table) else updates
+    read = spark.read.schema(updates.schema)  # a topic such as 007 stays text
+    cur = read.parquet(table).unionByName(updates) if path_exists(spark, table) else updates
     R.prediction_upsert(cur).write.mode("overwrite").partitionBy("topic").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").partitionBy("topic").parquet(table)
-    return spark.read.parquet(table)
+    read.parquet(staging).write.mode("overwrite").partitionBy("topic").parquet(table)
+    return read.parquet(table)
 
 
 def prediction_upsert_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

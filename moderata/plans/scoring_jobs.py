@@ -6,10 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderata.functions.jsontext import message_text, value_string
 from moderata.functions.timefn import utc_trunc
 from moderata.functions.text import is_blank
 from moderata.operators import scoring as S
-from moderata.operators.messages import decode_messages, distinct_records
+from moderata.operators.messages import distinct_records
 from moderata.operators.model import (STYLE, features, fit_classifier, fit_vocabulary, pipeline,
                                       score_features, with_tokens)
 from moderata.operators.ordered import spread_for_cpu
@@ -76,7 +77,8 @@ def prediction_sink_job(spark: SparkSession, root: str, batch_origin: str, batch
     for _ in range(2):
         (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out))
-    return spark.read.parquet(out)
+    # Read with its schema: a partition column's type would be guessed from the folder names.
+    return spark.read.schema(preds.schema).parquet(out)
 
 
 def lexicon_scoring_job(spark: SparkSession, root: str, words=S.TEST_LEXICON) -> DataFrame:
@@ -87,9 +89,11 @@ def lexicon_scoring_job(spark: SparkSession, root: str, words=S.TEST_LEXICON) ->
 
 def moderation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     """Per chat topic partition and day: landed, decoded, blank, ok, exhausted, errors, toxic."""
-    recs = distinct_records(chat_records(spark, root).select(*KEY, "timestamp", "value"))
-    decoded = decode_messages(recs).select(*KEY, "text")
-    scored = S.classify_with_retry(decoded.withColumn("is_blank", is_blank("text")), script_scorer(spark, root))
+    text = message_text(value_string(F.col("value")))
+    recs = distinct_records(chat_records(spark, root).select(
+        *KEY, "timestamp", F.when(text.isNotNull(), is_blank(text)).alias("is_blank")))
+    decoded = recs.filter(F.col("is_blank").isNotNull()).select(*KEY, "is_blank")
+    scored = S.classify_with_retry(decoded, script_scorer(spark, root))
     d = recs.select(*KEY, "timestamp").join(scored.select(*KEY, "status", "prediction"), KEY, "left")
     st = F.col("status")
     return (d.groupBy("topic", "partition", utc_trunc("day", "timestamp").alias("day")).agg(
@@ -139,8 +143,10 @@ def retry_dead_letters(spark: SparkSession, dead_letters: str, predictions: str,
     round2.write.mode("overwrite").parquet(f"{staging}/outcomes")
     round2 = spark.read.parquet(f"{staging}/outcomes")
     recovered = round2.filter(F.col("status") == S.OK)
-    S.prediction_records(recovered, batch_id=batch_id).select(*RECORD_COLUMNS).write.mode("append").parquet(
-        predictions)
+    # Anti-joined on the records stored already, so a run repeated after a crash adds none twice.
+    new = S.prediction_records(recovered, batch_id=batch_id).select(*RECORD_COLUMNS)
+    new.join(spark.read.parquet(predictions).select(*KEY), KEY, "left_anti").select(*RECORD_COLUMNS).write.mode(
+        "append").parquet(predictions)
     remaining = letters.join(recovered.select(*KEY), KEY, "left_anti")
     remaining.write.mode("overwrite").parquet(f"{staging}/dead_letters")
     spark.read.parquet(f"{staging}/dead_letters").write.mode("overwrite").parquet(dead_letters)

@@ -7,7 +7,6 @@ be visible to every executor, so nothing here falls back to a machine-local path
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +42,6 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # One machine: a fresh temporary folder is shared by every task.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moderata-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return root.rstrip("/")

@@ -84,10 +84,13 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
 
     Each topic partition continues from its largest existing offset, in ``order``
     (which must be unique per partition). A ``batch_id`` already recorded for a topic
-    partition appends nothing, so a replayed publish adds no duplicates. One writer
-    per partition is assumed. ``bucket`` coarsens ``order`` for the offset numbering
+    partition appends nothing, so a replayed publish adds no duplicates. ``staging_path`` belongs
+    to the batch: once it is written, a run of the batch that follows takes records and offsets
+    from there, appends what the log lacks and returns them all. One writer per partition is assumed. ``bucket`` coarsens ``order`` for the offset numbering
     (default: day of the first order column).
     """
+    if path_exists(spark, f"{staging_path}/_SUCCESS"):
+        return _append_missing(spark, spark.read.parquet(staging_path), log_path, batch_id)
     exists = path_exists(spark, log_path)
     msgs = messages
     if exists and path_exists(spark, _commits_path(log_path)):
@@ -115,13 +118,20 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
     # The staged table is written once, so the offsets seen by the log and by the
     # caller are the same even if a task is retried.
     staged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    return _append_missing(spark, spark.read.schema(staged.schema).parquet(staging_path), log_path, batch_id)
+
+
+def _append_missing(spark: SparkSession, staged: DataFrame, log_path: str, batch_id: int) -> DataFrame:
+    """Appends the staged records that the log does not hold yet, then records the batch."""
     record = staged.select(
         (F.col("key") if "key" in staged.columns else F.lit(None).cast("binary")).alias("key"),
         "value", "topic", "partition", "offset", "timestamp",
         F.lit(1).alias("timestampType"),
         (F.col("headers") if "headers" in staged.columns
          else F.lit(None).cast(LOG_RECORD["headers"].dataType)).alias("headers"))
+    if path_exists(spark, log_path):
+        stored = spark.read.schema(LOG_RECORD).parquet(log_path).select("topic", "partition", "offset")
+        record = record.join(stored, ["topic", "partition", "offset"], "left_anti").select(*LOG_COLUMNS)
     record.write.mode("append").partitionBy("topic", "partition").parquet(log_path)
     (staged.select("topic", "partition").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("append").parquet(_commits_path(log_path)))

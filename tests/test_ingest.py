@@ -45,8 +45,18 @@ def test_csv_text_source_matches_python_csv(spark, tmp_dir):
     got = sorted(tuple(r) for r in CSV.csv_text_source(CSV.csv_rows(spark, tmp_dir))
                  .select("object_key", "row_number", "text_raw").collect())
     want = sorted(x for k, b in FILES.items() for x in _python_rows(k, b))
-    # The reader turns the file's own line separator (CRLF here) inside quotes into LF.
-    assert got == [(k, n, t.replace("\r\n", "\n") if t else t) for k, n, t in want]
+    assert got == want
+
+
+def test_csv_files_of_odd_shapes(spark, tmp_dir):
+    many = ",".join(f"c{i}" for i in range(70))
+    files = {"unnamed.csv": ",text_raw,note\n0,hello,n\n", "wide.csv": f"{many},text_raw\n{many},far\n",
+             "crlf.csv": 'text_raw,a\r\n"x\r\ny",b\r\nplain,"q"\r\n', "last.csv": "a,text_raw\r\n1,end\r\n"}
+    for name, body in files.items():
+        with open(f"{tmp_dir}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write(body)
+    got = {(r.object_key, r.text_raw) for r in CSV.csv_text_source(CSV.csv_rows(spark, tmp_dir)).collect()}
+    assert got == {("unnamed.csv", "hello"), ("wide.csv", "far"), ("crlf.csv", "x\r\ny"), ("crlf.csv", "plain"), ("last.csv", "end")}
 
 
 def test_csv_schema_check(spark, tmp_dir):
@@ -120,3 +130,17 @@ def test_route_topics(spark):
            I.route_topics(msgs, catalog, {"csv": "s3-source", "feed": "comments-long"}, "internet-sources").collect()}
     assert got == {"csv": ("s3-source", "s3-source"), "feed": ("comments-long", "internet-sources"),
                    "other": (None, "internet-sources")}
+
+
+def test_publish_survives_a_crash_between_its_writes(spark, tmp_dir):
+    from moderata.sources.log import publish, read_log
+
+    msgs = spark.createDataFrame([("t", 0, bytes([i]), i) for i in range(6)], "topic string, partition int, value binary, n int")
+    msgs = msgs.withColumn("at", F.timestamp_seconds("n"))
+    run = lambda: sorted((r.offset, bytes(r.value)) for r in publish(spark, msgs, f"{tmp_dir}/log", ["at"], 7, f"{tmp_dir}/staged").collect())
+    stored = lambda: sorted((r.offset, bytes(r.value)) for r in read_log(spark, f"{tmp_dir}/log", "t").collect())
+    want = [(i, bytes([i])) for i in range(6)]
+    assert run() == want == stored()
+    # The records were written, the batch was not recorded.
+    os.rename(f"{tmp_dir}/log/_publish_batches", f"{tmp_dir}/lost")
+    assert run() == want == stored()
