@@ -16,8 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +24,12 @@ from moderata.llm.shared import connected_components, staged
 
 REACH = 6
 _LONGEST = np.uint64(2 ** 64 - 1)
-_AT_ONCE = 500  # documents whose paragraphs make one batch
+_AT_ONCE = 200  # documents that are cut at a time
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        self[word] = h = xxhash.xxh64_intdigest(word)
-        return h
-
-
-_HASHES = _WordHashes()
+# A random number for every byte at every place in a word; white space has none. Their sum is the word's hash.
+_BYTES = np.random.default_rng(42).integers(0, 2 ** 64, (32, 256), np.uint64)
+_BYTES[:, list(b" \t\n\v\f\r")] = 0
 
 
 def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -44,51 +37,70 @@ def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
-def paragraphs(text: str, words: int, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]] | None:
-    """Start, length, content hash, band values and shingles of every paragraph with at least ``words``
-    words. Case and white space do not count."""
-    tokens = text.lower().split()
-    n = len(tokens)
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the lower-cased texts, one after the other, and the text of each."""
+    data = [t.lower().encode("utf-8", "replace") + b" " for t in texts]
+    b = np.frombuffer(b" " + b"".join(data), np.uint8)
+    letter = _BYTES[0][b] != 0
+    starts = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
+    if not len(starts):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    place = np.arange(starts[0], len(b)) - np.repeat(starts, np.diff(starts, append=len(b)))
+    hashes = np.add.reduceat(_BYTES[place & 31, b[starts[0]:]], starts - starts[0])
+    ends = np.cumsum([len(d) for d in data])
+    return hashes, np.searchsorted(ends, starts - 1, "right")
+
+
+def paragraphs(texts: list[str], words: int, bands: int) -> dict[str, np.ndarray] | None:
+    """Text number, start, length, content hash and band values of every paragraph with at least ``words``
+    words; also all shingles and where each paragraph's begin and end. Case and white space do not count."""
+    h, text = word_hashes(texts)
+    n = len(h)
     if n < words:
         return None
-    h = np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, n)
-    pair = np.full(n + 2 * REACH, _LONGEST)
-    pair[REACH + 1:REACH + n] = _mix(h[1:] + _mix(h[:-1], 1), 2)
-    here = pair[REACH:REACH + n]
-    cut = np.ones(n, bool)
+    first = np.concatenate([[True], text[1:] != text[:-1]])
+    # Texts lie apart by REACH places, so that no text's words decide where another is cut.
+    at = np.arange(n) + (text + 1) * REACH
+    pair = np.full(at[-1] + REACH + 1, _LONGEST)
+    pair[at[1:]] = np.where(first[1:], _LONGEST, _mix(h[1:] + _mix(h[:-1], 1), 2))
+    low = pair[REACH:-REACH] < _LONGEST
     for d in range(1, REACH + 1):
-        cut &= (here < pair[REACH - d:REACH - d + n]) & (here <= pair[REACH + d:REACH + d + n])
-    cut[0] = True
-    starts = np.flatnonzero(cut)
+        low &= (pair[REACH:-REACH] < pair[REACH - d:-REACH - d]) & (pair[REACH:-REACH] <= pair[REACH + d:len(pair) - REACH + d])
+    starts = np.flatnonzero(low[at - REACH] | first)
     sizes = np.diff(starts, append=n)
     shingles = np.zeros(n, np.uint64)
     for k in range(words):
         shingles[:n - words + 1] = _mix(shingles[:n - words + 1] + h[k:n - words + 1 + k], k + 3)
     inside = np.arange(n) + words <= np.repeat(starts + sizes, sizes)
-    content = np.add.reduceat(np.where(inside, _mix(shingles, 20), np.uint64(0)), starts)
-    values = np.stack([np.minimum.reduceat(np.where(inside, _mix(shingles, 30 + b), _LONGEST), starts) for b in range(bands)], 1)
     long = sizes >= words
-    lists = [shingles[a:a + s - words + 1] for a, s in zip(starts[long], sizes[long])]
-    return starts[long], sizes[long], content[long], values[long], lists
+    text_starts = np.flatnonzero(first)
+    begin = text_starts[np.searchsorted(text_starts, starts[long], "right") - 1]
+    return {
+        "text": text[starts[long]], "start": starts[long] - begin, "n": sizes[long],
+        "content": np.add.reduceat(np.where(inside, _mix(shingles, 20), np.uint64(0)), starts)[long],
+        "bands": np.stack([np.minimum.reduceat(np.where(inside, _mix(shingles, 30 + b), _LONGEST), starts)[long]
+                           for b in range(bands)], 1),
+        "shingles": shingles[inside], "ends": np.concatenate([[0], np.cumsum(sizes[long] - words + 1)])}
 
 
 def _paragraph_rows(docs: DataFrame, words: int, bands: int, with_shingles: bool) -> DataFrame:
     """``doc_id``, ``start``, ``n``, ``content`` and either the bands or the shingles of all paragraphs."""
     last = "shingles" if with_shingles else "bands"
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), _AT_ONCE):
-                some = batch.iloc[first:first + _AT_ONCE]
-                found = [(i, p) for i, t in zip(some["doc_id"], some["text"]) if (p := paragraphs(t, words, bands))]
-                if not found:
+            for some in (batch.slice(k, _AT_ONCE) for k in range(0, batch.num_rows, _AT_ONCE)):
+                p = paragraphs(some.column(1).to_pylist(), words, bands)
+                if p is None:
                     continue
-                lists = [x.view(np.int64) for _, p in found for x in (p[4] if with_shingles else p[3])]
-                yield pd.DataFrame({
-                    "doc_id": np.repeat([i for i, _ in found], [len(p[0]) for _, p in found]),
-                    "start": np.concatenate([p[0] for _, p in found]), "n": np.concatenate([p[1] for _, p in found]),
-                    "content": np.concatenate([p[2] for _, p in found]).view(np.int64), last: lists})
-    return docs.mapInPandas(cut, f"doc_id long, start int, n int, content long, {last} array<long>")
+                values, ends = (p["shingles"], p["ends"]) if with_shingles else (
+                    p["bands"].ravel(), np.arange(len(p["n"]) + 1) * bands)
+                yield pa.RecordBatch.from_arrays([
+                    some.column(0).take(pa.array(p["text"])), pa.array(p["start"].astype(np.int32)), pa.array(p["n"].astype(np.int32)),
+                    pa.array(p["content"].view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))],
+                    ["doc_id", "start", "n", "content", last])
+    return docs.mapInArrow(cut, f"doc_id long, start int, n int, content long, {last} array<long>")
 
 
 def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8, bands: int = 3, min_words: int = 12,
