@@ -103,7 +103,7 @@ def _paragraph_rows(docs: DataFrame, words: int, bands: int, with_shingles: bool
     return docs.mapInArrow(cut, f"doc_id long, start int, n int, content long, {last} array<long>")
 
 
-def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8, bands: int = 3, min_words: int = 12,
+def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8, bands: int = 3, min_words: int = 16,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per passage that another document has too: ``doc_id``, ``start_word``, ``n_words``,
     ``first_doc_id`` (the smallest doc_id with a copy) and ``kept``, true where the passage stays and
