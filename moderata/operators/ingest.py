@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moderata.functions.timefn import utc_trunc
 from moderata.functions.jsontext import encode_text
 from moderata.functions.text import DELETION_MARKERS, has_text, strip_ws
-from moderata.operators.ordered import bounded_broadcast, running_sum
+from moderata.operators.ordered import bounded_broadcast, running_sum, with_previous
 
 BATCH_SIZE = 10
 
@@ -60,6 +60,19 @@ def ingest_progress(winners: DataFrame) -> DataFrame:
     return out.select("feed", "fetched_at", "sent", F.col("total_sent").cast("long"))
 
 
+def poll_coverage(comments: DataFrame) -> DataFrame:
+    """Per poll with comments: how many, how many of them the feed's previous poll had too, and whether
+    there is a gap: nothing shared, so that comments posted in between may have been missed.
+    A poll's ids are kept as an array; a poll returns a page of comments, however large the feed."""
+    polls = (comments.where(F.col("comment_id").isNotNull())
+             .groupBy("feed", "fetched_at").agg(F.collect_set("comment_id").alias("ids")))
+    d = with_previous(polls, ["feed"], "fetched_at", ["ids"], utc_trunc("day", "fetched_at"))
+    shared = F.size(F.array_intersect("ids", "prev_ids")).cast("long")
+    return (d.withColumn("shared", F.when(F.col("prev_fetched_at").isNotNull(), shared))
+            .select("feed", "fetched_at", "prev_fetched_at", F.size("ids").cast("long").alias("comments"), "shared",
+                    F.coalesce(F.col("shared") == 0, F.lit(False)).alias("gap")))
+
+
 def merge_sources(csv_kept: DataFrame, feed_texts: DataFrame) -> DataFrame:
     """Bag union of object-store texts (origin 'csv') and feed texts (origin 'feed')."""
     a = csv_kept.select(F.lit("csv").alias("origin"), F.col("text_raw").alias("text"))

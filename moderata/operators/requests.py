@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderata.functions.timefn import utc_trunc
+from moderata.functions.timefn import UNIT_MICROS, utc_trunc
 from moderata.operators.quantiles import nearest_rank
 
 CLASSIFY_HANDLER = "/forward"
@@ -60,6 +60,34 @@ def approx_latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> Dat
                     F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"))
 
 
+def request_concurrency(requests: DataFrame) -> DataFrame:
+    """Per instance and UTC hour in which a classify request starts: the most requests in flight at one
+    instant, and the first such instant. A request is in flight from its start until just before its end.
+
+    Requests are cut at whole minutes, so a busy instance is counted minute by minute in many tasks and
+    nothing has to be carried from one minute to the next. Starts and ends at the same instant are added up
+    before the shuffle.
+    """
+    minute, hour = UNIT_MICROS["minute"], UNIT_MICROS["hour"]
+    d = classify_requests(requests).where("duration_ms > 0").select(
+        "instance", F.unix_micros("ts").alias("t0"), (F.unix_micros("ts") + F.col("duration_ms") * 1000).alias("t1"))
+    first, last = F.floor(F.col("t0") / minute), F.floor((F.col("t1") - 1) / minute)
+    pieces = d.select("instance", "t0", "t1", F.explode(F.sequence(first, last)).alias("m"))
+    begins = F.struct(F.greatest("t0", F.col("m") * minute).alias("t"), F.lit(1).alias("step"),
+                      (F.col("t0") >= F.col("m") * minute).cast("int").alias("starts"))
+    ends = F.struct(F.col("t1").alias("t"), F.lit(-1).alias("step"), F.lit(0).alias("starts"))
+    inside = F.col("t1") < (F.col("m") + 1) * minute
+    steps = (pieces.select("instance", "m", F.explode(F.when(inside, F.array(begins, ends)).otherwise(F.array(begins))).alias("e"))
+             .groupBy("instance", "m", "e.t").agg(F.sum("e.step").alias("step"), F.sum("e.starts").alias("starts")))
+    level = F.sum("step").over(Window.partitionBy("instance", "m").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+    return (steps.withColumn("level", level)
+            .groupBy("instance", F.floor(F.col("m") * minute / hour).alias("h"))
+            .agg(F.max(F.struct("level", (-F.col("t")).alias("before"))).alias("top"), F.sum("starts").alias("starts"))
+            .where("starts > 0")
+            .select("instance", F.timestamp_micros(F.col("h") * hour).alias("hour"), F.col("top.level").alias("peak"),
+                    F.timestamp_micros(-F.col("top.before")).alias("peak_at")))
+
+
 def _instant(ts_col: str, step_s: int) -> F.Column:
     step = step_s * 1_000_000
     return (F.ceil(F.unix_micros(ts_col) / F.lit(step)) * F.lit(step)).cast("long")

@@ -7,8 +7,8 @@ Three scorers share that contract:
 
 * ``ReplyScriptScorer`` replays recorded classifier replies (one script of attempts per
   record) with Spark array expressions, so it runs entirely in the JVM.
-* ``HttpScorer`` calls the classifier service from executors inside ``mapInPandas``
-  with one client per task, backing off 1 s and 2 s between attempts.
+* ``HttpScorer`` calls the classifier service from executors inside ``mapInPandas``, several
+  calls at once over connections that stay open, backing off 1 s and 2 s between attempts.
 * ``LexiconScorer`` is a deterministic word-list scorer built from regular expressions.
 
 The retry rule is the same everywhere: reply code 200 succeeds, -1 (a failure that is
@@ -21,12 +21,12 @@ from __future__ import annotations
 import http.client
 import json
 import re
-import socket
+import threading
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -51,6 +51,11 @@ OUTCOME_FIELDS = [
     T.StructField("error", T.StringType()),
 ]
 OUTCOME_COLUMNS = [f.name for f in OUTCOME_FIELDS]
+# The calls made for a message, in order: reply code, start in microseconds since the epoch, length.
+CALLS = T.StructField("calls", T.ArrayType(T.StructType([
+    T.StructField("code", T.IntegerType()),
+    T.StructField("started_us", T.LongType()),
+    T.StructField("duration_ms", T.LongType())])))
 
 
 def backoff_seconds(attempt: int) -> float:
@@ -86,6 +91,8 @@ class ReplyScriptScorer:
     """Replays recorded replies: attempt k of a record takes the k-th reply of its script.
     A missing script or reply is a timeout."""
 
+    address = "recorded-replies"
+
     def __init__(self, scripts: DataFrame):
         self.scripts = scripts.select(*KEY, "replies").dropDuplicates(KEY)
 
@@ -109,8 +116,18 @@ class ReplyScriptScorer:
                 .withColumn("processing_time_ms", F.when(code == CODE_OK, first["processing_time_ms"]))
                 .drop("replies"))
 
+    @staticmethod
+    def _calls(first_reply: int) -> Column:
+        """The attempts as calls: each starts after the waits before it and lasts as long as its reply says."""
+        def call(code: Column, i: Column) -> Column:
+            ms = F.try_element_at(F.coalesce("replies", F.array()), i + first_reply)["processing_time_ms"]
+            waited = (F.pow(F.lit(2), i) - 1).cast("long") * 1_000_000
+            return F.struct(code.alias("code"), (F.unix_micros(F.current_timestamp()) + waited).alias("started_us"),
+                            F.coalesce(F.round(ms), F.lit(0)).cast("long").alias("duration_ms"))
+        return F.transform(F.slice("_codes", 1, F.col("attempts")), call)
+
     def score(self, flagged: DataFrame, max_attempts: int = MAX_ATTEMPTS,
-              first_reply: int = 1) -> DataFrame:
+              first_reply: int = 1, with_calls: bool = False) -> DataFrame:
         codes = self._codes(first_reply, max_attempts)
         d = self._attach(flagged).withColumn("_codes", codes)
         term = F.array_position(F.transform("_codes", lambda c: (c == CODE_OK) | (c == CODE_EXCEPTION)), True)
@@ -125,8 +142,10 @@ class ReplyScriptScorer:
                    .otherwise(F.lit(ERROR)))
         d = d.withColumn("status", status)
         ok = F.col("status") == OK
-        return (d.withColumn("attempts", F.when(F.col("is_blank"), F.lit(0)).otherwise(F.col("_attempts")))
-                 .withColumn("prediction", F.when(ok, reply["prediction"]))
+        d = d.withColumn("attempts", F.when(F.col("is_blank"), F.lit(0)).otherwise(F.col("_attempts")))
+        if with_calls:
+            d = d.withColumn("calls", self._calls(first_reply))
+        return (d.withColumn("prediction", F.when(ok, reply["prediction"]))
                  .withColumn("processing_time_ms", F.when(ok, reply["processing_time_ms"]))
                  .withColumn("error", F.when(F.col("status").isin(OK, BLANK), F.lit(None).cast("string"))
                                        .otherwise(error_label_expr(last_code)))
@@ -150,12 +169,16 @@ def bearer(token: str | None) -> str | None:
 
 
 class HttpTransport:
-    """POSTs ``{"text_raw": text}`` to the classifier and reads prediction and time."""
-
-    def __init__(self, base_url: str, token: str | None = None,
-                 timeout_s: float = REQUEST_TIMEOUT_S, path: str = "/forward"):
-        self.url = base_url.rstrip("/") + path
-        self.timeout_s = timeout_s
+    """POSTs ``{"text_raw": text}`` to the classifier and reads prediction and time. The connection
+    stays open from one call to the next; after a failure the next call opens a new one."""
+
+    def __init__(self, base_url: str, token: str | None = None, timeout_s: float = REQUEST_TIMEOUT_S,
+                 path: str = "/forward", connect: Callable[..., http.client.HTTPConnection] | None = None):
+        url = urlsplit(base_url)
+        if connect is None:
+            connect = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
+        self.connection = connect(url.netloc, timeout=timeout_s)
+        self.path = url.path.rstrip("/") + path
         self.headers = {"Content-Type": "application/json"}
         auth = bearer(token)
         if auth:
@@ -163,49 +186,53 @@ class HttpTransport:
 
     def __call__(self, text: str) -> Reply:
         body = json.dumps({"text_raw": text}, ensure_ascii=False).encode("utf-8")
-        req = urllib.request.Request(self.url, data=body, headers=self.headers, method="POST")
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-                raw = resp.read()
-        except urllib.error.HTTPError as e:
-            return Reply(e.code)
-        except (socket.timeout, TimeoutError):
+            self.connection.request("POST", self.path, body, self.headers)
+            response = self.connection.getresponse()
+            raw = response.read()
+        except TimeoutError:
+            self.connection.close()
             return Reply(CODE_TIMEOUT)
-        except urllib.error.URLError as e:
-            timed_out = isinstance(e.reason, (socket.timeout, TimeoutError))
-            return Reply(CODE_TIMEOUT if timed_out else CODE_CONNECTION)
-        except (OSError, http.client.HTTPException):  # the server dropped the connection
+        except (OSError, http.client.HTTPException):  # refused, or dropped by the server
+            self.connection.close()
             return Reply(CODE_CONNECTION)
+        if not 200 <= response.status < 300:
+            return Reply(response.status)
         payload = json.loads(raw) if raw else {}
         return Reply(CODE_OK, payload.get("prediction"), payload.get("processing_time_ms"))
 
 
 def call_with_retry(call: Callable[[str], Reply], text: str, max_attempts: int = MAX_ATTEMPTS,
                     sleep: Callable[[float], None] = time.sleep) -> dict:
-    """Outcome of scoring one non-blank text with retries and exponential backoff."""
-    code = CODE_TIMEOUT
+    """Outcome of scoring one non-blank text with retries and exponential backoff, and its calls."""
+    calls: list[dict] = []
+
+    def outcome(status: str, reply: Reply) -> dict:
+        return {"status": status, "attempts": len(calls), "prediction": reply.prediction if status == OK else None,
+                "processing_time_ms": reply.processing_time_ms if status == OK else None,
+                "error": None if status == OK else error_label(reply.code), "code": reply.code, "calls": calls}
+    reply = Reply(CODE_TIMEOUT)
     for attempt in range(1, max_attempts + 1):
         if attempt > 1:
             sleep(backoff_seconds(attempt))
+        started, clock = time.time_ns() // 1000, time.monotonic()
         try:
             reply = call(text)
         except Exception:
             reply = Reply(CODE_EXCEPTION)
-        code = reply.code
-        if code == CODE_OK:
-            return {"status": OK, "attempts": attempt, "prediction": reply.prediction,
-                    "processing_time_ms": reply.processing_time_ms, "error": None, "code": code}
-        if code == CODE_EXCEPTION:
-            return {"status": ERROR, "attempts": attempt, "prediction": None,
-                    "processing_time_ms": None, "error": error_label(code), "code": code}
-    return {"status": EXHAUSTED, "attempts": max_attempts, "prediction": None,
-            "processing_time_ms": None, "error": error_label(code), "code": code}
+        calls.append({"code": reply.code, "started_us": started, "duration_ms": round(1000 * (time.monotonic() - clock))})
+        if reply.code == CODE_OK:
+            return outcome(OK, reply)
+        if reply.code == CODE_EXCEPTION:
+            return outcome(ERROR, reply)
+    return outcome(EXHAUSTED, reply)
 
 
 class HttpScorer:
-    """Scores on executors through the classifier service; one transport per task.
+    """Scores on executors through the classifier service, ``calls_at_once`` messages at a time in
+    each task, every one over a connection of its own.
 
-    ``transport_factory`` builds the per-task client (default: ``HttpTransport``);
+    ``transport_factory`` builds such a connection's client (default: ``HttpTransport``);
     ``sleep`` is the backoff clock. Both can be replaced in tests. Select only the
     columns you need before scoring: nothing is pruned or pushed through Python.
     """
@@ -213,7 +240,8 @@ class HttpScorer:
     def __init__(self, base_url: str | None = None, token: str | None = None,
                  timeout_s: float = REQUEST_TIMEOUT_S,
                  transport_factory: Callable[[], Callable[[str], Reply]] | None = None,
-                 sleep: Callable[[float], None] = time.sleep, partitions: int | None = None):
+                 sleep: Callable[[float], None] = time.sleep, partitions: int | None = None,
+                 calls_at_once: int = 4):
         if transport_factory is None:
             if base_url is None:
                 raise ValueError("base_url or transport_factory is required")
@@ -223,24 +251,35 @@ class HttpScorer:
         self.transport_factory = transport_factory
         self.sleep = sleep
         self.partitions = partitions
+        self.calls_at_once = calls_at_once
+        self.address = base_url or "custom transport"
 
-    def _run(self, df: DataFrame, max_attempts: int, with_code: bool) -> DataFrame:
-        factory, sleep = self.transport_factory, self.sleep
-        fields = list(OUTCOME_FIELDS) + ([T.StructField("code", T.IntegerType())] if with_code else [])
+    def _run(self, df: DataFrame, max_attempts: int, more: Sequence[T.StructField] = ()) -> DataFrame:
+        factory, sleep, at_once = self.transport_factory, self.sleep, self.calls_at_once
+        fields = [*OUTCOME_FIELDS, *more]
         schema = T.StructType([f for f in df.schema.fields if f.name not in {x.name for x in fields}] + fields)
         has_blank = "is_blank" in df.columns
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            call = factory()
+            with ThreadPoolExecutor(at_once) as pool:
+                yield from score_batches(batches, pool)
+
+        def score_batches(batches: Iterator[pd.DataFrame], pool: ThreadPoolExecutor) -> Iterator[pd.DataFrame]:
+            own = threading.local()
+
+            def outcome(text: str, blank: bool) -> dict:
+                if blank:
+                    return {"status": BLANK, "attempts": 0, "calls": []}
+                if not hasattr(own, "call"):
+                    own.call = factory()
+                return call_with_retry(own.call, text, max_attempts, sleep)
             for pdf in batches:
                 blanks = pdf["is_blank"] if has_blank else [False] * len(pdf)
-                rows = [{"status": BLANK, "attempts": 0} if blank
-                        else call_with_retry(call, text, max_attempts, sleep)
-                        for text, blank in zip(pdf["text"], blanks)]
+                rows = list(pool.map(outcome, pdf["text"], blanks))
                 out = pdf.drop(columns=[f.name for f in fields if f.name in pdf.columns]).reset_index(drop=True)
                 for f in fields:
                     values = [r.get(f.name) for r in rows]
-                    if isinstance(f.dataType, T.StringType):
+                    if isinstance(f.dataType, (T.StringType, T.ArrayType)):
                         out[f.name] = pd.Series(values, dtype=object)
                     else:
                         # Nullable numbers travel as float64; missing values become nulls.
@@ -250,11 +289,12 @@ class HttpScorer:
         src = df.repartition(self.partitions) if self.partitions else df
         return src.mapInPandas(run, schema)
 
-    def score(self, flagged: DataFrame, max_attempts: int = MAX_ATTEMPTS, first_reply: int = 1) -> DataFrame:
-        return self._run(flagged, max_attempts, with_code=False)
+    def score(self, flagged: DataFrame, max_attempts: int = MAX_ATTEMPTS, first_reply: int = 1,
+              with_calls: bool = False) -> DataFrame:
+        return self._run(flagged, max_attempts, [CALLS] if with_calls else [])
 
     def call_once(self, df: DataFrame) -> DataFrame:
-        out = self._run(df.withColumn("is_blank", F.lit(False)), 1, with_code=True)
+        out = self._run(df.withColumn("is_blank", F.lit(False)), 1, [T.StructField("code", T.IntegerType())])
         return out.drop("status", "attempts", "error", "is_blank")
 
 
@@ -305,9 +345,21 @@ class LexiconScorer:
 # ---------------------------------------------------------------- shaping results
 
 def classify_with_retry(flagged: DataFrame, scorer, max_attempts: int = MAX_ATTEMPTS,
-                        first_reply: int = 1) -> DataFrame:
-    """Outcome columns for every flagged message; row errors become columns, never task failures."""
-    return scorer.score(flagged, max_attempts=max_attempts, first_reply=first_reply)
+                        first_reply: int = 1, with_calls: bool = False) -> DataFrame:
+    """Outcome columns for every flagged message; row errors become columns, never task failures.
+    ``with_calls`` adds the calls made to a classifier service (see ``call_log``)."""
+    more = {"with_calls": True} if with_calls else {}
+    return scorer.score(flagged, max_attempts=max_attempts, first_reply=first_reply, **more)
+
+
+def call_log(scored: DataFrame, instance: str, handler: str = "/forward") -> DataFrame:
+    """One row per call made while scoring, in the access log's form, with the message's key and the
+    attempt. Write it once and read it back: ``request_id`` numbers the rows of one run."""
+    return scored.select(*KEY, F.posexplode("calls").alias("_n", "_c")).select(
+        F.monotonically_increasing_id().alias("request_id"), F.timestamp_micros("_c.started_us").alias("ts"),
+        F.lit(instance).alias("instance"), F.lit(handler).alias("handler"), F.lit("POST").alias("method"),
+        F.col("_c.code").cast("string").alias("status"), F.col("_c.duration_ms").alias("duration_ms"),
+        *KEY, (F.col("_n") + 1).cast("int").alias("attempt"))
 
 
 def classify(messages: DataFrame, scorer) -> DataFrame:

@@ -45,6 +45,20 @@ def ingest_progress_job(spark: SparkSession, root: str) -> DataFrame:
     return I.ingest_progress(dedup_messages_job(spark, root))
 
 
+def poll_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return I.poll_coverage(L.listing_comments(_listings(spark, root)))
+
+
+def comment_messages(comments: DataFrame, source_map: DataFrame) -> DataFrame:
+    """Distinct comments as messages for the comment topic. A feed's partition is the lowest that the
+    source map names 'feed:<name>', else 0."""
+    parts = bounded_broadcast(source_map.filter(F.col("topic") == COMMENT_TOPIC)
+                              .groupBy(F.col("source").alias("_src")).agg(F.min("partition").alias("_p")))
+    return (comments.withColumn("_src", F.concat(F.lit("feed:"), F.col("feed"))).join(parts, "_src", "left")
+            .select(F.lit(COMMENT_TOPIC).alias("topic"), F.coalesce("_p", F.lit(0)).cast("int").alias("partition"),
+                    "text", "feed", "fetched_at", "pos", "comment_id", encode_text(F.col("text")).alias("value")))
+
+
 def comment_ingest(spark: SparkSession, listings: DataFrame, source_map: DataFrame, log_path: str,
                    batch_id: int, work: str) -> DataFrame:
     """New, cleaned, deduplicated comments published to the comment topic: each feed's
@@ -53,14 +67,7 @@ def comment_ingest(spark: SparkSession, listings: DataFrame, source_map: DataFra
     check = L.listing_payload_check(listings)
     (listings.join(check.filter(F.col("status") != "ok"), ["feed", "fetched_at"], "left_semi")
      .write.mode("overwrite").parquet(f"{work}/quarantine"))
-    winners = I.dedup_messages(I.clean_comments(L.listing_comments(listings)))
-    parts = bounded_broadcast(source_map.filter(F.col("topic") == COMMENT_TOPIC)
-                              .select(F.col("source").alias("_src"), F.col("partition").alias("_p"))
-                              .dropDuplicates(["_src"]))
-    msgs = (winners.withColumn("_src", F.concat(F.lit("feed:"), F.col("feed")))
-            .join(parts, "_src", "left")
-            .select(F.lit(COMMENT_TOPIC).alias("topic"), F.coalesce("_p", F.lit(0)).cast("int").alias("partition"),
-                    "text", "feed", "fetched_at", "pos", "comment_id", encode_text(F.col("text")).alias("value")))
+    msgs = comment_messages(I.dedup_messages(I.clean_comments(L.listing_comments(listings))), source_map)
     return publish(spark, msgs, log_path, ["fetched_at", "feed", "pos"], batch_id, f"{work}/staged_{batch_id}")
 
 

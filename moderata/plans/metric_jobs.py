@@ -36,6 +36,10 @@ def approx_latency_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return RQ.approx_latency_quantiles(_req(spark, root))
 
 
+def request_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
+    return RQ.request_concurrency(_req(spark, root))
+
+
 def metric_series_job(spark: SparkSession, root: str) -> DataFrame:
     r = _req(spark, root)
     return RQ.metric_series(r, last_ts_us(r))
@@ -300,3 +304,15 @@ FROM k
 LEFT JOIN bs ON k.instance = bs.instance AND k.handler = bs.handler AND k.method = bs.method AND k.ts = bs.ts
 JOIN o ON k.instance = o.instance AND k.handler = o.handler AND k.method = o.method AND k.ts = o.ts
 """
+
+# Requests in flight can only rise at a start or, seen within the hour, at the hour's first instant.
+REQUEST_CONCURRENCY_SQL = """
+WITH r AS (SELECT DISTINCT request_id, instance, ts AS t0, ts + to_milliseconds(duration_ms) AS t1
+           FROM http_requests WHERE handler = '/forward' AND duration_ms > 0),
+hours AS (SELECT DISTINCT instance, date_trunc('hour', t0) AS hour FROM r),
+instants AS (SELECT instance, hour, hour AS t FROM hours
+             UNION SELECT instance, date_trunc('hour', t0), t0 FROM r),
+levels AS (SELECT i.instance, i.hour, i.t, count(r.request_id) AS n
+           FROM instants i LEFT JOIN r ON r.instance = i.instance AND r.t0 <= i.t AND r.t1 > i.t GROUP BY ALL)
+SELECT instance, hour, max(n) AS peak, arg_max(t, (n, -epoch_us(t))) AS peak_at FROM levels GROUP BY instance, hour
+"""

@@ -1,7 +1,11 @@
 """Retry rules: the replayed-script scorer (Spark expressions) and the service scorer
 (Python, injected transport and clock) follow the same table of outcomes."""
 
+import http.client
+import io
+import json
 import random
+import socket
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,40 +133,61 @@ def test_model_scorer_plugs_into_retry_contract(spark, sf001):
     assert got == {1: ("ok", 1), 2: ("blank", 0)}
 
 
-def test_http_transport_request_and_errors(monkeypatch):
-    import io
-    import json as _json
-    import socket
-    import urllib.error
-    import urllib.request
-    seen = {}
-
-    class FakeResponse(io.BytesIO):
-        def __enter__(self):
-            return self
-
-        def __exit__(self, *a):
-            return False
-
-    def fake_urlopen(req, timeout=None):
-        seen.update(url=req.full_url, body=_json.loads(req.data), auth=req.get_header("Authorization"),
-                    timeout=timeout, method=req.get_method())
-        text = seen["body"]["text_raw"]
-        if text == "boom":
-            raise urllib.error.HTTPError(req.full_url, 503, "unavailable", {}, None)
-        if text == "slow":
-            raise socket.timeout("made-up timeout for the test")
-        if text == "down":
-            raise urllib.error.URLError(ConnectionRefusedError("made-up refusal for the test"))
-        return FakeResponse(b'{"prediction": 1, "processing_time_ms": 12.5}')
-
-    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
-    # The address and token are made up for the test; no request leaves the process.
-    t = S.HttpTransport("http://scorer.example:8000/", token="secret-made-up-token")
+class _Body(io.BytesIO):
+    status = 200
+
+
+class _Connection:
+    """A made-up connection for the test; no request leaves the process. It answers by the text sent."""
+
+    def __init__(self, address, timeout):
+        self.address, self.timeout, self.closed, self.seen = address, timeout, 0, []
+
+    def request(self, method, path, body, headers):
+        self.seen.append((method, path, json.loads(body), headers.get("Authorization")))
+
+    def getresponse(self):
+        text = self.seen[-1][2]["text_raw"]
+        failures = {"slow": socket.timeout("made up"), "down": ConnectionRefusedError("made up"),
+                    "dropped": http.client.RemoteDisconnected("made up")}
+        if text in failures:
+            raise failures[text]
+        reply = _Body(b"" if text == "boom" else b'{"prediction": 1, "processing_time_ms": 12.5}')
+        reply.status = 503 if text == "boom" else 200
+        return reply
+
+    def close(self):
+        self.closed += 1
+
+
+def test_http_transport_request_and_errors():
+    # The address and token are made up for the test.
+    t = S.HttpTransport("http://scorer.example:8000/", token="secret-made-up-token", connect=_Connection)
     assert t("  keep  spaces ") == S.Reply(200, 1, 12.5)
-    assert seen == {"url": "http://scorer.example:8000/forward", "body": {"text_raw": "  keep  spaces "},
-                    "auth": "Bearer secret-made-up-token", "timeout": 30.0, "method": "POST"}
-    assert t("boom").code == 503 and t("slow").code == S.CODE_TIMEOUT and t("down").code == S.CODE_CONNECTION
+    assert t.connection.seen == [("POST", "/forward", {"text_raw": "  keep  spaces "}, "Bearer secret-made-up-token")]
+    assert (t.connection.address, t.connection.timeout) == ("scorer.example:8000", 30.0)
+    assert t("boom").code == 503 and t.connection.closed == 0
+    assert t("slow").code == S.CODE_TIMEOUT and t("down").code == S.CODE_CONNECTION and t("dropped").code == S.CODE_CONNECTION
+    assert t.connection.closed == 3 and t("again").code == 200
+
+
+def test_service_and_replay_log_every_call(spark):
+    m, scripts = _frames(spark, CASES)
+    replay = S.ReplyScriptScorer(scripts)
+
+    def factory():
+        left = {i: [S.Reply(*r) for r in replies] for i, (replies, _) in enumerate(CASES)}
+        return lambda text: left[int(text.split()[1])].pop(0) if left[int(text.split()[1])] else S.Reply(S.CODE_TIMEOUT)
+    live = S.HttpScorer(transport_factory=factory, sleep=lambda s: None)
+    want = sorted((i, k + 1, str(replies[k][0] if k < len(replies) else 0))
+                  for i, (replies, (_, attempts, *_)) in enumerate(CASES) for k in range(attempts))
+    for scorer in (replay, live):
+        rows = S.call_log(S.classify_with_retry(m, scorer, with_calls=True), "made-up").collect()
+        assert sorted((r.offset, r.attempt, r.status) for r in rows) == want
+        assert len({r.request_id for r in rows}) == len(rows)
+        assert all(r.ts is not None and r.duration_ms >= 0 for r in rows)
+        by_message = sorted(rows, key=lambda r: (r.offset, r.attempt))
+        assert all(a.ts <= b.ts for a, b in zip(by_message, by_message[1:]) if a.offset == b.offset)
 
 
 def test_learned_scorer_held_out_accuracy(spark, sf001, tmp_dir):
