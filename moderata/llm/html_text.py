@@ -224,7 +224,8 @@ def composed_page(words: list[str], rng: np.random.Generator) -> str:
         if "<li>" in opened and "comment" not in opened:
             items = "".join(f"<li><a href='/'>{say(int(rng.integers(1, 4)))}</a></li>" for _ in range(int(rng.integers(2, 8))))
             return _wrap(opened.replace("<li>", ""), items)
-        return "".join(_wrap(opened, say(int(rng.integers(2, 30)))) for _ in range(int(rng.integers(1, 3))))
+        owner = f"© {say(1)} · " if ("footer" in opened or "copyright" in opened) and rng.random() < 0.6 else ""
+        return "".join(_wrap(opened, owner + say(int(rng.integers(2, 30)))) for _ in range(int(rng.integers(1, 3))))
 
     parts = [f"<h1>{say(int(rng.integers(3, 12)), _MARK)}</h1>"] * int(rng.random() < 0.8)
     for _ in range(int(rng.integers(1, 12))):
@@ -242,7 +243,7 @@ def composed_page(words: list[str], rng: np.random.Generator) -> str:
 _MARK = "\ue000"  # a private character
 
 
-def train(pages: DataFrame, sample_pages: int = 50, composed: int = 600, seed: int = 42, html: str = "html") -> BlockLabeller:
+def train(pages: DataFrame, sample_pages: int = 50, composed: int = 1200, seed: int = 42, html: str = "html") -> BlockLabeller:
     """Trains on ``composed`` made-up pages with the words of at most ``sample_pages`` real ones."""
     sample = pages.where(F.col(html).isNotNull()).select(F.substring(html, 1, 20_000).alias("h")).limit(sample_pages).collect()
     words = sorted({w for r in sample for text, _, _ in blocks(r.h) for w in text.split()}) or ["word"]
