@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moderata.functions.timefn import utc_trunc
-from moderata.operators.ordered import running_sum
+from moderata.operators.ordered import bounded_broadcast
 from moderata.session import path_exists
 from moderata.sources.schemas import LOG_RECORD
 from moderata.sources.tables import stream_parquet
@@ -78,7 +77,7 @@ def _commits_path(log_path: str) -> str:
 
 
 def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequence[str],
-            batch_id: int, staging_path: str, bucket: Column | None = None) -> DataFrame:
+            batch_id: int, staging_path: str) -> DataFrame:
     """Append ``messages`` (``topic``, ``partition``, ``value`` and any other columns) to a
     file-backed log and return the appended records with their offsets.
 
@@ -86,8 +85,7 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
     (which must be unique per partition). A ``batch_id`` already recorded for a topic
     partition appends nothing, so a replayed publish adds no duplicates. ``staging_path`` belongs
     to the batch: once it is written, a run of the batch that follows takes records and offsets
-    from there, appends what the log lacks and returns them all. One writer per partition is assumed. ``bucket`` coarsens ``order`` for the offset numbering
-    (default: day of the first order column).
+    from there, appends what the log lacks and returns them all. One writer per partition is assumed.
     """
     if path_exists(spark, f"{staging_path}/_SUCCESS"):
         return _append_missing(spark, spark.read.parquet(staging_path), log_path, batch_id)
@@ -106,13 +104,11 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
             wanted = wanted | ((F.col("topic") == topic) & (F.col("partition") == part))
         ends = (spark.read.schema(LOG_RECORD).parquet(log_path).filter(wanted)
                 .groupBy("topic", "partition").agg(F.max("offset").alias("_end")))
-        msgs = msgs.join(F.broadcast(ends), ["topic", "partition"], "left")
+        msgs = msgs.join(bounded_broadcast(ends), ["topic", "partition"], "left")
     else:
         msgs = msgs.withColumn("_end", F.lit(None).cast("long"))
-    bucket = bucket if bucket is not None else utc_trunc("day", F.col(order[0]))
-    ranked = running_sum(msgs, ["topic", "partition"], list(order), F.lit(1).cast("long"),
-                         bucket, "_rank")
-    staged = (ranked.withColumn("offset", F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_rank"))
+    staged = (_numbered(msgs, order, f"{staging_path}_in_order")
+              .withColumn("offset", F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_rank"))
               .withColumn("timestamp", F.current_timestamp())
               .drop("_end", "_rank"))
     # The staged table is written once, so the offsets seen by the log and by the
@@ -121,6 +117,26 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
     return _append_missing(spark, spark.read.schema(staged.schema).parquet(staging_path), log_path, batch_id)
 
 
+def _numbered(messages: DataFrame, order: Sequence[str], path: str) -> DataFrame:
+    """Adds ``_rank``: 1, 2, ... within each topic partition in ``order``.
+
+    All messages are dealt by ranges of (topic, partition, order), so the messages of one partition are
+    sorted by many tasks. Sorted and written to ``path``, each has a number in its range; what the
+    earlier ranges of its partition hold comes on top.
+    """
+    by = ["topic", "partition", *order]
+    (messages.repartitionByRange(*by).sortWithinPartitions(*by)
+     .withColumn("_at", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path))
+    # The upper bits of such an id are the task's number, the lower 33 the row's number in it.
+    placed = messages.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (placed.groupBy("topic", "partition", "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    return (placed.join(bounded_broadcast(ranges), ["topic", "partition", "_range"])
+            .withColumn("_rank", F.col("_before") + F.col("_at") - F.col("_first") + 1)
+            .drop("_range", "_at", "_first", "_before"))
+
+
 def _append_missing(spark: SparkSession, staged: DataFrame, log_path: str, batch_id: int) -> DataFrame:
     """Appends the staged records that the log does not hold yet, then records the batch."""
     record = staged.select(

@@ -144,3 +144,23 @@ def test_publish_survives_a_crash_between_its_writes(spark, tmp_dir):
     # The records were written, the batch was not recorded.
     os.rename(f"{tmp_dir}/log/_publish_batches", f"{tmp_dir}/lost")
     assert run() == want == stored()
+
+
+def test_offsets_of_one_busy_day_are_numbered_by_several_tasks(spark, tmp_dir):
+    """All messages lie in one partition and on one day; made up for the test."""
+    from moderata.sources.log import publish
+    n = 5000
+    messages = spark.range(n).select(
+        F.lit("s3-source").alias("topic"), F.lit(0).alias("partition"), (F.col("id") * 7919 % n).alias("place"),
+        F.col("id").cast("string").cast("binary").alias("value"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        first = publish(spark, messages, f"{tmp_dir}/log", ["place"], 0, f"{tmp_dir}/s0")
+        second = publish(spark, messages.limit(10), f"{tmp_dir}/log", ["place"], 1, f"{tmp_dir}/s1")
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert sorted((r.place, r.offset) for r in first.collect()) == [(i, i) for i in range(n)]
+    assert sorted(r.offset for r in second.collect()) == list(range(n, n + 10))
+    sizes = [r["count"] for r in spark.read.parquet(f"{tmp_dir}/s0_in_order").groupBy(F.shiftright("_at", 33)).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < n / 2
