@@ -11,8 +11,7 @@ from moderata.functions.timefn import utc_trunc
 from moderata.functions.text import is_blank
 from moderata.operators import scoring as S
 from moderata.operators.messages import distinct_records
-from moderata.operators.model import (STYLE, features, fit_classifier, fit_vocabulary, pipeline,
-                                      score_features, with_tokens)
+from moderata.operators.model import fit_toxicity_model, score_texts
 from moderata.operators.ordered import spread_for_cpu
 from moderata.plans import moderation as MOD
 from moderata.plans.log_jobs import chat_records
@@ -169,19 +168,11 @@ def moderation_backfill_job(spark: SparkSession, root: str, topics: str = "s3-so
 
 def learned_toxicity_scoring_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fits the learned scorer on labelled documents whose doc_id % 5 != 0 (the rest are held
-    out), saves it for the scoring job, and scores every document. Tokens are computed once
-    for all documents and shared by fitting and scoring."""
-    docs = spread_for_cpu(read_table(spark, root, "documents").select("doc_id", "text"))
+    out), saves it for the scoring job, and scores every document in one pass. Only the labelled
+    documents are tokenised for fitting."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    toks = with_tokens(docs).select("doc_id", "_tokens", *STYLE).persist()
-    train = toks.join(labels, "doc_id").filter((F.col("doc_id") % 5 != 0) & F.col("toxic").isNotNull())
-    vocab = fit_vocabulary(train)
-    feats = features(vocab, toks).select("doc_id", "_features").persist()
-    classifier = fit_classifier(feats.join(train.select("doc_id", "toxic"), "doc_id"), "toxic")
+    model = fit_toxicity_model(spread_for_cpu(docs.join(labels.filter(F.col("doc_id") % 5 != 0), "doc_id")))
     path = model_path or work_dir(spark, "toxicity_model")
-    pipeline(vocab, classifier).write().overwrite().save(path)
-    out = score_features(PipelineModel.load(path).stages[-1], feats)
-    out.write.mode("overwrite").parquet(path + "_scores")
-    toks.unpersist()
-    feats.unpersist()
-    return spark.read.parquet(path + "_scores")
+    model.write().overwrite().save(path)
+    return score_texts(PipelineModel.load(path), spread_for_cpu(docs))

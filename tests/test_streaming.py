@@ -81,6 +81,8 @@ def test_log_volume_stream_bounds(spark, sf001, tmp_dir):
     exact = {(r.topic, r.partition, r.minute): r.records
              for r in log_volume_by_minute(read_table(spark, sf001, "message_log")).collect()}
     assert all(v <= exact[k] for k, v in got.items())
+    # Only late records may be missing.
+    assert sum(got.values()) >= 0.9 * sum(exact.values())
 
 
 def _fake_service():
@@ -177,4 +179,4 @@ def test_comment_dedup_within_window_forwards_a_text_at_most_once_per_hour(spark
         last = seen.get(r.text)
         assert last is None or (r.fetched_at - last).total_seconds() >= 3600
         seen[r.text] = r.fetched_at
-    assert set(seen) <= {r.text for r in IJ.dedup_messages_job(spark, sf001).collect()}
+    assert seen and set(seen) <= {r.text for r in IJ.dedup_messages_job(spark, sf001).collect()}
