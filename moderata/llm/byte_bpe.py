@@ -137,7 +137,7 @@ def decoded(ids: str | Column, ranks: bytes, split: str = SPLIT) -> Column:
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
         bpe = _bpe(ranks, split)
-        return pa.array([bpe.decode(ids.as_py() or []) for ids in arrays], pa.binary())
+        return pa.array([bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in arrays], pa.binary())
     return decode(ids)
 
 
