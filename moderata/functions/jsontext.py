@@ -18,7 +18,11 @@ def message_text(value_str: Column) -> Column:
     come back as compact JSON. Null for malformed JSON, non-objects, a missing
     member or JSON null. Content after the object's closing brace is ignored.
     """
-    return F.get_json_object(value_str, "$.text")
+    members = F.from_json(value_str, "map<string,string>")
+    at = F.array_position(F.map_keys(members), "text").cast("int") - 1
+    # The path takes the first member that is not null. Only a value that holds a null can differ from the rule.
+    null_first = value_str.contains("null") & F.get(F.map_values(members), at).isNull()
+    return F.when(~null_first, F.get_json_object(value_str, "$.text"))
 
 
 def decode_failure_reason(value_str: Column) -> Column:

@@ -39,17 +39,18 @@ def test_decode_rules(spark):
     # Made-up log values, several deliberately malformed.
     values = ['{"text":"привет"}', '{"text":""}', '{"text":12}', '{"text":{"a": 1}}', '{"text":"a","text":"b"}',
               '{"text":null}', '{"Text":"x"}', '{"text":"a"', '[{"text":"a"}]', None, '{"text":"x"} tail',
-              '{"text":" \\u043f "}']
+              '{"text":" \\u043f "}', '{"text":null,"text":"b"}', '{"text":"a null","text":null}', '{"x":null,"text":{"a":null}}']
     got = {r.offset: r.text for r in decode_messages(_log(spark, values)).collect()}
-    assert got == {0: "привет", 1: "", 2: "12", 3: '{"a":1}', 4: "a", 10: "x", 11: " п "}
+    assert got == {0: "привет", 1: "", 2: "12", 3: '{"a":1}', 4: "a", 10: "x", 11: " п ", 13: "a null", 14: '{"a":null}'}
 
 
 def test_failure_reasons(spark):
     # Made-up log values, deliberately broken in each way a value can fail.
-    values = [None, "garbage", '{"text":"a"', "[1]", '"s"', '{"Text":"x"}', '{"text":null}', '{"text":"ok"}']
+    values = [None, "garbage", '{"text":"a"', "[1]", '"s"', '{"Text":"x"}', '{"text":null}', '{"text":"ok"}',
+              '{"text":null,"text":"b"}']
     got = {r.offset: r.reason for r in decode_failures(_log(spark, values)).collect()}
     assert got == {0: "null_value", 1: "invalid_json", 2: "invalid_json", 3: "not_object", 4: "not_object",
-                   5: "no_text", 6: "null_text"}
+                   5: "no_text", 6: "null_text", 8: "null_text"}
 
 
 def test_encode_then_decode_round_trips(spark):
