@@ -46,11 +46,12 @@ def review_rows(df: DataFrame) -> DataFrame:
 def review_table(history: DataFrame, source_map: DataFrame,
                  filters: Mapping[str, Iterable] | None = None) -> DataFrame:
     """Distinct stored predictions in review form; ``filters`` maps output columns to
-    allowed values (null never passes)."""
-    out = review_rows(resolve_source(history.dropDuplicates(["id"]), source_map))
+    allowed values (null never passes). Copies of a row are alike, so rows are filtered before
+    the copies are dropped and only those that pass are shuffled."""
+    out = review_rows(resolve_source(history, source_map))
     for col, allowed in (filters or {}).items():
         out = out.filter(F.col(col).isin(list(allowed)))
-    return out
+    return out.dropDuplicates(["id"])
 
 
 def recent_predictions(history: DataFrame, n: int = 200) -> DataFrame:
