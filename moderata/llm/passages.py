@@ -7,8 +7,8 @@ words or more, 13 on average, so a passage of 50 words holds whole ones.
 
 Paragraphs are sets of word shingles. One MinHash value is a band: five-word shingles are seldom shared
 by chance, so bands of one value already tell texts apart and find nearly every pair at the wanted
-similarity. Paragraphs that share a band are linked to the band's first one if their exact Jaccard
-similarity is high enough, and components of links are the groups of copies.
+similarity. Equal paragraphs are copies in any case. Different ones that share a band are all compared,
+and linked if their exact Jaccard similarity is high enough; components of links are the groups of copies.
 """
 
 from __future__ import annotations
@@ -16,15 +16,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderata.llm.shared import connected_components, staged
+from moderata.llm.shared import connected_components, local_roots, staged
 
 REACH = 6
 _LONGEST = np.uint64(2 ** 64 - 1)
 _AT_ONCE = 200  # documents that are cut at a time
+_COLUMNS = 8192  # shingles that are counted at a time
+
+#: Contents of a band that are compared at a time. Larger bands are cut into blocks of about this size,
+#: and every two blocks are compared.
+BLOCK = 512
+SLICE = 20_000  # rows of small bands that share a task's batch
 
 
 # A random number for every byte at every place in a word; white space has none. Their sum is the word's hash.
@@ -83,9 +90,9 @@ def paragraphs(texts: list[str], words: int, bands: int) -> dict[str, np.ndarray
         "shingles": shingles[inside], "ends": np.concatenate([[0], np.cumsum(sizes[long] - words + 1)])}
 
 
-def _paragraph_rows(docs: DataFrame, words: int, bands: int, with_shingles: bool) -> DataFrame:
-    """``doc_id``, ``start``, ``n``, ``content`` and either the bands or the shingles of all paragraphs."""
-    last = "shingles" if with_shingles else "bands"
+def _paragraph_rows(docs: DataFrame, words: int, bands: int) -> DataFrame:
+    """``doc_id``, ``start``, ``n``, ``content`` and the band values ``b0``, ``b1``... of all paragraphs."""
+    names = [f"b{k}" for k in range(bands)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,14 +100,73 @@ def _paragraph_rows(docs: DataFrame, words: int, bands: int, with_shingles: bool
                 p = paragraphs(some.column(1).to_pylist(), words, bands)
                 if p is None:
                     continue
-                values, ends = (p["shingles"], p["ends"]) if with_shingles else (
-                    p["bands"].ravel(), np.arange(len(p["n"]) + 1) * bands)
                 yield pa.RecordBatch.from_arrays([
                     some.column(0).take(pa.array(p["text"])), pa.array(p["start"].astype(np.int32)), pa.array(p["n"].astype(np.int32)),
-                    pa.array(p["content"].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))],
-                    ["doc_id", "start", "n", "content", last])
-    return docs.mapInArrow(cut, f"doc_id long, start int, n int, content long, {last} array<long>")
+                    pa.array(p["content"].view(np.int64)), *(pa.array(b.view(np.int64)) for b in np.ascontiguousarray(p["bands"].T))],
+                    ["doc_id", "start", "n", "content", *names])
+    return docs.mapInArrow(cut, "doc_id long, start int, n int, content long, " + ", ".join(f"{b} long" for b in names))
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``content`` and its distinct ``shingles``, for rows of ``content`` and a ``doc_id`` that holds it."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(k, _AT_ONCE) for k in range(0, batch.num_rows, _AT_ONCE)):
+                p = paragraphs(some.column(0).to_pylist(), words, 1)
+                if p is None:
+                    continue
+                asked, content, out = [set(c) for c in some.column(1).to_pylist()], p["content"].view(np.int64).tolist(), {}
+                for k, (text, c) in enumerate(zip(p["text"].tolist(), content)):
+                    if c in asked[text]:
+                        out[c] = np.unique(p["shingles"][p["ends"][k]:p["ends"][k + 1]]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(list(out), pa.int64()), pa.array(list(out.values()), pa.list_(pa.int64()))],
+                                                 ["content", "shingles"])
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
+    # Texts that share a doc_id may both hold the paragraph.
+    return docs.join(by_doc, "doc_id").select("text", "contents").mapInArrow(cut, "content long, shingles array<long>").dropDuplicates(["content"])
+
+
+def alike(sets: list[np.ndarray], min_jaccard: float) -> np.ndarray:
+    """Which of the sets have at least this Jaccard similarity, as a square matrix."""
+    sizes = np.array([len(s) for s in sets])
+    _, which = np.unique(np.concatenate(sets), return_inverse=True)
+    row, order = np.repeat(np.arange(len(sets)), sizes), np.argsort(which, kind="stable")
+    row, which, common = row[order], which[order], np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, which[-1] + 1, _COLUMNS):
+        lo, hi = np.searchsorted(which, [first, first + _COLUMNS])
+        has = np.zeros((len(sets), min(_COLUMNS, which[-1] + 1 - first)), np.float32)
+        has[row[lo:hi], which[lo:hi] - first] = 1
+        common += has @ has.T
+    return common / (sizes[:, None] + sizes - common) >= min_jaccard
+
+
+def _near_links(docs: DataFrame, rows: DataFrame, words: int, min_jaccard: float, bands: int) -> DataFrame:
+    """Links ``a``, ``b`` between different contents that share a band and are alike. All members of a band
+    are compared; a band returns one link per member that keeps its components together."""
+    contents = rows.groupBy("content").agg(F.min("doc_id").alias("doc_id"), *(F.min(f"b{k}").alias(f"b{k}") for k in range(bands)))
+    placed = contents.select("content", "doc_id", F.explode(F.array(*(f"b{k}" for k in range(bands)))).alias("value"))
+    sizes = placed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    members = staged(placed.join(sizes, "value"), "colliding")
+    sets = staged(_shingle_sets(docs, members.select("doc_id", "content").distinct(), words), "shingles")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    part = ["value", "low", "high"]
+    slices = members.count() // SLICE + 1
+    dealt = (members.withColumn("own", F.pmod(F.xxhash64("content"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("content", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .join(sets, "content").withColumn("slice", F.pmod(F.xxhash64(*part), F.lit(slices))))
+
+    def compare(some: pd.DataFrame) -> pd.DataFrame:
+        some = some.sort_values([*part, "content"], ignore_index=True)
+        at, content, shingles = some[part].to_numpy(), some["content"].to_numpy(), some["shingles"].to_numpy()
+        edges, out = [0, *(np.flatnonzero((at[1:] != at[:-1]).any(1)) + 1), len(some)], [np.empty((0, 2), np.int64)]
+        for lo, hi in zip(edges, edges[1:]):
+            if hi - lo > 1:
+                roots = local_roots(alike(list(shingles[lo:hi]), min_jaccard))
+                linked = np.flatnonzero(roots != np.arange(hi - lo))
+                out.append(np.stack([content[lo + linked], content[lo + roots[linked]]], 1))
+        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+    return dealt.groupBy("slice").applyInPandas(compare, "a long, b long")
 
 
 def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8, bands: int = 3, min_words: int = 16,
@@ -109,31 +175,22 @@ def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8,
     ``first_doc_id`` (the smallest doc_id with a copy) and ``kept``, true where the passage stays and
     false where it may be removed.
 
-    A passage is a run of repeated paragraphs with at least ``min_words`` words. Three bands find a pair at
-    similarity 0.8 with probability 0.99. Null and empty texts have no passage. Rows without a doc_id
-    cannot be named and are left out. Repeats within one document do not count.
+    A passage is a run of repeated paragraphs with at least ``min_words`` words. Equal paragraphs are always
+    linked; three bands find a pair at similarity 0.8 with probability 0.99. Null and empty texts have no
+    passage. Rows without a doc_id cannot be named and are left out. Repeats within one document do not count.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).dropna()
-    place = F.struct("doc_id", "start", "n")
-    rows = _paragraph_rows(docs, words, bands, False).select(
-        place.alias("place"), "content", F.posexplode("bands").alias("band", "value"))
-    band = Window.partitionBy("band", "value")
-    links = staged(rows.withColumn("first", F.min(F.struct("place", "content")).over(band))
-                   .where("place != first.place")
-                   .select(F.col("place").alias("a"), F.col("first.place").alias("b"), (F.col("content") == F.col("first.content")).alias("same"))
-                   .distinct(), "colliding")
-    near = links.where("not same")
-    ends = near.select(F.explode(F.array("a", "b")).alias("place")).distinct()
-    sets = staged(_paragraph_rows(docs, words, bands, True).select(place.alias("place"), "shingles")
-                  .join(ends, "place").select("place", "shingles"), "shingles")
-    shared = F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y"))
-    verified = (near.join(sets.select(F.col("place").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(sets.select(F.col("place").alias("b"), F.col("shingles").alias("y")), "b")
-                .where(shared >= min_jaccard).select("a", "b"))
-    groups = connected_components(links.where("same").select("a", "b").union(verified), "a", "b")
-    across = groups.groupBy("root").agg(F.max("node.doc_id").alias("last")).where("last != root.doc_id").select("root")
-    found = groups.join(across, "root").select("node.*", F.col("root.doc_id").alias("first_doc_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("first_doc_id"))
+    rows = staged(_paragraph_rows(docs, words, bands), "paragraphs")
+    near = connected_components(_near_links(docs, rows, words, min_jaccard, bands), "a", "b")
+    # Equal paragraphs are one node; a content that is like no other is its own root.
+    contents = (rows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .join(near.withColumnRenamed("node", "content"), "content", "left")
+                .where("root is not null or first < last").withColumn("root", F.coalesce("root", "content")))
+    contents = staged(contents, "contents")
+    across = contents.groupBy("root").agg(F.min("first").alias("first_doc_id"), F.max("last").alias("last_doc_id")).where(
+        "first_doc_id < last_doc_id").drop("last_doc_id")
+    found = (rows.select("doc_id", "start", "n", "content").join(contents.select("content", "root").join(across, "root"), "content")
+             .withColumn("kept", F.col("doc_id") == F.col("first_doc_id")))
     # Runs of paragraphs that follow each other and share their fate; a window holds one document.
     by_doc = Window.partitionBy("doc_id").orderBy("start")
     follows = (F.lag(F.col("start") + F.col("n")).over(by_doc) == F.col("start")) & (F.lag("kept").over(by_doc) == F.col("kept"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def local_roots(linked: np.ndarray) -> np.ndarray:
+    """Position of the first member of each row's component in a square matrix of links."""
+    roots = np.arange(len(linked))
+    while True:
+        low = np.where(linked, roots[None, :], len(linked)).min(1, initial=len(linked))
+        new = np.minimum(roots, low)
+        new = new[new]
+        if (new == roots).all():
+            return roots
+        roots = new
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Components of an undirected graph given as one row per link.
 

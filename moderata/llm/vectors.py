@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moderata.llm.shared import connected_components, staged
+from moderata.llm.shared import connected_components, local_roots, staged
 
 #: Vectors of a bucket that one task compares at a time. Larger buckets are cut into blocks of this
 #: size, and every two blocks are compared.
@@ -28,18 +28,6 @@ def _codes(x: np.ndarray, tables: int, bits: int, seed: int) -> np.ndarray:
     return sides @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def _local_roots(linked: np.ndarray) -> np.ndarray:
-    """Position of the first member of each row's component in a square matrix of links."""
-    roots = np.arange(len(linked))
-    while True:
-        low = np.where(linked, roots[None, :], len(linked)).min(1, initial=len(linked))
-        new = np.minimum(roots, low)
-        new = new[new]
-        if (new == roots).all():
-            return roots
-        roots = new
-
-
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, tables: int = 20, bits: int = 14,
                            seed: int = 42, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links`` (other vectors at ``min_cosine`` or more that were
@@ -103,7 +91,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, tables:
                 first = (codes[lo + a, :table] != codes[lo + b, :table]).all(1)
                 links = np.bincount(a[first], copies[lo + b[first]], minlength=hi - lo).astype(np.int64)
                 some = np.unique(a)
-                out.append(np.stack([node[lo + some], node[lo + _local_roots(linked)[some]], links[some]], 1))
+                out.append(np.stack([node[lo + some], node[lo + local_roots(linked)[some]], links[some]], 1))
         return pd.DataFrame(np.concatenate(out) if out else np.empty((0, 3), np.int64), columns=["node", "root", "links"])
     found = staged(dealt.groupBy("slice").applyInPandas(compare, "node long, root long, links long"), "found")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

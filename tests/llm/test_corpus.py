@@ -117,6 +117,27 @@ def test_passages_inside_other_text_are_found(spark):
         assert " ".join(text[r.start_word:r.start_word + r.n_words]) in shared and r.n_words >= 50
 
 
+def test_copies_are_linked_when_the_first_one_was_edited(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 3)
+    rng = random.Random(11)
+    docs, n = [], 0
+    for _ in range(12):
+        shared = words(rng, 60).split()
+        for edited in [True] * 6 + [False] * 2:  # every twelfth word of the earlier copies is changed
+            copy = [words(rng, 1) if edited and k % 12 == 5 * n % 12 else w for k, w in enumerate(shared)]
+            docs.append((n, f"{words(rng, 30)} {' '.join(copy)} {words(rng, 30)}"))
+            n += 1
+    got = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    removed = {k: sum(r.n_words for r in got if r.doc_id == k and not r.kept) for k in range(7, n, 8)}
+    assert min(removed.values()) >= 30, removed
+
+
+def test_every_two_paragraphs_of_a_band_are_compared():
+    sets = [np.arange(a, a + 10, dtype=np.int64) for a in (0, 5, 6, 100, 5)]
+    want = [[len(set(a) & set(b)) / len(set(a) | set(b)) >= 0.8 for b in sets] for a in sets]
+    assert passages.alike(sets, 0.8).tolist() == want and want[1][2] and not want[0][1]
+
+
 # ---- exact duplicates ---------------------------------------------------------------------------
 
 def test_perfect_hash_has_no_gaps_and_survives_packing():
