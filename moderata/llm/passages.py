@@ -3,7 +3,8 @@
 A passage is often copied into the middle of other text, where line breaks do not mark it off. So texts
 are cut where their own words say so: before the word pair whose hash is the smallest within ``REACH``
 words to either side. A copy is then cut at the same places wherever it stands. The paragraphs have 7
-words or more, 13 on average, so a passage of 50 words holds whole ones.
+words or more, 13 on average, so a passage of 50 words holds whole ones. From these it is followed word
+by word to its ends.
 
 Paragraphs are sets of word shingles. One MinHash value is a band: five-word shingles are seldom shared
 by chance, so bands of one value already tell texts apart and find nearly every pair at the wanted
@@ -58,6 +59,18 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(ends, starts - 1, "right")
 
 
+def _cuts(h: np.ndarray, text: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where paragraphs start, for the word hashes of texts, the text of each word and whether it is the first there."""
+    # Texts lie apart by REACH places, so that no text's words decide where another is cut.
+    at = np.arange(len(h)) + (text + 1) * REACH
+    pair = np.full(at[-1] + REACH + 1, _LONGEST)
+    pair[at[1:]] = np.where(first[1:], _LONGEST, _mix(h[1:] + _mix(h[:-1], 1), 2))
+    low = pair[REACH:-REACH] < _LONGEST
+    for d in range(1, REACH + 1):
+        low &= (pair[REACH:-REACH] < pair[REACH - d:-REACH - d]) & (pair[REACH:-REACH] <= pair[REACH + d:len(pair) - REACH + d])
+    return np.flatnonzero(low[at - REACH] | first)
+
+
 def paragraphs(texts: list[str], words: int, bands: int) -> dict[str, np.ndarray] | None:
     """Text number, start, length, content hash and band values of every paragraph with at least ``words``
     words; also all shingles and where each paragraph's begin and end. Case and white space do not count."""
@@ -66,14 +79,7 @@ def paragraphs(texts: list[str], words: int, bands: int) -> dict[str, np.ndarray
     if n < words:
         return None
     first = np.concatenate([[True], text[1:] != text[:-1]])
-    # Texts lie apart by REACH places, so that no text's words decide where another is cut.
-    at = np.arange(n) + (text + 1) * REACH
-    pair = np.full(at[-1] + REACH + 1, _LONGEST)
-    pair[at[1:]] = np.where(first[1:], _LONGEST, _mix(h[1:] + _mix(h[:-1], 1), 2))
-    low = pair[REACH:-REACH] < _LONGEST
-    for d in range(1, REACH + 1):
-        low &= (pair[REACH:-REACH] < pair[REACH - d:-REACH - d]) & (pair[REACH:-REACH] <= pair[REACH + d:len(pair) - REACH + d])
-    starts = np.flatnonzero(low[at - REACH] | first)
+    starts = _cuts(h, text, first)
     sizes = np.diff(starts, append=n)
     shingles = np.zeros(n, np.uint64)
     for k in range(words):
@@ -169,13 +175,74 @@ def _near_links(docs: DataFrame, rows: DataFrame, words: int, min_jaccard: float
     return dealt.groupBy("slice").applyInPandas(compare, "a long, b long")
 
 
+def _surroundings(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The words on either ``side`` of the found paragraphs, nearest first, as far as ``before`` and ``after``
+    allow. They reach over the next paragraph and the words that decide where it ends: if two texts agreed
+    on all of them, that paragraph would be a copy as well."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(k, _AT_ONCE) for k in range(0, batch.num_rows, _AT_ONCE)):
+                h, text = word_hashes(some.column(1).to_pylist())
+                if not len(h):
+                    continue
+                first = np.concatenate([[True], text[1:] != text[:-1]])
+                cuts = np.append(_cuts(h, text, first), len(h))
+                edges, h, out = np.searchsorted(text, np.arange(some.num_rows + 1)), h.view(np.int64), []
+                for k, (doc, places) in enumerate(zip(some.column(0).to_pylist(), some.column(2).to_pylist())):
+                    for p in places:
+                        start, end = edges[k] + p["start"], edges[k] + p["start"] + p["n"]
+                        if end > edges[k + 1]:  # of another text with this doc_id
+                            continue
+                        low = cuts[max(np.searchsorted(cuts, start) - 1, 0)] - REACH - 1
+                        high = cuts[min(np.searchsorted(cuts, end, "right"), len(cuts) - 1)] + REACH + 1
+                        before = h[max(edges[k], low, start - p["before"]):start][::-1]
+                        after = h[end:min(edges[k + 1], high, end + p["after"])]
+                        out += [(doc, p["start"], p["root"], p["kept"], side, w[0], w) for side, w in enumerate((before, after)) if len(w)]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+    names = ["doc_id", "start", "root", "kept", "side", "next", "words"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+    places = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "root", "kept", "before", "after")).alias("places"))
+    return docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        cut, "doc_id long, start int, root long, kept boolean, side int, next long, words array<long>")
+
+
+def _extended(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Found paragraphs with ``start`` and ``end`` moved outwards, word by word, as long as a copy and the
+    one that stays agree. Neither moves into another found paragraph."""
+    by_doc = Window.partitionBy("doc_id").orderBy("start")
+    gap_before = F.greatest(F.col("start") - F.coalesce(F.lag(F.col("start") + F.col("n")).over(by_doc), F.lit(0)), F.lit(0))
+    gap_after = F.greatest(F.coalesce(F.lead("start").over(by_doc), F.lit(2 ** 31 - 1)) - F.col("start") - F.col("n"), F.lit(0))
+    found = staged(found.select("*", gap_before.alias("gap_before"), gap_after.alias("gap_after"),
+                                (F.col("kept") & F.coalesce(F.lag("kept").over(by_doc), F.lit(False))).alias("stays_before"),
+                                (F.col("kept") & F.coalesce(F.lead("kept").over(by_doc), F.lit(False))).alias("stays_after")), "found")
+    # A copy may begin or end in the midst of a passage that stays.
+    free = [F.when(F.col(f"stays_{side}"), F.lit(2 ** 31 - 1)).otherwise(F.col(f"gap_{side}")).alias(side) for side in ("before", "after")]
+    around = staged(_surroundings(docs, found.select("*", *free).where("before > 0 or after > 0")), "surroundings")
+    copy, stays = (around.where(F.col("kept") == kept).select("root", "side", "next", F.struct("doc_id", "start").alias(name), F.col("words").alias(f"{name}_words"))
+                   for kept, name in ((False, "copy"), (True, "stays")))
+    differs = F.array_position(F.zip_with("copy_words", "stays_words", lambda a, b: a.eqNullSafe(b)), False)
+    more = (copy.join(stays, ["root", "side", "next"])
+            .select("side", F.when(differs > 0, differs - 1).otherwise(F.size("copy_words")).cast("int").alias("more"),
+                    F.explode(F.array("copy", "stays")).alias("place"))
+            .groupBy("place.doc_id", "place.start").agg(F.max(F.when(F.col("side") == 0, F.col("more"))).alias("more_before"),
+                                                        F.max(F.when(F.col("side") == 1, F.col("more"))).alias("more_after")))
+    moved = [F.least(F.coalesce(f"more_{side}", F.lit(0)), f"gap_{side}") for side in ("before", "after")]
+    wide = found.join(more, ["doc_id", "start"], "left").select(
+        "doc_id", "first_doc_id", "kept", (F.col("start") - moved[0]).alias("start"), (F.col("start") + F.col("n") + moved[1]).alias("end"))
+    # What stays is not cut by a neighbour that goes.
+    last, following = (F.when(~F.col("kept") & f("kept").over(by_doc), f(c).over(by_doc)) for f, c in ((F.lag, "end"), (F.lead, "start")))
+    return wide.select("doc_id", "first_doc_id", "kept", F.greatest("start", last).alias("start"), F.least("end", following).alias("end"))
+
+
 def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8, bands: int = 3, min_words: int = 16,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per passage that another document has too: ``doc_id``, ``start_word``, ``n_words``,
     ``first_doc_id`` (the smallest doc_id with a copy) and ``kept``, true where the passage stays and
     false where it may be removed.
 
-    A passage is a run of repeated paragraphs with at least ``min_words`` words. Equal paragraphs are always
+    A passage is a run of repeated paragraphs and the words around it that the copies share, if these are
+    at least ``min_words`` words together. Equal paragraphs are always
     linked; three bands find a pair at similarity 0.8 with probability 0.99. Null and empty texts have no
     passage. Rows without a doc_id cannot be named and are left out. Repeats within one document do not count.
     """
@@ -193,8 +260,8 @@ def repeated_passages(docs: DataFrame, words: int = 5, min_jaccard: float = 0.8,
              .withColumn("kept", F.col("doc_id") == F.col("first_doc_id")))
     # Runs of paragraphs that follow each other and share their fate; a window holds one document.
     by_doc = Window.partitionBy("doc_id").orderBy("start")
-    follows = (F.lag(F.col("start") + F.col("n")).over(by_doc) == F.col("start")) & (F.lag("kept").over(by_doc) == F.col("kept"))
-    return (found.withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(by_doc))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start_word"), F.sum("n").alias("n_words"),
+    follows = (F.lag("end").over(by_doc) >= F.col("start")) & (F.lag("kept").over(by_doc) == F.col("kept"))
+    return (_extended(docs, found).withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(by_doc))
+            .groupBy("doc_id", "run").agg(F.min("start").alias("start_word"), (F.max("end") - F.min("start")).alias("n_words"),
                                           F.min("first_doc_id").alias("first_doc_id"), F.first("kept").alias("kept"))
             .where(F.col("n_words") >= min_words).drop("run"))

@@ -132,6 +132,25 @@ def test_copies_are_linked_when_the_first_one_was_edited(spark, monkeypatch):
     assert min(removed.values()) >= 30, removed
 
 
+def test_passages_are_found_up_to_their_ends(spark):
+    rng = random.Random(12)
+    docs, want = [], set()
+    for k in range(40):
+        shared, before = words(rng, 50), [rng.randint(0, 40) for _ in range(2)]
+        for i, n in enumerate(before):
+            docs.append((2 * k + i, f"{words(rng, n)} {shared} {words(rng, 30 * i)}"))
+            want.add((2 * k + i, n, 50, 2 * k, i == 0))
+    # The later copy starts in the midst of what stays.
+    shared = words(rng, 120).split()
+    docs += [(100, " ".join(shared)), (101, " ".join([words(rng, 9), *shared[33:90], words(rng, 9)]))]
+    want.add((101, 9, 57, 100, False))
+    got = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.start_word, r.n_words, r.first_doc_id, r.kept) for r in got if r.doc_id != 100}
+    # A paragraph at an end may be alike, not equal, and then hold a word more.
+    assert len(found & want) >= 0.9 * len(want) and len(found) >= 0.95 * len(want)
+    assert all(any(doc == d and abs(start - s) <= 2 and abs(n - m) <= 2 for d, s, m, *_ in want) for doc, start, n, *_ in found)
+
+
 def test_every_two_paragraphs_of_a_band_are_compared():
     sets = [np.arange(a, a + 10, dtype=np.int64) for a in (0, 5, 6, 100, 5)]
     want = [[len(set(a) & set(b)) / len(set(a) | set(b)) >= 0.8 for b in sets] for a in sets]
