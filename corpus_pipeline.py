@@ -1,7 +1,7 @@
 """Prepares a document corpus for language-model training, stage by stage.
 
 ``run(spark, tables_dir)`` reads ``documents``, drops texts without a language, exact copies and near
-copies, mixes the sources to their target weights and encodes what is left. Each stage's result is
+copies, mixes the sources to their target weights, encodes what is left and decodes it again as a check. Each stage's result is
 written to the shared folder before the next one reads it.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from moderata.llm import byte_bpe, exact, language, mixing, simhash
-from moderata.llm.shared import staged
+from moderata.llm.shared import staged, whole_text
 from moderata.sources.tables import read_table
 
 
@@ -57,10 +57,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document; the texts are not kept."""
+    """Token ids of every document, and whether they decode to the bytes of its text; the texts are not kept."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_bpe.with_token_ids(docs.select("doc_id", "source", "lang", "text"), ranks).select(
-        "doc_id", "source", "lang", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    ids = byte_bpe.with_token_ids(docs.select("doc_id", "source", "lang", "text"), ranks)
+    return ids.select("doc_id", "source", "lang", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                      (byte_bpe.decoded("ids", ranks) == whole_text().cast("binary")).alias("decodes"))
 
 
 STAGES = [

@@ -318,3 +318,4 @@ def test_pipeline_stages_on_odd_rows_and_empty_tables(spark, tmp_dir):
             if stage == "near copies":
                 assert sorted(r.doc_id for r in docs.collect()) == (list(range(30)) if some else [])
         assert docs.count() > 0 if some else docs.count() == 0
+        assert docs.where("decodes").count() == docs.count()
