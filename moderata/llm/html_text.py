@@ -4,12 +4,14 @@ A page becomes the sequence of its text blocks. Each block is described by the t
 around it and by its words, all hashed, and by a few measures. A bidirectional LSTM reads the whole
 sequence and decides for every block whether it belongs to the article, so what stands before and
 after a block counts too. The network is plain numpy and is trained on pages composed at fit time:
-real words in varied mark-up whose article is known.
+varied mark-up whose article is known, with the words that real pages have in each kind of block. What
+kind a real block is, its page's own tags tell.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -26,8 +28,9 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|template|noscript|sv
                     re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_SPOKEN = re.compile(r"\w+|©")
 
-PATHS, WORDS, MEASURES, HIDDEN = 192, 32, 5, 12
+PATHS, WORDS, MEASURES, HIDDEN = 192, 512, 5, 12
 
 
 def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
@@ -84,16 +87,25 @@ class _Slots(dict):
         return x
 
 
-_PATHS = _Slots()
+class _WordSlots(dict):
+    def __missing__(self, word: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = slot = PATHS + _slot(word, WORDS)
+        return slot
+
+
+_PATHS, _WORD_SLOTS = _Slots(), _WordSlots()
 
 
 def features(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
-    """A row per block: its path, its first and last words hashed, and measures."""
+    """A row per block: its path, all its words hashed, and measures."""
     x = np.zeros((len(page), PATHS + WORDS + MEASURES), np.float32)
     for i, (text, path, linked) in enumerate(page):
         x[i, :PATHS] = _PATHS[path]
-        for w in (text[:60] + " " + text[-60:]).lower().split():
-            x[i, PATHS + _slot(w, WORDS)] = 0.3
+        said = {_WORD_SLOTS[w] for w in _SPOKEN.findall(text.lower())}
+        if said:
+            x[i, list(said)] = 1 / len(said) ** 0.5  # long and short blocks weigh the same
         x[i, -MEASURES:] = (np.log1p(len(text)) / 5, linked, (i + 1) / len(page), text[-1] in ".!?…", text.count(",") > 1)
     return x
 
@@ -211,21 +223,52 @@ def _wrap(opened: str, inner: str) -> str:
     return opened + inner + "".join(f"</{t}>" for t in reversed(_CLOSE.findall(opened)))
 
 
-def composed_page(words: list[str], rng: np.random.Generator) -> str:
+def words_by_kind(pages: list[list[tuple[str, tuple[str, ...], float]]]) -> dict[str, list[str]]:
+    """The words of article, nav, aside and footer blocks as often as they occur, and of those ``outside``
+    an article that no such tag marks: notices, adverts, comments. A kind that no page has takes the words
+    of the other blocks outside articles, or else all words."""
+    said: dict[str, list[str]] = {kind: [] for kind in ("article", "nav", "aside", "footer", "outside")}
+    for page in pages:
+        has_article = any("<article>" in path or "<main>" in path for _, path, _ in page)
+        for text, path, _ in page:
+            kind = next((k for k in ("nav", "aside", "footer") if f"<{k}>" in path), None)
+            if kind is None and has_article:
+                kind = "article" if "<article>" in path or "<main>" in path else "outside"
+            if kind:
+                said[kind] += text.split()
+    every = [w for page in pages for text, _, _ in page for w in text.split()] or ["word"]
+    # A word that a kind has seldom may be there by chance; any word stands in for it.
+    rng = np.random.default_rng(len(every))
+    for kind, words in said.items():
+        times = Counter(words)
+        words = words * (1 + _LEAST // max(len(words), 1))
+        said[kind] = [w if times[w] >= _OFTEN else every[i] for w, i in zip(words, rng.integers(0, len(every), len(words)))]
+    others = [w for kind, words in said.items() if kind != "article" for w in words]
+    return {kind: words or (kind != "article" and (said["outside"] or others)) or every for kind, words in said.items()}
+
+
+def _kind(opened: str) -> str:
+    """Whose words stand in a part of the page that is opened so."""
+    return next((kind for kind, signs in (("nav", "<nav|menu|header|breadcrumbs|navigation|top-bar"), ("footer", "footer|copyright"),
+                                          ("aside", "<aside|sidebar|related|widget")) if re.search(signs, opened)), "outside")
+
+
+def composed_page(words: dict[str, list[str]], rng: np.random.Generator) -> str:
     """A made-up page. Every article word starts with a mark that no other has,
     so the labels can be read off the parsed blocks."""
-    def say(n: int, mark: str = "") -> str:
-        w = [mark + words[i] for i in rng.integers(0, len(words), n)]
+    def say(n: int, mark: str = "", kind: str = "article") -> str:
+        w = [mark + words[kind][i] for i in rng.integers(0, len(words[kind]), n)]
         w = [x + "," if rng.random() < 0.08 else x for x in w]
         return " ".join(w).capitalize() + ("." if n > 6 or rng.random() < 0.5 else "")
 
     def other(where: str) -> str:
         opened = rng.choice(re.split(r"[|\n]", OTHER[where]))
+        kind = _kind(opened)
         if "<li>" in opened and "comment" not in opened:
-            items = "".join(f"<li><a href='/'>{say(int(rng.integers(1, 4)))}</a></li>" for _ in range(int(rng.integers(2, 8))))
+            items = "".join(f"<li><a href='/'>{say(int(rng.integers(1, 4)), kind=kind)}</a></li>" for _ in range(int(rng.integers(2, 8))))
             return _wrap(opened.replace("<li>", ""), items)
-        owner = f"© {say(1)} · " if ("footer" in opened or "copyright" in opened) and rng.random() < 0.6 else ""
-        return "".join(_wrap(opened, owner + say(int(rng.integers(2, 30)))) for _ in range(int(rng.integers(1, 3))))
+        owner = f"© {say(1, kind=kind)} · " if ("footer" in opened or "copyright" in opened) and rng.random() < 0.6 else ""
+        return "".join(_wrap(opened, owner + say(int(rng.integers(2, 30)), kind=kind)) for _ in range(int(rng.integers(1, 3))))
 
     parts = [f"<h1>{say(int(rng.integers(3, 12)), _MARK)}</h1>"] * int(rng.random() < 0.8)
     for _ in range(int(rng.integers(1, 12))):
@@ -241,12 +284,13 @@ def composed_page(words: list[str], rng: np.random.Generator) -> str:
 
 
 _MARK = "\ue000"  # a private character
+_OFTEN, _LEAST = 5, 20_000  # times a word tells its kind from, and words that a kind is dealt at least
 
 
-def train(pages: DataFrame, sample_pages: int = 50, composed: int = 1200, seed: int = 42, html: str = "html") -> BlockLabeller:
+def train(pages: DataFrame, sample_pages: int = 400, composed: int = 1200, seed: int = 42, html: str = "html") -> BlockLabeller:
     """Trains on ``composed`` made-up pages with the words of at most ``sample_pages`` real ones."""
     sample = pages.where(F.col(html).isNotNull()).select(F.substring(html, 1, 20_000).alias("h")).limit(sample_pages).collect()
-    words = sorted({w for r in sample for text, _, _ in blocks(r.h) for w in text.split()}) or ["word"]
+    words = words_by_kind([blocks(r.h) for r in sample])
     rng, xs, ys = np.random.default_rng(seed), [], []
     for _ in range(composed):
         page = blocks(composed_page(words, rng))

@@ -299,6 +299,21 @@ def test_article_text_without_its_surroundings(spark, sf001):
     assert got == [f"A & B {words_of(8)} Second part: {words_of(5)}", "", ""]
 
 
+def test_words_tell_comments_and_adverts_in_plain_blocks(spark):
+    rng = random.Random(13)
+    story, advert = (words(rng, 60).split() for _ in range(2))
+    say = lambda kind, n: " ".join(rng.choices(kind, k=n)) + "."
+    tagged = [(f"<article><p>{say(story, 40)}</p><p>{say(story, 30)}</p></article><div class='x'>{say(advert, 12)}</div>"
+               f"<aside>{say(advert, 12)}</aside><footer>{say(advert, 9)}</footer>",) for _ in range(40)]
+    model = html_text.train(spark.createDataFrame(tagged, "html string"))
+    right = 0
+    for _ in range(50):
+        parts = [(say(advert, 15), False), *((say(story, 25), True) for _ in range(3)), (say(advert, 15), False), (say(advert, 20), False)]
+        page = html_text.blocks("<body>" + "".join(f"<div>{text}</div>" for text, _ in parts) + "</body>")
+        right += sum((p >= 0.5) == wanted for p, (_, wanted) in zip(model.predict([html_text.features(page)])[0], parts))
+    assert right >= 0.95 * 300
+
+
 # ---- the pipeline -------------------------------------------------------------------------------
 
 def test_pipeline_stages_on_odd_rows_and_empty_tables(spark, tmp_dir):
