@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderata.llm import byte_bpe, exact, html_text, language, mixing, passages, simhash, token_counts, vectors, warc
+from moderata.llm import byte_bpe, exact, html_text, language, mixing, passages, quality, simhash, token_counts, vectors, warc, whitening
 from moderata.sources.tables import read_table
 
 
@@ -82,3 +82,16 @@ def extract_articles_job(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Passages that several documents share, and which copy stays."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def whiten_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the eight main components of all, each with variance one."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def judge_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep: those with 20 words or more, few repeated passages, and votes that speak for them."""
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return quality.judged(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("good") >= 0.5)).alias("kept"), "good", "votes")

@@ -12,6 +12,7 @@ JOBS = {
     jobs.encode_documents_job: "documents",
     jobs.identify_languages_job: "documents",
     jobs.repeated_passages_job: "documents",
+    jobs.judge_documents_job: "documents",
     jobs.near_duplicate_vectors_job: "embeddings",
     jobs.archive_pages_job: "pages",
     jobs.extract_articles_job: "pages",
