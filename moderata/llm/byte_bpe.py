@@ -25,6 +25,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 _CACHED = 600_000  # encoded parts a worker keeps; when full it starts again
 _AT_ONCE = 200     # texts cut into parts at a time
+_IDS_AT_ONCE = 1 << 18  # ids decoded at a time
 _BETWEEN = "\u0100"  # not the character of any byte
 
 
@@ -90,6 +91,9 @@ class ByteBpe:
         self.parts = splitter(split)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialized_model(self.tokens))
         self.known: dict[str, bytes] = {}  # ids of a part, packed
+        self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in self.tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text. A part that is a token itself needs no merging."""
@@ -110,8 +114,14 @@ class ByteBpe:
         ends = [*np.flatnonzero(ids == len(self.tokens)).tolist(), len(ids)]
         return [ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._spelled(ids[first:first + _IDS_AT_ONCE]) for first in range(0, len(ids), _IDS_AT_ONCE))
+
+    def _spelled(self, ids: np.ndarray) -> bytes:
+        """Copies the tokens' bytes out of one array that holds them all."""
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -119,16 +129,24 @@ def _bpe(ranks: bytes, split: str) -> ByteBpe:
     return ByteBpe(ranks, split)
 
 
+def _ids(texts: pa.Array, bpe: ByteBpe) -> pa.ListArray:
+    flat, ends = [np.empty(0, np.int32)], [0]
+    for first in range(0, len(texts), _AT_ONCE):
+        for ids in bpe.encode([t.as_py() or "" for t in texts[first:first + _AT_ONCE]]):
+            flat.append(ids)
+            ends.append(ends[-1] + len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat)))
+
+
+def _bytes(arrays: pa.ListArray, bpe: ByteBpe) -> pa.Array:
+    return pa.array([bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in arrays], pa.binary())
+
+
 def encoded(text: str | Column, ranks: bytes, split: str = SPLIT) -> Column:
     """Token ids of a text column as ``array<int>``; null texts give an empty array."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, flat, ends = _bpe(ranks, split), [np.empty(0, np.int32)], [0]
-        for first in range(0, len(texts), _AT_ONCE):
-            for ids in bpe.encode([t.as_py() or "" for t in texts[first:first + _AT_ONCE]]):
-                flat.append(ids)
-                ends.append(ends[-1] + len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat)))
+        return _ids(texts, _bpe(ranks, split))
     return encode(text)
 
 
@@ -136,11 +154,21 @@ def decoded(ids: str | Column, ranks: bytes, split: str = SPLIT) -> Column:
     """The bytes of a column of token ids; null ids give no bytes."""
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        bpe = _bpe(ranks, split)
-        return pa.array([bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in arrays], pa.binary())
+        return _bytes(arrays, _bpe(ranks, split))
     return decode(ids)
 
 
+def round_trip(text: str | Column, ranks: bytes, split: str = SPLIT) -> Column:
+    """``ids`` as ``encoded`` gives them and the ``bytes`` that ``decoded`` makes of them, in one struct. Spark would
+    encode every text twice if both functions were nested."""
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        bpe = _bpe(ranks, split)
+        ids = _ids(texts, bpe)
+        return pa.StructArray.from_arrays([ids, _bytes(ids, bpe)], ["ids", "bytes"])
+    return there_and_back(text)
+
+
 def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "ids") -> DataFrame:
     """Adds the token ids of every whole text."""
     return docs.withColumn(out, encoded(text, ranks))

@@ -51,8 +51,8 @@ def count_tokens_job(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Encodes every document to byte-level BPE ids, decodes them, and gives digests of both."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    ids = byte_bpe.with_token_ids(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return ids.withColumn("bytes", byte_bpe.decoded("ids", ranks)).select(
+    docs = read_table(spark, root, "documents")
+    return docs.select("doc_id", byte_bpe.round_trip("text", ranks).alias("t")).select("doc_id", "t.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
