@@ -152,7 +152,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without the repeats of a text. Of rows that repeat both doc_id and text one stays."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept")).distinct()
-    d = docs.withColumn("_digest", text_digest())
-    return (d.join(kept, d.doc_id.eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
+    d = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
+    return (d.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+            .dropDuplicates(["id", "digest"]).select("doc.*"))

@@ -41,21 +41,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def sample_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                  seed: int = 42, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+                  seed: int = 42, doc_id: str = "doc_id", source: str = "source", text: str = "text",
+                  order: str | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
     (its source's, in words) and ``copies``, how often the mix takes it.
 
     Sizes are whole texts in words; null texts have none. Null is a source like any other. A source
     without words has target 0 and none of its documents is taken. The order and the offsets depend on
-    the rows and ``seed`` alone, so reruns agree. Rows alike in doc_id and size are interchangeable.
+    the rows and ``seed`` alone, so reruns agree. Rows alike in doc_id and size are interchangeable. ``order`` names a
+    column to use for the order where ``doc_id`` changes from run to run.
     """
     words = F.regexp_count(whole_text(text), F.lit(SPACE.replace("[", "[^") + "+")).cast("long")
-    rows = staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.alias("size")), "sizes")
+    rows = staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.alias("size"),
+                              F.xxhash64(F.lit(seed), order or doc_id).alias("mixed")), "sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = staged(source_targets(totals, weights, share, most), "targets")
     # Ranks within a source, however large: cut the order into ranges, count each, add up the earlier ones.
-    shuffled = F.xxhash64(F.lit(seed), "doc_id")
-    ranged = staged(rows.withColumn("mixed", shuffled).repartitionByRange("source", "size", "mixed")
+    ranged = staged(rows.repartitionByRange("source", "size", "mixed")
                     .withColumn("part", F.spark_partition_id()), "size-order")
     ahead = ranged.groupBy("source", "part").count().withColumn("ahead", F.coalesce(F.sum("count").over(
         Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

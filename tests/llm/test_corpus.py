@@ -270,6 +270,8 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, odd_texts):
     df = spark.createDataFrame([*enumerate(odd_texts), (-1, None)], "i long, text string")
     ids = df.select("i", byte_bpe.encoded("text", ranks).alias("ids"))
     got = {r.i: r for r in ids.withColumn("back", byte_bpe.decoded("ids", ranks)).collect()}
+    both = df.select("i", byte_bpe.round_trip("text", ranks).alias("t")).select("i", "t.*")
+    assert {r.i: (r.ids, r.bytes) for r in both.collect()} == {i: (r.ids, r.back) for i, r in got.items()}
     for i, t in enumerate(odd_texts):
         assert got[i].ids == library.encode_ordinary(t) and bytes(got[i].back) == t.encode()
     assert got[-1].ids == [] and bytes(got[-1].back) == b""
@@ -321,16 +323,30 @@ def test_pipeline_stages_on_odd_rows_and_empty_tables(spark, tmp_dir):
 
     rng = random.Random(9)
     texts = [words(rng, 60) for _ in range(30)]
-    rows = [(i, t, "en", f"s{i % 3}", "x") for i, t in enumerate(texts)]
-    rows += [(50, texts[0], "en", "s1", "x"), (51, None, None, None, None), (52, "", "en", "s1", "x"), rows[4], rows[4], (None, texts[2], None, None, "x")]
+    rows = [(i, t, "en", f"s{i % 3}") for i, t in enumerate(texts)]
+    rows += [(50, texts[0], "en", "s1"), (51, None, None, None), (52, "", "en", "s1"), rows[4], rows[4], (None, texts[2], None, None)]
+    # Names that the stages use themselves.
+    names = ["_row", "row", "doc", "copies", "digest", "id", "_metadata", "fp", "size"]
     for name, some in ("rows", rows), ("empty", []):
         path = f"{tmp_dir}/{name}/documents.parquet"
-        spark.createDataFrame(some, DOCS + ", _row string").drop("_row").write.parquet(path)
+        spark.createDataFrame([r + tuple(names) for r in some], ", ".join([DOCS, *(f"{n} string" for n in names)])).write.parquet(path)
         docs = spark.read.parquet(path)
         for stage, step in corpus_pipeline.STAGES:
             step(spark, docs, tmp_dir).write.parquet(f"{tmp_dir}/{name}/{stage}")
             docs = spark.read.parquet(f"{tmp_dir}/{name}/{stage}")
+            assert stage == "encode" or all(r[n] == n for n in names for r in docs.select(names).collect())
             if stage == "near copies":
                 assert sorted(r.doc_id for r in docs.collect()) == (list(range(30)) if some else [])
         assert docs.count() > 0 if some else docs.count() == 0
         assert docs.where("decodes").count() == docs.count()
+
+
+def test_mix_does_not_depend_on_the_files(spark, tmp_dir, sf001):
+    import corpus_pipeline
+
+    mixes = []
+    for files in 2, 5:
+        path = f"{tmp_dir}/{files}"
+        spark.read.parquet(os.path.join(sf001, "documents.parquet")).repartition(files).write.parquet(path)
+        mixes.append(sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, spark.read.parquet(path), tmp_dir).collect()))
+    assert mixes[0] == mixes[1] and len(set(mixes[0])) < len(mixes[0])
