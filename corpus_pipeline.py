@@ -19,10 +19,12 @@ from moderata.sources.tables import read_table
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """Adds ``_row``, which tells every row from all others, even copies of it: the file it lies in and
-    its number there. A frame that is not read from files is written first."""
+    """Each row as ``doc``, which keeps its columns apart from those of the stages, and ``row``, which tells it from all
+    others, even copies of it: the file it lies in and its number there. A frame that is not read from files is
+    written first."""
     try:
-        return docs.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_row"))
+        file = docs.metadataColumn("_metadata")
+        return docs.select(F.struct("*").alias("doc"), F.struct(file["file_path"], file["row_index"]).alias("row"))
     except AnalysisException:
         return identified(staged(docs, "rows"))
 
@@ -30,9 +32,9 @@ def identified(docs: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the documents that have a language; texts that are null or have no letter go."""
     model = language.learn(docs.where(~language.held_out()))
-    return (docs.withColumn("_lang", language.language("text", model).getField("lang"))
-            .where(F.when(F.lit(model is None), F.col("text").rlike(r"\p{L}")).otherwise(F.col("_lang") != language.UNDETERMINED))
-            .drop("_lang"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language("text", model).getField("lang") != language.UNDETERMINED)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,25 +45,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document, the smallest doc_id's, of each group whose fingerprints are linked. Rows
     without a doc_id come last."""
-    rows = identified(docs).withColumn("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    gone = simhash.near_duplicates(rows, words=3, max_bits=2, doc_id="_key").where("doc_id != component_id")
-    return rows.join(gone.select(F.col("doc_id._row").alias("_gone")), F.col("_row") == F.col("_gone"), "left_anti").select(*docs.columns)
+    rows = identified(docs)
+    keyed = rows.select(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("doc_id"), "doc.text")
+    gone = simhash.near_duplicates(keyed, words=3, max_bits=2).where("doc_id != component_id")
+    return rows.join(gone.select("doc_id.row"), "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes each source's documents as often as its target weight asks; copies are repeated rows."""
+    """Takes each source's documents as often as its target weight asks; copies are repeated rows. Which documents
+    are taken depends on their doc_id, not on the files they lie in."""
     rows = identified(docs)
-    copies = mixing.sample_copies(rows, doc_id="_row").where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
-    return (rows.join(copies, F.col("_row") == F.col("_taken"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns))
+    copies = mixing.sample_copies(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), doc_id="row", order="doc_id")
+    taken = copies.where("copies > 0").select(F.col("doc_id").alias("row"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    return rows.join(taken, "row").select("doc", F.explode("copies")).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the bytes of its text; the texts are not kept."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = byte_bpe.with_token_ids(docs.select("doc_id", "source", "lang", "text"), ranks)
-    return ids.select("doc_id", "source", "lang", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                      (byte_bpe.decoded("ids", ranks) == whole_text().cast("binary")).alias("decodes"))
+    ids = docs.select("doc_id", "source", "lang", "text", byte_bpe.round_trip("text", ranks).alias("t"))
+    return ids.select("doc_id", "source", "lang", F.size("t.ids").cast("long").alias("n_tokens"), "t.ids",
+                      (F.col("t.bytes") == whole_text().cast("binary")).alias("decodes"))
 
 
 STAGES = [
