@@ -101,8 +101,9 @@ def assign_batches_job(spark: SparkSession, csv_root: str) -> DataFrame:
     return I.assign_batches(drop_empty_job(spark, csv_root)).select("object_key", "row_number", "batch_num")
 
 
-def csv_schema_check_job(spark: SparkSession, csv_root: str, quarantine: str | None = None) -> DataFrame:
-    d = CSV.csv_schema_check(parsed_exports(spark, csv_root))
+def csv_schema_check_job(spark: SparkSession, csv_root: str, quarantine: str | None = None,
+                         objects: DataFrame | None = None) -> DataFrame:
+    d = CSV.csv_schema_check(parsed_exports(spark, csv_root), objects=objects)
     d.filter(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine or work_dir(spark, "csv_quarantine"))
     return d
 

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -59,10 +60,45 @@ def test_csv_files_of_odd_shapes(spark, tmp_dir):
     assert got == {("unnamed.csv", "hello"), ("wide.csv", "far"), ("crlf.csv", "x\r\ny"), ("crlf.csv", "plain"), ("last.csv", "end")}
 
 
+def test_large_files_are_read_in_many_ranges(spark, tmp_dir):
+    """Ranges end anywhere: inside quotes, between doubled quotes, inside a character. Random made-up fields."""
+    rng = random.Random(4)
+    pieces = ["a", "é😀", ",", '""', "\n", "\r\n", " ", "word " * 9]
+    loose = ["", "plain", 'st"ray', "é", '""', '"closed"and more', '"a"b"c']
+
+    def field():
+        return rng.choice(loose) if rng.random() < 0.5 else '"' + "".join(rng.choices(pieces, k=rng.choice([0, 2, 9, 60]))) + '"'
+    for name, end in ("lf.csv", "\n"), ("crlf.csv", "\r\n"), ("one quote opens.csv", "\n"):
+        rows = ['\ufeff"text_raw",id'] + [",".join(field() for _ in range(rng.randint(1, 4))) for _ in range(400)]
+        rows[200] = '"' + "many lines\n" * 2_000 + '",x'
+        rows[201] = '"' + '""' * 100_000 + '"'
+        rows[202] = ""
+        with open(f"{tmp_dir}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write(end.join(rows) + ('\n"open to the end\nof the file' if name[0] == "o" else end))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    try:
+        assert spark.read.text(tmp_dir).rdd.getNumPartitions() > 200
+        got = CSV.csv_rows(spark, tmp_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    csv.field_size_limit(1 << 30)
+    for name in os.listdir(tmp_dir):
+        with open(f"{tmp_dir}/{name}", newline="", encoding="utf-8-sig") as f:
+            want = [r for r in csv.reader(f, quoting=csv.QUOTE_NOTNULL) if r]
+        mine = sorted((r for r in got if r.object_key == name), key=lambda r: r.row_number)
+        assert [r.row_number for r in mine] == list(range(len(want)))
+        assert [r.fields for r in mine] == want
+        assert {tuple(r.header) for r in mine} == {("text_raw", "id")}
+
+
 def test_csv_schema_check(spark, tmp_dir):
     _land(tmp_dir)
+    open(f"{tmp_dir}/nothing.csv", "w").close()
+    objects = spark.createDataFrame([(key, "x") for key in [*FILES, "nothing.csv"]], "object_key string, status string")
     got = {r.object_key: (r.status, r.data_rows, r.short_rows, r.kept_rows)
-           for r in CSV.csv_schema_check(CSV.csv_rows(spark, tmp_dir)).collect()}
+           for r in CSV.csv_schema_check(CSV.csv_rows(spark, tmp_dir), objects=objects).collect()}
+    assert got["nothing.csv"] == ("no_text_column", 0, 0, 0)
     assert got["a/one.csv"] == ("ok", 7, 1, 4)
     assert got["a/two.csv"] == ("ok", 2, 0, 2)
     assert got["b/wrong.csv"][0] == "no_text_column"
