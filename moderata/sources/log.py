@@ -16,6 +16,7 @@ from moderata.operators.ordered import bounded_broadcast
 from moderata.session import path_exists
 from moderata.sources.schemas import LOG_RECORD
 from moderata.sources.tables import stream_parquet
+from moderata.sources.versioned import read_current, replace
 
 LOG_COLUMNS = [f.name for f in LOG_RECORD.fields]
 
@@ -69,11 +70,11 @@ def kafka_log_scan(spark: SparkSession, bootstrap_servers: str,
             .load().select(*LOG_COLUMNS))
 
 
-_COMMITS = "topic string, partition int, batch_id long"
+_ENDS = "topic string, partition int, end long"
 
 
-def _commits_path(log_path: str) -> str:
-    return f"{log_path.rstrip('/')}/_publish_batches"
+def _commit_path(log_path: str, batch_id: int) -> str:
+    return f"{log_path.rstrip('/')}/_publish_batches/batch_id={batch_id}"
 
 
 def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequence[str],
@@ -81,40 +82,53 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order: Sequ
     """Append ``messages`` (``topic``, ``partition``, ``value`` and any other columns) to a
     file-backed log and return the appended records with their offsets.
 
-    Each topic partition continues from its largest existing offset, in ``order``
-    (which must be unique per partition). A ``batch_id`` already recorded for a topic
-    partition appends nothing, so a replayed publish adds no duplicates. ``staging_path`` belongs
-    to the batch: once it is written, a run of the batch that follows takes records and offsets
-    from there, appends what the log lacks and returns them all. One writer per partition is assumed.
+    Each topic partition continues from its largest offset, in ``order`` (which must be unique per
+    partition). A ``batch_id`` already recorded for a topic partition appends nothing, so a replayed
+    publish adds no duplicates. ``staging_path`` belongs to the batch: once it is written, a run of the
+    batch that follows takes records and offsets from there, appends what the log lacks and returns them all.
+
+    A small table beside the log holds the largest offset of each topic partition. Offsets are entered there
+    before records are appended, so an append reads nothing of earlier batches. Only the first one to a
+    partition that others have filled reads that partition. After that, this function is its one writer; a batch
+    that was interrupted is run again before the next one.
     """
-    if path_exists(spark, f"{staging_path}/_SUCCESS"):
-        return _append_missing(spark, spark.read.parquet(staging_path), log_path, batch_id)
-    exists = path_exists(spark, log_path)
-    msgs = messages
-    if exists and path_exists(spark, _commits_path(log_path)):
-        done = (spark.read.schema(_COMMITS).parquet(_commits_path(log_path))
-                .filter(F.col("batch_id") == batch_id).select("topic", "partition"))
-        msgs = msgs.join(done, ["topic", "partition"], "left_anti")
-    if exists:
-        # Only the folders of the partitions being published are read (at most one row
-        # per topic partition comes back to the driver to name them).
-        targets = [(r.topic, r.partition) for r in msgs.select("topic", "partition").distinct().collect()]
-        wanted = F.lit(False)
-        for topic, part in targets:
-            wanted = wanted | ((F.col("topic") == topic) & (F.col("partition") == part))
-        ends = (spark.read.schema(LOG_RECORD).parquet(log_path).filter(wanted)
-                .groupBy("topic", "partition").agg(F.max("offset").alias("_end")))
-        msgs = msgs.join(bounded_broadcast(ends), ["topic", "partition"], "left")
-    else:
-        msgs = msgs.withColumn("_end", F.lit(None).cast("long"))
-    staged = (_numbered(msgs, order, f"{staging_path}_in_order")
-              .withColumn("offset", F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_rank"))
-              .withColumn("timestamp", F.current_timestamp())
-              .drop("_end", "_rank"))
-    # The staged table is written once, so the offsets seen by the log and by the
-    # caller are the same even if a task is retried.
-    staged.write.mode("overwrite").parquet(staging_path)
-    return _append_missing(spark, spark.read.schema(staged.schema).parquet(staging_path), log_path, batch_id)
+    ends_path = f"{log_path.rstrip('/')}/_ends"
+    known = read_current(spark, ends_path, _ENDS)
+    resumed = path_exists(spark, f"{staging_path}/_SUCCESS")
+    if not resumed:
+        msgs = messages
+        if path_exists(spark, _commit_path(log_path, batch_id)):
+            done = spark.read.schema("topic string, partition int").parquet(_commit_path(log_path, batch_id))
+            msgs = msgs.join(done, ["topic", "partition"], "left_anti")
+        ends = _log_ends(spark, msgs, log_path, known)
+        staged = (_numbered(msgs.join(bounded_broadcast(ends), ["topic", "partition"], "left"), order, f"{staging_path}_in_order")
+                  .withColumn("offset", F.coalesce(F.col("end"), F.lit(-1)) + F.col("_rank"))
+                  .withColumn("timestamp", F.current_timestamp())
+                  .drop("end", "_rank"))
+        # The staged table is written once, so the offsets seen by the log and by the
+        # caller are the same even if a task is retried.
+        staged.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    new_ends = staged.groupBy("topic", "partition").agg(F.max("offset").alias("end"))
+    if known is not None:
+        new_ends = new_ends.unionByName(known).groupBy("topic", "partition").agg(F.max("end").alias("end"))
+    replace(new_ends, ends_path)
+    _append(spark, staged, log_path, batch_id, resumed)
+    return staged
+
+
+def _log_ends(spark: SparkSession, messages: DataFrame, log_path: str, known: DataFrame | None) -> DataFrame:
+    """Largest offsets of the topic partitions that ``messages`` go to. At most one row per topic partition comes
+    to the driver."""
+    known = known if known is not None else spark.createDataFrame([], _ENDS)
+    unknown = messages.select("topic", "partition").distinct().join(known, ["topic", "partition"], "left_anti").collect()
+    if not unknown or not path_exists(spark, log_path):
+        return known
+    wanted = F.lit(False)
+    for r in unknown:
+        wanted = wanted | ((F.col("topic") == r.topic) & (F.col("partition") == r.partition))
+    return known.union(spark.read.schema(LOG_RECORD).parquet(log_path).filter(wanted)
+                       .groupBy("topic", "partition").agg(F.max("offset").alias("end")))
 
 
 def _numbered(messages: DataFrame, order: Sequence[str], path: str) -> DataFrame:
@@ -137,21 +151,22 @@ def _numbered(messages: DataFrame, order: Sequence[str], path: str) -> DataFrame
             .drop("_range", "_at", "_first", "_before"))
 
 
-def _append_missing(spark: SparkSession, staged: DataFrame, log_path: str, batch_id: int) -> DataFrame:
-    """Appends the staged records that the log does not hold yet, then records the batch."""
+def _append(spark: SparkSession, staged: DataFrame, log_path: str, batch_id: int, resumed: bool) -> None:
+    """Appends the staged records, then records the batch. Only a ``resumed`` batch may have left some of them in the
+    log; then records from its smallest offset on are looked at."""
     record = staged.select(
         (F.col("key") if "key" in staged.columns else F.lit(None).cast("binary")).alias("key"),
         "value", "topic", "partition", "offset", "timestamp",
         F.lit(1).alias("timestampType"),
         (F.col("headers") if "headers" in staged.columns
          else F.lit(None).cast(LOG_RECORD["headers"].dataType)).alias("headers"))
-    if path_exists(spark, log_path):
-        stored = spark.read.schema(LOG_RECORD).parquet(log_path).select("topic", "partition", "offset")
+    if resumed and path_exists(spark, log_path):
+        first = staged.agg(F.min("offset")).first()[0]
+        stored = (spark.read.schema(LOG_RECORD).parquet(log_path).where(F.col("offset") >= F.lit(first))
+                  .select("topic", "partition", "offset"))
         record = record.join(stored, ["topic", "partition", "offset"], "left_anti").select(*LOG_COLUMNS)
     record.write.mode("append").partitionBy("topic", "partition").parquet(log_path)
-    (staged.select("topic", "partition").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("append").parquet(_commits_path(log_path)))
-    return staged
+    staged.select("topic", "partition").distinct().write.mode("overwrite").parquet(_commit_path(log_path, batch_id))
 
 
 def kafka_publish(messages: DataFrame, bootstrap_servers: str, options: dict[str, str] | None = None) -> None:

@@ -5,6 +5,7 @@ import io
 import json
 import os
 import random
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -182,6 +183,27 @@ def test_publish_survives_a_crash_between_its_writes(spark, tmp_dir):
     assert run() == want == stored()
 
 
+def test_publish_reads_nothing_of_earlier_batches(spark, tmp_dir):
+    """The log's first records come from elsewhere; files of finished batches are then made unreadable."""
+    from moderata.sources.log import LOG_COLUMNS, publish
+    from moderata.sources.schemas import LOG_RECORD
+
+    log = f"{tmp_dir}/log"
+    old = [(None, b"x", "t", 0, offset, datetime(2025, 6, 2), 0, None) for offset in (3, 8)]
+    spark.createDataFrame(old, LOG_RECORD).select(*LOG_COLUMNS).write.partitionBy("topic", "partition").parquet(log)
+    offsets = []
+    for batch in range(4):
+        rows = [("t", p, b"v", n) for p in (0, 1 + batch // 2) for n in range(2)]
+        df = spark.createDataFrame(rows, "topic string, partition int, value binary, n int")
+        offsets.append(sorted((r.partition, r.offset) for r in publish(spark, df, log, ["n"], batch, f"{tmp_dir}/s{batch}").collect()))
+        for folder, _, names in os.walk(f"{log}/topic=t"):
+            for name in names:
+                with open(f"{folder}/{name}", "wb") as f:
+                    f.write(b"unreadable")
+    assert offsets == [[(0, 9), (0, 10), (1, 0), (1, 1)], [(0, 11), (0, 12), (1, 2), (1, 3)],
+                       [(0, 13), (0, 14), (2, 0), (2, 1)], [(0, 15), (0, 16), (2, 2), (2, 3)]]
+
+
 def test_offsets_of_one_busy_day_are_numbered_by_several_tasks(spark, tmp_dir):
     """All messages lie in one partition and on one day; made up for the test."""
     from moderata.sources.log import publish
