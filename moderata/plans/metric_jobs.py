@@ -20,8 +20,8 @@ def _samples(spark, root):
 
 
 def last_ts_us(df: DataFrame, col: str = "ts") -> int:
-    """Largest timestamp of a table in microseconds (one scalar back to the driver)."""
-    return int(df.agg(F.max(F.unix_micros(col))).first()[0])
+    """Largest timestamp of a table in microseconds (one scalar back to the driver); 0 if it has no rows."""
+    return df.agg(F.max(F.unix_micros(col))).first()[0] or 0
 
 
 def error_rate_by_instance_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,13 +4,15 @@ brute-force answers on made-up series."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moderata.operators import metrics as MT
 from moderata.operators.ordered import running_sum, top_n, with_previous
 from moderata.operators.quantiles import nearest_rank
-from moderata.sources.schemas import METRIC_SAMPLE
+from moderata.plans import metric_jobs as MJ
+from moderata.sources.schemas import METRIC_SAMPLE, SCHEMAS
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
 
@@ -143,3 +145,14 @@ def test_reset_corrected_matches_python(spark):
                 total += prev
             assert got[(g, o)] == (prev, v + total)
             prev = v
+
+
+JOBS = [job for name, job in vars(MJ).items() if name.endswith("_job")]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_tables_without_rows_give_no_rows(spark, tmp_path_factory, job):
+    root = tmp_path_factory.getbasetemp() / "no-rows"
+    for name in "http_requests", "metric_samples":
+        spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(f"{root}/{name}.parquet")
+    assert job(spark, str(root)).collect() == []
