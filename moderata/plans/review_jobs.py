@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moderata.operators import review as R
-from moderata.session import path_exists, work_dir
+from moderata.session import work_dir
 from moderata.sources.tables import read_table
+from moderata.sources.versioned import read_current, replace
 
 
 def _hist(spark: SparkSession, root: str) -> DataFrame:
@@ -17,21 +18,20 @@ def _map(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "source_map")
 
 
-def merge_predictions(spark: SparkSession, updates: DataFrame, table: str, staging: str) -> DataFrame:
+def merge_predictions(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
     """Merges ``updates`` into the keyed current table at ``table`` (latest scoring per record
-    wins) and returns it. The merge is associative and idempotent."""
-    read = spark.read.schema(updates.schema)  # a topic such as 007 stays text
-    cur = read.parquet(table).unionByName(updates) if path_exists(spark, table) else updates
-    R.prediction_upsert(cur).write.mode("overwrite").partitionBy("topic").parquet(staging)
-    read.parquet(staging).write.mode("overwrite").partitionBy("topic").parquet(table)
-    return read.parquet(table)
+    wins) and returns it. The merge is associative and idempotent; readers see the old table or the new one
+    (see ``sources.versioned``)."""
+    stored = read_current(spark, table, updates.schema)  # a topic such as 007 stays text
+    merged = R.prediction_upsert(updates if stored is None else stored.unionByName(updates))
+    return replace(merged, table, partition_by=["topic"])
 
 
 def prediction_upsert_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     out = table or work_dir(spark, "current_predictions")
     hist = _hist(spark, root)
-    merge_predictions(spark, hist, out, out + "_staging_1")
-    return merge_predictions(spark, hist, out, out + "_staging_2").select(
+    merge_predictions(spark, hist, out)
+    return merge_predictions(spark, hist, out).select(
         "topic", "partition", "offset", "id", "timestamp", "source", "text", "prediction",
         "prediction_label", "processing_time_ms", "text_length", "batch_id")
 

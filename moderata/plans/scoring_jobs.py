@@ -15,10 +15,11 @@ from moderata.operators.model import fit_toxicity_model, score_texts
 from moderata.operators.ordered import spread_for_cpu
 from moderata.plans import moderation as MOD
 from moderata.plans.log_jobs import chat_records
-from moderata.session import work_dir
+from moderata.session import path_exists, work_dir
 from moderata.sources.log import log_scan
 from moderata.sources.schemas import KEY
 from moderata.sources.tables import read_table
+from moderata.sources.versioned import read_current, replace
 
 
 RECORD_COLUMNS = [*KEY, "text", "text_length", "prediction", "prediction_label", "processing_time_ms",
@@ -122,33 +123,36 @@ def dead_letter_retry_job(spark: SparkSession, root: str, out_root: str | None =
     Recovered rows are appended to the prediction table and removed from the dead letters."""
     out = out_root or work_dir(spark, "dead_letter_retry")
     scored = scored_messages(spark, root)
-    S.failed_messages(scored).write.mode("overwrite").parquet(f"{out}/dead_letters")
+    replace(S.failed_messages(scored), f"{out}/dead_letters")
     S.prediction_records(scored, batch_id=0).select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
         f"{out}/predictions")
     result = retry_dead_letters(spark, f"{out}/dead_letters", f"{out}/predictions",
                                 MOD.flagged_messages(chat_records(spark, root)), script_scorer(spark, root),
-                                batch_id=1, staging=f"{out}/_retry")
+                                batch_id=1, staging=work_dir(spark, "retry"))
     return result
 
 
 def retry_dead_letters(spark: SparkSession, dead_letters: str, predictions: str, messages: DataFrame,
                        scorer, batch_id: int, staging: str) -> DataFrame:
     """Second round of up to three attempts for exhausted dead letters (later replies of a
-    replayed script; a live scorer simply calls again). Blank and errored letters stay."""
-    letters = spark.read.parquet(dead_letters)
-    todo = letters.filter(F.col("status") == S.EXHAUSTED).select(*KEY)
-    msgs = messages.join(todo, KEY, "left_semi").select(*KEY, "text", "is_blank")
-    round2 = S.classify_with_retry(msgs, scorer, first_reply=S.MAX_ATTEMPTS + 1)
-    round2.write.mode("overwrite").parquet(f"{staging}/outcomes")
-    round2 = spark.read.parquet(f"{staging}/outcomes")
+    replayed script; a live scorer simply calls again). Blank and errored letters stay.
+
+    ``dead_letters`` is a table as in ``sources.versioned``. ``staging`` belongs to the round: if a run stops, the next
+    one with the same folder takes the outcomes from there, calls no message again and finishes what is left."""
+    letters = read_current(spark, dead_letters)
+    outcomes = f"{staging}/outcomes"
+    if not path_exists(spark, f"{outcomes}/_SUCCESS"):
+        todo = letters.filter(F.col("status") == S.EXHAUSTED).select(*KEY)
+        msgs = messages.join(todo, KEY, "left_semi").select(*KEY, "text", "is_blank")
+        S.classify_with_retry(msgs, scorer, first_reply=S.MAX_ATTEMPTS + 1).write.mode("overwrite").parquet(outcomes)
+    round2 = spark.read.parquet(outcomes)
     recovered = round2.filter(F.col("status") == S.OK)
     # Anti-joined on the records stored already, so a run repeated after a crash adds none twice.
     new = S.prediction_records(recovered, batch_id=batch_id).select(*RECORD_COLUMNS)
     new.join(spark.read.parquet(predictions).select(*KEY), KEY, "left_anti").select(*RECORD_COLUMNS).write.mode(
         "append").parquet(predictions)
-    remaining = letters.join(recovered.select(*KEY), KEY, "left_anti")
-    remaining.write.mode("overwrite").parquet(f"{staging}/dead_letters")
-    spark.read.parquet(f"{staging}/dead_letters").write.mode("overwrite").parquet(dead_letters)
+    # A letter goes only after its prediction is stored.
+    replace(letters.join(recovered.select(*KEY), KEY, "left_anti"), dead_letters)
     return round2.select(*KEY, *S.OUTCOME_COLUMNS)
 
 
