@@ -114,6 +114,31 @@ def test_moderation_stream_with_service_scorer_equals_batch(spark, data_dir, tmp
     assert got.filter(F.col("prediction") == 1).count() > 0
 
 
+def test_redelivered_records_are_called_once(spark, data_dir, tmp_dir):
+    """The whole log lands again in a later batch and after a restart; the service then fails where it had answered."""
+    root = f"{data_dir}/sf0.001"
+    log = read_table(spark, root, "message_log")
+    out, smap = f"{tmp_dir}/out", read_table(spark, root, "source_map")
+
+    def land(name):
+        log.coalesce(1).write.parquet(f"{tmp_dir}/{name}")
+        os.makedirs(f"{tmp_dir}/log", exist_ok=True)
+        os.rename(f"{tmp_dir}/{name}", f"{tmp_dir}/log/{name}")
+
+    def run(scorer):
+        records = spark.readStream.schema(LOG_RECORD).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+        run_to_end(moderation_stream(spark, log_scan(records.parquet(f"{tmp_dir}/log"), CHAT), scorer, smap, out, f"{tmp_dir}/ck", DRAIN))
+        return [spark.read.parquet(f"{out}/{table}").select(*KEY).collect() for table in ("predictions", "dead_letters")]
+    land("a")
+    land("b")
+    first = run(S.LexiconScorer())
+    land("c")
+    again = run(S.ReplyScriptScorer(read_table(spark, root, "reply_scripts").limit(0)))
+    assert [sorted(rows) for rows in again] == [sorted(rows) for rows in first]
+    keys = [tuple(r) for rows in first for r in rows]
+    assert len(keys) == len(set(keys)) > 0
+
+
 def test_paced_ingest_restart_publishes_each_file_once(spark, tmp_dir):
     from moderata.plans.ingest_jobs import csv_ingest
     from moderata.sources.csv_exports import csv_rows
