@@ -3,37 +3,72 @@ newest predictions.
 
 Windowed counts run in update mode: every micro-batch appends the windows it changed,
 tagged with its batch id, so finished windows are final and open ones stay visible;
-readers take each window's newest row (``latest_windows``). The watermark bounds state.
+readers take each window's newest row (``latest_windows``). From time to time the versions
+are merged into one table. The watermark bounds state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moderata.operators.ordered import top_n
 from moderata.session import path_exists
 from moderata.sources.schemas import KEY
+from moderata.sources.versioned import read_current, replace
 from moderata.streaming.common import start
 
 LATENCY_BOUNDS_MS = (100, 250, 500, 1000, 2500)
+VOLUME_KEYS = ["topic", "partition", "minute"]
+WINDOW_KEYS = ["window_start", "window_end", "instance", "handler", "method"]
 
 
-def _append_versions(out: str):
+#: Batches after which the windows they changed are merged into one table.
+MERGE_EVERY = 100
+
+
+def _append_versions(out: str, keys: list[str]):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        merged = _merged(spark, out)
+        if batch_id - (merged.first()["upto"] if merged else -1) >= MERGE_EVERY:
+            replace(_newest(_versions(spark, out), keys).withColumn("upto", F.lit(batch_id).cast("long")), f"{out}/_merged")
     return each_batch
 
 
+def _merged(spark: SparkSession, out: str) -> DataFrame | None:
+    d = read_current(spark, f"{out}/_merged")
+    return None if d is None or d.isEmpty() else d
+
+
+def _versions(spark: SparkSession, out: str) -> DataFrame:
+    """The merged windows and those of the batches since, with the batch that wrote them. What a reader opens does not
+    grow with the number of batches."""
+    merged = _merged(spark, out)
+    if merged is None:
+        return spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("long"))
+    later, batch_id = [], merged.first()["upto"] + 1
+    while path_exists(spark, path := f"{out}/batch_id={batch_id}"):
+        later.append(path)
+        batch_id += 1
+    merged = merged.drop("upto")
+    if not later:
+        return merged
+    since = spark.read.option("basePath", out).parquet(*later)
+    return merged.unionByName(since.withColumn("batch_id", F.col("batch_id").cast("long")))
+
+
+def _newest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    rest = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    best = versions.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("_b"))
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in rest], "_b.batch_id")
+
+
 def latest_windows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The newest version of every window row written by a monitor stream."""
-    d = spark.read.parquet(out)
-    rest = [c for c in d.columns if c not in keys and c != "batch_id"]
-    best = d.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("_b"))
-    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in rest])
+    return _newest(_versions(spark, out), keys).drop("batch_id")
 
 
 def log_volume_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -44,7 +79,7 @@ def log_volume_stream(records: DataFrame, out: str, checkpoint: str, trigger: di
          .groupBy(F.window("timestamp", "1 minute"), "topic", "partition")
          .agg(F.count(F.lit(1)).alias("records"))
          .select("topic", "partition", F.col("window.start").alias("minute"), "records"))
-    return start(d.writeStream.outputMode("update").foreachBatch(_append_versions(out)), checkpoint, trigger)
+    return start(d.writeStream.outputMode("update").foreachBatch(_append_versions(out, VOLUME_KEYS)), checkpoint, trigger)
 
 
 def metrics_stream(requests: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -63,28 +98,20 @@ def metrics_stream(requests: DataFrame, out: str, checkpoint: str, trigger: dict
          .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                  "instance", "handler", "method", "requests", "errors", "mean_duration_ms",
                  *[f"le_{b}" for b in LATENCY_BOUNDS_MS]))
-    return start(d.writeStream.outputMode("update").foreachBatch(_append_versions(out)), checkpoint, trigger)
+    return start(d.writeStream.outputMode("update").foreachBatch(_append_versions(out, WINDOW_KEYS)), checkpoint, trigger)
 
 
 def recent_stream(spark: SparkSession, predictions: DataFrame, out: str, checkpoint: str,
                   trigger: dict | None = None, n: int = 200) -> StreamingQuery:
-    """Keeps the newest ``n`` stored predictions: each micro-batch writes a new snapshot
-    version (its batch id) from the previous version and the new rows."""
+    """Keeps the newest ``n`` stored predictions: each micro-batch replaces the snapshot by the newest of it and the
+    new rows. A batch that runs again changes nothing."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if path_exists(spark, out):
-            stored = T.StructType([*batch.schema.fields, T.StructField("version", T.LongType())])
-            prev = spark.read.schema(stored).parquet(out).filter(F.col("version") < batch_id)
-            last = prev.agg(F.max("version")).first()[0]
-            if last is not None:
-                rows = rows.unionByName(prev.filter(F.col("version") == last).drop("version"))
-        snap = top_n(rows, n, [F.col("timestamp").desc(), F.col("id").desc()], dedupe=["id"]).drop("rank")
-        snap.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+        stored = read_current(spark, out, batch.schema)
+        rows = batch if stored is None else batch.unionByName(stored)
+        replace(top_n(rows, n, [F.col("timestamp").desc(), F.col("id").desc()], dedupe=["id"]).drop("rank"), out)
 
     return start(predictions.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    d = spark.read.parquet(out)
-    last = d.agg(F.max("version")).first()[0]
-    return d.filter(F.col("version") == last).drop("version")
+    return read_current(spark, out)

@@ -73,6 +73,19 @@ def test_recent_stream_equals_batch(spark, sf001, tmp_dir):
     assert got == want
 
 
+def test_merged_windows_bound_what_a_reader_opens(spark, tmp_dir, monkeypatch):
+    """Many made-up batches, each changing some windows; one is replayed after a merge."""
+    monkeypatch.setattr(SM, "MERGE_EVERY", 5)
+    write, newest = SM._append_versions(tmp_dir, ["k"]), {}
+    for batch in [*range(13), 12, 13]:
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, batch + 1, 3)] if batch != 3 else []
+        newest |= dict(rows)
+        write(spark.createDataFrame(rows, "k int, n int").coalesce(1), batch)
+        assert {r.k: r.n for r in SM.latest_windows(spark, tmp_dir, ["k"]).collect()} == newest
+    folders = {os.path.dirname(f) for f in SM.latest_windows(spark, tmp_dir, ["k"]).inputFiles()}
+    assert len(folders) <= 5 and not any(f.endswith(("batch_id=0", "batch_id=9")) for f in folders)
+
+
 def test_log_volume_stream_bounds(spark, sf001, tmp_dir):
     from moderata.operators.messages import log_volume_by_minute
     run_to_end(SM.log_volume_stream(stream_table(spark, sf001, "message_log"), f"{tmp_dir}/m", f"{tmp_dir}/c", DRAIN))
