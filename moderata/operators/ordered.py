@@ -62,19 +62,28 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
              .drop(_SK, _BK, "_v", "_within", "_before"))
 
 
+#: Groups of tasks whose rows are ranked on their own before the rows left are ranked together.
+SLICES = 64
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column], partition: Sequence[str] = (),
           dedupe: Sequence[str] | None = None, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n by ``order`` within ``partition``.
 
     ``order`` must separate distinct rows; identical copies (same ``dedupe`` key) share a
     dense rank and are collapsed after the limit, so the full input is never deduplicated.
-    Spark plans the rank filter as a partial per-task limit before the shuffle.
+
+    The limit holds at three levels: in each task before the shuffle (Spark plans the rank filter
+    so), in each slice of tasks, and over all. So the last task reads at most ``n`` distinct rows per slice,
+    however many tasks there were.
     """
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    ranked = df.withColumn(rank_col, F.dense_rank().over(w)).filter(F.col(rank_col) <= n)
+    def ranked(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+        return rows.withColumn(rank_col, F.dense_rank().over(w)).filter(F.col(rank_col) <= n)
+    some = ranked(df.withColumn("_slice", F.spark_partition_id() % SLICES), [*partition, "_slice"]).drop("_slice")
     if dedupe:
-        ranked = ranked.dropDuplicates(list(dedupe))
-    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+        some = some.dropDuplicates([*partition, *dedupe])
+    return ranked(some, partition).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -108,6 +108,20 @@ def test_top_n_collapses_copies(spark):
     assert [(r.rank, r.id) for r in got] == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]
 
 
+def test_top_n_ranks_few_rows_at_the_end(spark):
+    """100,000 rows in 200 partitions, each row twice; the last ranking reads no more than its limit per slice."""
+    df = spark.range(50_000).select((F.col("id") * 7919 % 50_000).alias("id"), (F.col("id") % 3).alias("kind"))
+    df = df.union(df).repartition(200)
+    assert [(r["rank"], r.id) for r in top_n(df, 30, [F.col("id").desc()], dedupe=["id"]).orderBy("rank").collect()] == [
+        (i + 1, 49_999 - i) for i in range(30)]
+    seen = spark.sparkContext.accumulator(0)
+    ranked = top_n(df, 30, [F.col("id").desc()], partition=["kind"], dedupe=["id"])
+    ranked.foreach(lambda row: seen.add(1))
+    assert seen.value == 90
+    plan = ranked._jdf.queryExecution().toString()
+    assert plan.count("WindowGroupLimit") >= 4 and "_slice" in plan
+
+
 def test_snapshot_panels_equal_full_series_at_that_instant(spark, sf001):
     from moderata.plans import metric_jobs as MJ
     s = spark.read.parquet(f"{sf001}/metric_samples.parquet")
