@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import numpy as np
@@ -255,8 +256,11 @@ def _kind(opened: str) -> str:
 
 def composed_page(words: dict[str, list[str]], rng: np.random.Generator) -> str:
     """A made-up page. Every article word starts with a mark that no other has,
-    so the labels can be read off the parsed blocks."""
+    so the labels can be read off the parsed blocks. Some blocks speak with the words of another kind, as real ones
+    do; there only the place on the page tells."""
     def say(n: int, mark: str = "", kind: str = "article") -> str:
+        if rng.random() < _BORROWED:
+            kind = str(rng.choice(list(words)))
         w = [mark + words[kind][i] for i in rng.integers(0, len(words[kind]), n)]
         w = [x + "," if rng.random() < 0.08 else x for x in w]
         return " ".join(w).capitalize() + ("." if n > 6 or rng.random() < 0.5 else "")
@@ -284,12 +288,22 @@ def composed_page(words: dict[str, list[str]], rng: np.random.Generator) -> str:
 
 
 _MARK = "\ue000"  # a private character
+_BORROWED = 0.6  # share of blocks with another kind's words
 _OFTEN, _LEAST = 5, 20_000  # times a word tells its kind from, and words that a kind is dealt at least
 
 
-def train(pages: DataFrame, sample_pages: int = 400, composed: int = 1200, seed: int = 42, html: str = "html") -> BlockLabeller:
-    """Trains on ``composed`` made-up pages with the words of at most ``sample_pages`` real ones."""
-    sample = pages.where(F.col(html).isNotNull()).select(F.substring(html, 1, 20_000).alias("h")).limit(sample_pages).collect()
+def train(pages: DataFrame, sample_pages: int = 400, sample_chars: int = 200_000, composed: int = 1200, seed: int = 42,
+          html: str = "html") -> BlockLabeller:
+    """Trains on ``composed`` made-up pages with the words of at most ``sample_pages`` real ones, each read to its end.
+
+    The sample is drawn by a hash of the pages, so the same pages give the same model whatever files they lie in. Pages
+    of more than ``sample_chars`` characters are not drawn; their article is extracted like any other.
+    """
+    drawn = pages.where(F.length(html) <= sample_chars).select(F.xxhash64(F.lit(seed), html).alias("at"), F.col(html).alias("h"))
+    # Only hashes are ranked, so a task sends no page that is not drawn. Equal pages count once.
+    places = [r["at"] for r in drawn.select("at").distinct().orderBy("at").limit(sample_pages).collect()]
+    sample = (drawn.where(F.col("at") <= places[-1]).groupBy("at").agg(F.any_value("h").alias("h")).orderBy("at").collect()
+              if places else [])
     words = words_by_kind([blocks(r.h) for r in sample])
     rng, xs, ys = np.random.default_rng(seed), [], []
     for _ in range(composed):
@@ -299,14 +313,26 @@ def train(pages: DataFrame, sample_pages: int = 400, composed: int = 1200, seed:
     return BlockLabeller(seed).fit(xs, ys)
 
 
+def _together(pages: Iterable[list]) -> Iterator[list[list]]:
+    """Pages in lots of at most 500 and about 20,000 blocks, which bounds their features in memory."""
+    lot, size = [], 0
+    for page in pages:
+        lot.append(page)
+        size += len(page)
+        if len(lot) == 500 or size > 20_000:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 def main_text(html: str | Column, model: BlockLabeller) -> Column:
     """The article of every whole page: its blocks in order, joined by a space. Null pages and pages
     without an article give the empty text."""
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
         out = []
-        for first in range(0, len(pages), 500):
-            parsed = [blocks(h or "") for h in pages.iloc[first:first + 500]]
+        for parsed in _together(blocks(h or "") for h in pages):
             for page, p in zip(parsed, model.predict([features(page) for page in parsed])):
                 out.append(" ".join(text for (text, _, _), x in zip(page, p) if x >= 0.5))
         return pd.Series(out, dtype=object)

@@ -289,6 +289,25 @@ def test_language_of_held_out_documents(spark, sf001):
     assert language.learn(docs.limit(0)) is None
 
 
+def test_tagged_articles_are_kept_whole(spark, sf001, tmp_dir):
+    """Held against the pages' own article, nav, aside and footer tags, which the labeller sees only as part of a path."""
+    pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
+    model = html_text.train(pages)
+    pages.repartition(7).write.parquet(f"{tmp_dir}/pages")
+    again = html_text.train(spark.read.parquet(f"{tmp_dir}/pages"))
+    assert all((a == b).all() for a, b in zip(model.weights, again.weights))
+    parsed = [html_text.blocks(r.html or "") for r in pages.select("html").collect()]
+    article, other = [], []
+    for page, p in zip(parsed, model.predict([html_text.features(page) for page in parsed])):
+        for (_, path, _), kept in zip(page, p >= 0.5):
+            if {"<nav>", "<aside>", "<footer>"} & set(path):
+                other.append(kept)
+            elif "<article>" in path and set(path) <= {"<html>", "<body>", "<article>", "<p>", "<h1>", "<h2>"}:
+                article.append(kept)
+    assert len(article) > 500 and all(article)
+    assert len(other) > 200 and np.mean(other) < 0.02
+
+
 def test_article_text_without_its_surroundings(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     model = html_text.train(pages)
