@@ -256,17 +256,19 @@ def _kind(opened: str) -> str:
 
 def composed_page(words: dict[str, list[str]], rng: np.random.Generator) -> str:
     """A made-up page. Every article word starts with a mark that no other has,
-    so the labels can be read off the parsed blocks. Some blocks speak with the words of another kind, as real ones
-    do; there only the place on the page tells."""
+    so the labels can be read off the parsed blocks. Where mark-up tells the parts apart, many blocks speak with the words
+    of another kind, as real ones do. On some pages all parts are plain, and only words tell."""
+    plain = rng.random() < _PLAIN
+
     def say(n: int, mark: str = "", kind: str = "article") -> str:
-        if rng.random() < _BORROWED:
+        if not plain and rng.random() < _BORROWED:
             kind = str(rng.choice(list(words)))
         w = [mark + words[kind][i] for i in rng.integers(0, len(words[kind]), n)]
         w = [x + "," if rng.random() < 0.08 else x for x in w]
         return " ".join(w).capitalize() + ("." if n > 6 or rng.random() < 0.5 else "")
 
     def other(where: str) -> str:
-        opened = rng.choice(re.split(r"[|\n]", OTHER[where]))
+        opened = "<div>" if plain else rng.choice(re.split(r"[|\n]", OTHER[where]))
         kind = _kind(opened)
         if "<li>" in opened and "comment" not in opened:
             items = "".join(f"<li><a href='/'>{say(int(rng.integers(1, 4)), kind=kind)}</a></li>" for _ in range(int(rng.integers(2, 8))))
@@ -280,7 +282,7 @@ def composed_page(words: dict[str, list[str]], rng: np.random.Generator) -> str:
         parts.append(f"<{tag}>{say(int(rng.integers(1, 80)), _MARK)}</{tag}>")
         if rng.random() < 0.08:
             parts.append(other("within"))
-    article = _wrap(rng.choice(re.split(r"[|\n]", ARTICLE)), "".join(parts))
+    article = _wrap("<div>" if plain else rng.choice(re.split(r"[|\n]", ARTICLE)), "".join(parts))
     before = "".join(other("before") for _ in range(int(rng.integers(0, 4))))
     after = "".join(other("after") for _ in range(int(rng.integers(0, 4))))
     body = before + article + after
@@ -288,7 +290,7 @@ def composed_page(words: dict[str, list[str]], rng: np.random.Generator) -> str:
 
 
 _MARK = "\ue000"  # a private character
-_BORROWED = 0.6  # share of blocks with another kind's words
+_PLAIN, _BORROWED = 0.15, 0.8  # shares of pages without telling mark-up, and of blocks on others with another kind's words
 _OFTEN, _LEAST = 5, 20_000  # times a word tells its kind from, and words that a kind is dealt at least
 
 
