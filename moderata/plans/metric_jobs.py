@@ -1,4 +1,9 @@
-"""Jobs over the scorer's access log and scraped metrics."""
+"""Jobs over the scorer's access log and scraped metrics.
+
+Jobs that compare counters over time take ``kept``, a folder that they own from run to run. It holds the samples by
+minute, and a run reads only the samples that came since the last one. Several jobs may share a folder, one at a time.
+Without it, the whole history is read.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,9 @@ from pyspark.sql import functions as F
 from moderata.operators import metrics as MT
 from moderata.operators import requests as RQ
 from moderata.session import work_dir
-from moderata.sources.tables import read_table
+from moderata.sources.tables import read_table, stream_table
+from moderata.streaming.common import DRAIN, run_to_end
+from moderata.streaming.monitors import counter_minutes, counter_minutes_stream
 
 
 def _req(spark, root):
@@ -19,6 +26,16 @@ def _samples(spark, root):
     return read_table(spark, root, "metric_samples")
 
 
+def _history(spark: SparkSession, root: str, kept: str | None) -> tuple[DataFrame, int]:
+    """Scraped samples, raw or by minute, and the time of the newest."""
+    if kept is None:
+        s = _samples(spark, root)
+        return s, last_ts_us(s)
+    run_to_end(counter_minutes_stream(stream_table(spark, root, "metric_samples"), f"{kept}/minutes", f"{kept}/_checkpoint", DRAIN))
+    minutes = counter_minutes(spark, f"{kept}/minutes")
+    return minutes, MT.last_sample_us(minutes)
+
+
 def last_ts_us(df: DataFrame, col: str = "ts") -> int:
     """Largest timestamp of a table in microseconds (one scalar back to the driver); 0 if it has no rows."""
     return df.agg(F.max(F.unix_micros(col))).first()[0] or 0
@@ -76,34 +93,29 @@ def histogram_consistency_job(spark: SparkSession, root: str, quarantine: str |
     return d
 
 
-def request_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _samples(spark, root)
-    return MT.request_rate(s, last_ts_us(s))
+def request_rate_job(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    return MT.request_rate(*_history(spark, root, kept))
 
 
-def avg_latency_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _samples(spark, root)
-    return MT.avg_latency(s, last_ts_us(s))
+def avg_latency_job(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    return MT.avg_latency(*_history(spark, root, kept))
 
 
-def latency_band_job(spark: SparkSession, root: str) -> DataFrame:
-    d = avg_latency_job(spark, root)
+def latency_band_job(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    d = avg_latency_job(spark, root, kept)
     return d.withColumn("band", MT.latency_band(F.col("avg_latency_s")))
 
 
-def latency_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _samples(spark, root)
-    return MT.latency_quantiles(s, last_ts_us(s))
+def latency_quantiles_job(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    return MT.latency_quantiles(*_history(spark, root, kept))
 
 
-def latency_heatmap_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _samples(spark, root)
-    return MT.latency_heatmap(s, last_ts_us(s))
+def latency_heatmap_job(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    return MT.latency_heatmap(*_history(spark, root, kept))
 
 
-def status_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _samples(spark, root)
-    return MT.status_breakdown(s, last_ts_us(s))
+def status_breakdown_job(spark: SparkSession, root: str, kept: str | None = None) -> DataFrame:
+    return MT.status_breakdown(*_history(spark, root, kept))
 
 
 def dashboard_snapshot_job(spark: SparkSession, root: str) -> DataFrame:

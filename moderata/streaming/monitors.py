@@ -1,5 +1,5 @@
-"""Streams that keep counters and snapshots current: log volume, scorer metrics and the
-newest predictions.
+"""Streams that keep counters and snapshots current: log volume, scorer metrics, scraped
+counters and the newest predictions.
 
 Windowed counts run in update mode: every micro-batch appends the windows it changed,
 tagged with its batch id, so finished windows are final and open ones stay visible;
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moderata.operators import metrics as MT
 from moderata.operators.ordered import top_n
 from moderata.session import path_exists
 from moderata.sources.schemas import KEY
@@ -21,6 +22,7 @@ from moderata.streaming.common import start
 
 LATENCY_BOUNDS_MS = (100, 250, 500, 1000, 2500)
 VOLUME_KEYS = ["topic", "partition", "minute"]
+MINUTE_KEYS = [*MT.SERIES, "minute"]
 WINDOW_KEYS = ["window_start", "window_end", "instance", "handler", "method"]
 
 
@@ -28,13 +30,15 @@ WINDOW_KEYS = ["window_start", "window_end", "instance", "handler", "method"]
 MERGE_EVERY = 100
 
 
-def _append_versions(out: str, keys: list[str]):
+def _append_versions(out: str, keys: list[str], combined=None):
+    """Writes each micro-batch into ``out``. ``combined`` makes one row per key of the rows of several batches; if it is
+    not given, the newest row stays."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         merged = _merged(spark, out)
         if batch_id - (merged.first()["upto"] if merged else -1) >= MERGE_EVERY:
-            replace(_newest(_versions(spark, out), keys).withColumn("upto", F.lit(batch_id).cast("long")), f"{out}/_merged")
+            replace((combined or _newest)(_versions(spark, out), keys).withColumn("upto", F.lit(batch_id).cast("long")), f"{out}/_merged")
     return each_batch
 
 
@@ -71,6 +75,23 @@ def latest_windows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return _newest(_versions(spark, out), keys).drop("batch_id")
 
 
+def counter_minutes_stream(samples: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the samples of every metric series by minute, so that rates and quantiles need not read the scraped history
+    again: each run reads only files that came since the last one. Late and repeated samples find their minute."""
+    append = _append_versions(out, MINUTE_KEYS, _joined_points)
+    return start(samples.writeStream.foreachBatch(lambda batch, batch_id: append(MT.minute_points(batch), batch_id)),
+                 checkpoint, trigger)
+
+
+def _joined_points(versions: DataFrame, keys: list[str]) -> DataFrame:
+    return MT.merge_points(versions).withColumn("batch_id", F.lit(None).cast("long"))
+
+
+def counter_minutes(spark: SparkSession, out: str) -> DataFrame:
+    """The table kept by ``counter_minutes_stream``, for use in place of raw samples."""
+    return MT.merge_points(_versions(spark, out))
+
+
 def log_volume_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                       watermark: str = "10 minutes") -> StreamingQuery:
     """Records per topic partition and minute; a landed copy counts once."""
