@@ -6,9 +6,11 @@ each place where a token may still have begun, the characters since then and the
 These memories are the states. A transition reads one character and carries how many tokens the
 text read so far gained. States are made when a text first needs them.
 
-No piece goes on over the start of white space, so every chunk that begins there starts in the same
-state, and the map of a chunk is its number of tokens. All chunks of many texts are read side by side,
-one character of each at a time; composing their maps is a sum per text.
+No piece goes on over the start of white space, so every word that begins there starts in the same state. Long words, as
+in Chinese texts or encoded data, are cut into spans. A span maps the state before it to the state after it and the
+tokens gained. All spans of many texts are read side by side, one character of each at a time, each from the state that
+the characters just before it lead to. A scan then composes the maps from the left; where a span was read from another
+state than the one it is reached in, it is read again from that one.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from sentencepiece import sentencepiece_model_pb2 as spm
 _SPACE = "▁"
 _STATES = 200_000       # states that a worker keeps; when there are more it starts again
 _AT_ONCE = 2_000_000    # characters read side by side
+_SPAN = 512             # characters of a span
+_LEAD = 32              # characters before a span that are read to foresee its first state
 _CHAR_BITS = 21
 _GAIN_BITS = 8
 
@@ -162,19 +166,53 @@ class CountingTransducer:
         cut[begins[:-1]] = True
         starts = np.flatnonzero(cut)
         lengths = np.diff(starts, append=len(chars))
-        longest_first = np.argsort(-lengths, kind="stable")
-        starts_, lengths_ = starts[longest_first], lengths[longest_first]
-        states, gains = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
-        for k in range(int(lengths_[0])):
-            n = np.searchsorted(-lengths_, -k)  # chunks longer than k
-            steps = self._advance(states[:n], chars[starts_[:n] + k])
-            states[:n] = steps >> _GAIN_BITS
-            gains[:n] += (steps & (1 << _GAIN_BITS) - 1) - 128
-        by_chunk = np.zeros(len(starts), np.int64)
-        by_chunk[longest_first] = gains
-        counts = np.add.reduceat(by_chunk, np.searchsorted(starts, begins[:-1]))
+        spans = -(-lengths // _SPAN)
+        ends = np.cumsum(spans)
+        nth = np.arange(ends[-1]) - np.repeat(ends - spans, spans)
+        at = np.repeat(starts, spans) + nth * _SPAN
+        size = np.minimum(np.repeat(lengths, spans) - nth * _SPAN, _SPAN)
+        before, later = np.zeros(len(at), np.int64), np.flatnonzero(nth)
+        before[later], _ = self._read(chars, before[later], at[later] - _LEAD, np.full(len(later), _LEAD))
+        after, gains = self._read(chars, before, at, size)
+        self._compose(chars, at, size, before, after, gains, ends[spans > 1] - spans[spans > 1], ends[spans > 1])
+        counts = np.add.reduceat(gains, np.searchsorted(at, begins[:-1]))
         return np.where(np.diff(begins) > 1, counts, 0)
 
+    def _read(self, chars: np.ndarray, before: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Reads many spans side by side from the states ``before``. Returns the states after them and the tokens gained."""
+        longest_first = np.argsort(-size, kind="stable")
+        at, size, states = at[longest_first], size[longest_first], before[longest_first]
+        sums = np.zeros(len(at), np.int64)
+        for k in range(size[0] if len(size) else 0):
+            n = np.searchsorted(-size, -k)  # spans longer than k
+            steps = self._advance(states[:n], chars[at[:n] + k])
+            states[:n] = steps >> _GAIN_BITS
+            sums[:n] += (steps & (1 << _GAIN_BITS) - 1) - 128
+        after, gains = np.empty_like(states), np.empty_like(sums)
+        after[longest_first], gains[longest_first] = states, sums
+        return after, gains
+
+    def _compose(self, chars: np.ndarray, at: np.ndarray, size: np.ndarray, before: np.ndarray, after: np.ndarray,
+                 gains: np.ndarray, first: np.ndarray, end: np.ndarray) -> None:
+        """Corrects the gains of the spans of long words, which are numbered from ``first`` to ``end``."""
+        def key(span: int, state: int) -> tuple[bytes, int]:
+            return chars[at[span]:at[span] + size[span]].tobytes(), state
+        known = {key(i, int(before[i])): (int(after[i]), int(gains[i])) for a, b in zip(first, end) for i in range(a, b)}
+        words = [(int(a), int(b), 0) for a, b in zip(first, end)]
+        while words:
+            stopped, unread = [], {}
+            for span, last, state in words:
+                while span < last and (k := key(span, state)) in known:
+                    state, gains[span] = known[k]
+                    span += 1
+                if span < last:
+                    stopped.append((span, last, state))
+                    unread[k] = span
+            again = np.array(list(unread.values()), np.int64)
+            states, sums = self._read(chars, np.array([state for _, state in unread], np.int64), at[again], size[again])
+            known |= dict(zip(unread, zip(states.tolist(), sums.tolist())))
+            words = stopped
+
 
 @lru_cache(maxsize=2)
 def _transducer(model: bytes) -> CountingTransducer:

@@ -255,6 +255,16 @@ def tokenizer_file(name):
         return f.read()
 
 
+def test_token_counts_of_long_words_equal_the_library():
+    """Made-up words of many spans: foreign characters, encoded data, and repeats whose tokens depend on where they began."""
+    rng, model = random.Random(3), tokenizer_file("piece_bpe_32k.model")
+    han = "".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(20_000))
+    data = base64.b64encode(rng.randbytes(15_000)).decode()
+    texts = [han, data, "a" * 10_001, "abc" * 4_000, ("ab" * 300 + "x") * 20, " " * 3_000, "x " + data[:512], data[:511] + " y", han[:1025]]
+    want = [len(x) for x in sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)]
+    assert token_counts.CountingTransducer(model).tokens(texts).tolist() == want
+
+
 def test_token_counts_equal_the_library(spark, odd_texts):
     model = tokenizer_file("piece_bpe_32k.model")
     want = [len(x) for x in sentencepiece.SentencePieceProcessor(model_proto=model).encode(odd_texts)]
