@@ -156,7 +156,8 @@ def _near_links(docs: DataFrame, rows: DataFrame, words: int, min_jaccard: float
     sets = staged(_shingle_sets(docs, members.select("doc_id", "content").distinct(), words), "shingles")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     part = ["value", "low", "high"]
-    slices = members.count() // SLICE + 1
+    # The members of a large band are copied once per block.
+    slices = (members.agg(F.sum(blocks)).first()[0] or 0) // SLICE + 1
     dealt = (members.withColumn("own", F.pmod(F.xxhash64("content"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("content", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))

@@ -59,9 +59,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, tables:
     bucket = ["dim", "table", "code"]
     # A vector alone in its bucket has nothing to meet.
     sizes = placed.groupBy(*bucket).agg(F.count("*").alias("rows")).where("rows > 1")
-    sizes = sizes.withColumn("blocks", F.ceil(F.col("rows") / BLOCK).cast("int"))
+    sizes = staged(sizes.withColumn("blocks", F.ceil(F.col("rows") / BLOCK).cast("int")), "buckets")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    slices = distinct.count() * tables // SLICE + 1
+    # A large bucket's rows are copied once per block.
+    slices = (sizes.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0) // SLICE + 1
     part = [*bucket, "low", "high"]
     dealt = (placed.hint("merge").join(sizes, bucket).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(others))

@@ -139,8 +139,10 @@ def normalise_archives(written: DataFrame, source: str, target: str, least_bytes
               disk.open_output_stream(f"{new}/{result}.index", compression=None) as index):
             normalise(stream, out, index, original.get)
         return pd.DataFrame({"archive": [result]})
-    # An archive's rows are few: it holds a bounded number of bytes.
-    return repeats.groupBy("archive").applyInPandas(rewrite, "archive string")
+    # An archive's rows are few: it holds a bounded number of bytes. A fixed number of partitions is not merged
+    # afterwards, so small tables of records do not bring all archives into one task.
+    archives = written.select("archive").distinct().count()
+    return repeats.repartition(max(1, archives), "archive").groupBy("archive").applyInPandas(rewrite, "archive string")
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:

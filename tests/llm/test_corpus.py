@@ -15,8 +15,11 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 from moderata.llm import byte_bpe, exact, html_text, language, mixing, passages, simhash, token_counts, vectors, warc
+from moderata.llm.shared import staged
+from moderata.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -239,6 +242,15 @@ def test_pages_survive_the_archive(spark):
         assert tuple(got[i]) == (i, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if again else "response", 2 if again else None)
 
 
+def test_archives_are_normalised_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 2_000)
+    folder, target = work_dir(spark, "archives"), work_dir(spark, "warc")
+    pages = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id), 300) AS html").coalesce(1)
+    written = staged(warc.write_archives(pages, folder, "1970-01-01T00:00:00Z"), "archived")
+    tasks = warc.normalise_archives(written, folder, target).select(F.spark_partition_id()).distinct().count()
+    assert written.select("archive").distinct().count() > 5 and tasks > 2
+
+
 # ---- tokenizers ---------------------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
