@@ -8,8 +8,9 @@ by word to its ends.
 
 Paragraphs are sets of word shingles. One MinHash value is a band: five-word shingles are seldom shared
 by chance, so bands of one value already tell texts apart and find nearly every pair at the wanted
-similarity. Equal paragraphs are copies in any case. Different ones that share a band are all compared,
-and linked if their exact Jaccard similarity is high enough; components of links are the groups of copies.
+similarity. Equal paragraphs are copies in any case. Different ones that share a band are joined by their
+rarest shingles and linked if their exact Jaccard similarity is high enough, so a common phrase does not
+bring all its paragraphs together; components of links are the groups of copies.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ _LONGEST = np.uint64(2 ** 64 - 1)
 _AT_ONCE = 200  # documents that are cut at a time
 _COLUMNS = 8192  # shingles that are counted at a time
 
-#: Contents of a band that are compared at a time. Larger bands are cut into blocks of about this size,
+#: Contents with a common shingle that are compared at a time. Larger groups are cut into blocks of about this size,
 #: and every two blocks are compared.
 BLOCK = 512
-SLICE = 20_000  # rows of small bands that share a task's batch
+SLICE = 20_000  # rows of small groups that share a task's batch
+COMMON = 100_000  # shingles whose numbers every task knows
 
 
 # A random number for every byte at every place in a word; white space has none. Their sum is the word's hash.
@@ -146,17 +148,52 @@ def alike(sets: list[np.ndarray], min_jaccard: float) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common) >= min_jaccard
 
 
+def _rare_shingles(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """``content`` and, as ``value``, the rarest shingles of its set: so many that two sets with at least this
+    Jaccard similarity have one of them in common.
+
+    Similar sets share all but a few of their shingles, whatever the order, so the first few of each must meet. Rare ones
+    come first, as a common phrase would bring many different paragraphs together. Only the ``COMMON`` most frequent shingles
+    are told apart by their number; this changes how much is compared, not what is found. Sets too small to resemble another one have their own hash instead.
+    """
+    often = (sets.select(F.explode("shingles").alias("value")).groupBy("value").agg(F.count("*").alias("often"))
+             .where("often > 2").orderBy(F.desc("often"), "value").limit(COMMON).toPandas().sort_values("value"))
+    common = sets.sparkSession.sparkContext.broadcast((np.append(often["value"].to_numpy(np.int64), 0), np.append(often["often"].to_numpy(np.int64), 0)))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts = common.value
+        for batch in batches:
+            sizes, each = batch.column(1).value_lengths().to_numpy(), batch.column(1).flatten().to_numpy()
+            if not len(each):
+                continue
+            row, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+            at = np.searchsorted(values[:-1], each)
+            order = np.lexsort((each, np.where(values[at] == each, counts[at], 0), row))
+            # What is just below a whole number is one that was rounded.
+            first = sizes - np.ceil(sizes * min_jaccard - 1e-9).astype(np.int64) + 1
+            alone = sizes / (sizes + 1) < min_jaccard
+            taken = order[(np.arange(len(each)) - starts[row] < first[row]) & ~alone[row]]
+            own = np.add.reduceat(_mix(each.view(np.uint64), 50), starts).view(np.int64)[alone]
+            rows = np.concatenate([row[taken], np.flatnonzero(alone)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate([each[taken], own]))], ["content", "value"])
+    return sets.select("content", "shingles").mapInArrow(pick, "content long, value long")
+
+
 def _near_links(docs: DataFrame, rows: DataFrame, words: int, min_jaccard: float, bands: int) -> DataFrame:
-    """Links ``a``, ``b`` between different contents that share a band and are alike. All members of a band
-    are compared; a band returns one link per member that keeps its components together."""
+    """Links ``a``, ``b`` between different contents that are alike. Of the contents that share a band with another one,
+    all that have a rare shingle in common are compared; such a group returns one link per member that keeps its
+    components together."""
     contents = rows.groupBy("content").agg(F.min("doc_id").alias("doc_id"), *(F.min(f"b{k}").alias(f"b{k}") for k in range(bands)))
     placed = contents.select("content", "doc_id", F.explode(F.array(*(f"b{k}" for k in range(bands)))).alias("value"))
-    sizes = placed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    members = staged(placed.join(sizes, "value"), "colliding")
-    sets = staged(_shingle_sets(docs, members.select("doc_id", "content").distinct(), words), "shingles")
+    shared = placed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    # Staged, so that its shuffles can go before texts are shuffled.
+    wanted = staged(placed.join(shared, "value").select("doc_id", "content").distinct(), "wanted")
+    sets = staged(_shingle_sets(docs, wanted, words), "shingles")
+    rare = staged(_rare_shingles(sets, min_jaccard), "rare_shingles")
+    members = staged(rare.join(rare.groupBy("value").agg(F.count("*").alias("members")).where("members > 1"), "value"), "colliding")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     part = ["value", "low", "high"]
-    # The members of a large band are copied once per block.
+    # The members of a large group are copied once per block.
     slices = (members.agg(F.sum(blocks)).first()[0] or 0) // SLICE + 1
     dealt = (members.withColumn("own", F.pmod(F.xxhash64("content"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

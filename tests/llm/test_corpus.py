@@ -154,6 +154,22 @@ def test_passages_are_found_up_to_their_ends(spark):
     assert all(any(doc == d and abs(start - s) <= 2 and abs(n - m) <= 2 for d, s, m, *_ in want) for doc, start, n, *_ in found)
 
 
+def test_alike_paragraphs_meet_in_rare_shingles_and_others_seldom_do(spark):
+    rng, sets = random.Random(5), []
+    for _ in range(300):  # all have a common phrase of two shingles
+        own = [rng.getrandbits(62) for _ in range(rng.randint(1, 20))]
+        sets += [{1, 2, *own}, {1, 2, *own[1:]}]
+    sets += [{7}, {7}, {7, 8}]
+    rows = spark.createDataFrame([(k, sorted(x)) for k, x in enumerate(sets)], "content long, shingles array<long>")
+    by_value = {}
+    for r in passages._rare_shingles(rows, 0.8).collect():
+        by_value.setdefault(r.value, []).append(r.content)
+    met = {(a, b) for group in by_value.values() for a in group for b in group if a < b}
+    alike = {(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert alike <= met and (600, 601) in met and len(alike) > 200
+    assert len(met) <= 400
+
+
 def test_every_two_paragraphs_of_a_band_are_compared():
     sets = [np.arange(a, a + 10, dtype=np.int64) for a in (0, 5, 6, 100, 5)]
     want = [[len(set(a) & set(b)) / len(set(a) | set(b)) >= 0.8 for b in sets] for a in sets]
