@@ -222,3 +222,24 @@ def test_offsets_of_one_busy_day_are_numbered_by_several_tasks(spark, tmp_dir):
     assert sorted(r.offset for r in second.collect()) == list(range(n, n + 10))
     sizes = [r["count"] for r in spark.read.parquet(f"{tmp_dir}/s0_in_order").groupBy(F.shiftright("_at", 33)).count().collect()]
     assert len(sizes) > 1 and max(sizes) < n / 2
+
+
+def test_whole_exports_and_ranges_give_the_same_rows(spark, tmp_dir):
+    """Made up for the test: blank lines, a column without a name and a quote that is never closed."""
+    from moderata.sources.csv_exports import csv_rows
+    os.makedirs(f"{tmp_dir}/csv")
+    for name, body in {"a": "\n\r\nid,,text_raw\r\n\r\n1,x,\"two\nlines\"\r\n\n2,,last", "b": "text_raw\none\n\n\"never closed\n\nstill open\r\n", "c": "\n"}.items():
+        with open(f"{tmp_dir}/csv/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(body)
+
+    def read():
+        return sorted((r.object_key, r.row_number, r.fields, r.n_fields, r.header) for r in csv_rows(spark, f"{tmp_dir}/csv").collect())
+    whole, size = read(), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16")
+    try:
+        assert read() == whole
+    finally:
+        spark.conf.set(size, before)
+    assert [row[:3] for row in whole[:3]] == [("a.csv", 0, ["id", None, "text_raw"]), ("a.csv", 1, ["1", "x", "two\nlines"]), ("a.csv", 2, ["2", None, "last"])]
+    assert len(whole) == 6 and whole[0][4] == ["id", "", "text_raw"]

@@ -179,6 +179,18 @@ def test_paced_ingest_restart_publishes_each_file_once(spark, tmp_dir):
     assert log.count() == log.select("offset").distinct().count() == got.count()
 
 
+def test_a_small_export_is_published_in_few_jobs(spark, tmp_dir):
+    from moderata.streaming.ingest import paced_ingest_stream
+    os.makedirs(f"{tmp_dir}/csv")
+    for name in "abc":
+        with open(f"{tmp_dir}/csv/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("text_raw\nfirst\nsecond\n")
+    query = run_to_end(paced_ingest_stream(spark, f"{tmp_dir}/csv", f"{tmp_dir}/log", tmp_dir, f"{tmp_dir}/ck", 1, DRAIN))
+    published = spark.read.parquet(f"{tmp_dir}/published")
+    assert sorted(r.offset for r in published.collect()) == list(range(6)) and published.select("batch_id").distinct().count() == 3
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) < 3 * 35
+
+
 def test_streams_tolerate_batches_without_results(spark, sf001, tmp_dir):
     """A log slice with no chat records, then the real log: the stores stay readable."""
     logdir = f"{tmp_dir}/log"
